@@ -37,6 +37,12 @@ def recon_rows_multiset(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return R.recon_rows_multiset(s, t)
 
 
+def recon_rows_positional(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Person rows that differ from the vault row at the same sorted position."""
+    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    return R.recon_rows_positional(s, t, list(C.PERSON_COLS))
+
+
 def recon_rows_keyed(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person ids that are missing, extra, duplicated or changed, with the changed columns."""
     s, t = C.person_pair(Warehouse(spark, warehouse_dir))

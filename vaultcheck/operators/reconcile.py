@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ..functions.columns import col_list, common_type, differs, type_name
+from .position import positional_differences
 
 SIDE = "_side"
 WEIGHT = "_weight"
@@ -223,6 +224,26 @@ def recon_changed_columns(source: DataFrame, target: DataFrame, keys: str | Iter
     return _unpivot_counts(counted, values, "column_name", "changed_key_cnt")
 
 
+# ---------------------------------------------------------------- positional
+
+def recon_rows_positional(source: DataFrame, target: DataFrame,
+                          order_by: Iterable[str] | None = None) -> DataFrame:
+    """Source rows that differ from the target row at the same sorted position.
+
+    Both sides are sorted by ``order_by`` then the remaining shared columns (so equal
+    rows are interchangeable and the result is unique), ascending with NULLs first,
+    and numbered from 1. This is the original row-by-row report: one lost row shifts
+    every later position, so prefer the keyed or multiset comparisons for diagnosis.
+    """
+    cols = shared_columns(source, target)
+    first = list(order_by) if order_by is not None else []
+    cols = first + [c for c in cols if c not in first]
+    stacked = _stack(source, target, cols)
+    s = stacked.filter(F.col(SIDE) == 0).select(*cols)
+    t = stacked.filter(F.col(SIDE) == 1).select(*cols)
+    return positional_differences(s, t, cols)
+
+
 # ---------------------------------------------------------------- summary
 
 def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | None = None,
