@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-                               LongType, ShortType, StringType)
+                               LongType, ShortType, StringType, StructType)
 
 # Source gender codes and the labels the vault spells out for them.
 GENDER_LABELS = {"F": "Female", "M": "Male", "UNK": "Unknown"}
@@ -89,3 +89,19 @@ def align_columns(source: DataFrame, target: DataFrame,
         s_cols.append(F.col(c).cast(ct).alias(c) if s_types[c] != ct else F.col(c))
         t_cols.append(F.col(c).cast(ct).alias(c) if t_types[c] != ct else F.col(c))
     return source.select(*s_cols), target.select(*t_cols)
+
+
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small frame of metadata rows (column names, table names) built from literals.
+
+    Stays in the JVM: unlike ``createDataFrame`` it needs no Python worker. Only for
+    rows whose number is bounded by a schema or a catalog, never for table data.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(row, schema.fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import traceback
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import literal_frame
 from ..functions.time import ntz, run_stamp
 from ..operators import drift as D
 from ..plans import audits as A
@@ -165,27 +166,33 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot) -> DataFr
     raise ValueError(name)
 
 
+def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, family: A.Family,
+                  target: str) -> None:
+    try:
+        catalog = CatalogSnapshot.read(wh)
+        rows = A.to_status_rows(_family_result(name, wh, catalog), family).drop("check")
+        rows.write.mode("overwrite").parquet(target)
+    except Exception as err:
+        _error_rows(spark, err).write.mode("overwrite").parquet(target)
+
+
 def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: str,
-                    run_ts: dt.datetime) -> DataFrame:
+                    run_ts: dt.datetime, parallelism: int = 4) -> DataFrame:
     """Run every family in every environment; a failing family yields an ``error`` row.
 
     Each (environment, family) is planned and written on its own, so one broken
-    table or check cannot take the others down; the report is the union of what
-    was written, read back from ``run_dir``.
+    table or check cannot take the others down. Families are submitted from a few
+    driver threads at once, so small jobs share the cluster instead of queueing.
+    The report is the union of what was written, read back from ``run_dir``.
     """
-    for env, wh in envs.items():
-        for name, family in FAMILIES.items():
-            target = f"{run_dir}/env={env}/check={name}"
-            try:
-                catalog = CatalogSnapshot.read(wh)
-                rows = A.to_status_rows(_family_result(name, wh, catalog), family)
-                rows = rows.drop("check")
-            except Exception as err:
-                rows = _error_rows(spark, err)
-            try:
-                rows.write.mode("overwrite").parquet(target)
-            except Exception as err:
-                _error_rows(spark, err).write.mode("overwrite").parquet(target)
+    tasks = [(env, wh, name, family) for env, wh in envs.items()
+             for name, family in FAMILIES.items()]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(_write_family, spark, env, wh, name, family,
+                               f"{run_dir}/env={env}/check={name}")
+                   for env, wh, name, family in tasks]
+        for future in futures:
+            future.result()
     report = spark.read.parquet(run_dir)
     return report.select("env", ntz(run_ts).alias("run_ts"), "check", "subject", "metric",
                          "value", "status", "detail")
@@ -193,8 +200,8 @@ def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: st
 
 def _error_rows(spark: SparkSession, err: Exception) -> DataFrame:
     detail = "".join(traceback.format_exception_only(type(err), err)).strip()[:2000]
-    return spark.createDataFrame(
-        [(None, None, None, "error", detail)],
+    return literal_frame(
+        spark, [(None, None, None, "error", detail)],
         "subject string, metric string, value double, status string, detail string")
 
 

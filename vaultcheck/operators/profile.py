@@ -1,7 +1,8 @@
 """Cheap profiles of vault tables: approximate distinct keys and load-latency quantiles.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna summaries), so
-every executor summarises its own rows and only the sketches are shuffled.
+Both use mergeable sketches (a DataSketches HyperLogLog and a Greenwald-Khanna
+summary), so every executor summarises its own rows and only the sketches are
+shuffled.
 """
 
 from __future__ import annotations
@@ -11,19 +12,19 @@ from pyspark.sql import functions as F
 
 from .vault import LOAD, START
 
-# Relative standard deviation of the distinct-count sketch; about 3x this bounds
-# almost every estimate, inside a 5% tolerance.
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's buckets: relative standard error about
+# 1.04 / sqrt(2**14) = 0.8%, so a 5% tolerance is some six standard errors.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile summary: rank error of about 1/ACCURACY.
 QUANTILE_ACCURACY = 100_000
 
 
 def approx_distinct_keys(df: DataFrame, table_name: str, hub_key: str,
-                         rsd: float = DISTINCT_RSD) -> DataFrame:
+                         lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Exact row count and an estimate of distinct non-NULL hub keys, in one scan."""
     return df.agg(F.lit(table_name).alias("table_name"),
                   F.count("*").alias("row_cnt"),
-                  F.approx_count_distinct(hub_key, rsd).cast("double")
+                  F.hll_sketch_estimate(F.hll_sketch_agg(hub_key, lg_k)).cast("double")
                    .alias("approx_distinct_keys"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ..functions.columns import col_list, common_type, differs, type_name
+from ..functions.columns import col_list, common_type, differs, literal_frame, type_name
 from .position import positional_differences
 
 SIDE = "_side"
@@ -62,8 +62,8 @@ def mismatched_columns(source: DataFrame, target: DataFrame, source_weight: str
 def recon_types(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per column whose type differs or that exists on one side only."""
     rows = mismatched_columns(source, target)
-    return source.sparkSession.createDataFrame(
-        rows, "column_name string, source_type string, target_type string")
+    return literal_frame(source.sparkSession, rows,
+                         "column_name string, source_type string, target_type string")
 
 
 def shared_columns(source: DataFrame, target: DataFrame, source_weight: str | None = None,

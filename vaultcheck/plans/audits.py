@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
+from ..functions.columns import literal_frame
 from ..operators import reconcile as R
 from ..operators import temporal as T
 from ..operators import uniqueness as U
@@ -28,7 +29,7 @@ from ..sources.warehouse import Warehouse
 
 def _union(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -90,7 +91,7 @@ def primary_key_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
             parts.append(U.key_duplicates(tables[t], key).select(
                 F.lit(t).alias("table_name"), F.lit(True).alias("has_pks"), "pk_duplicates"))
         else:
-            parts.append(spark.createDataFrame([(t, False, None)], KEY_AUDIT_SCHEMA))
+            parts.append(literal_frame(spark, [(t, False, None)], KEY_AUDIT_SCHEMA))
     return _union(parts, KEY_AUDIT_SCHEMA, spark)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SCHEMAS
+from ..functions.columns import literal_frame
 from .warehouse import Warehouse
 
 PRIMARY_KEY = "PRIMARY KEY"
@@ -57,17 +57,13 @@ def snapshot_from_frames(spark: SparkSession, env: str, frames: dict[str, DataFr
                              fld.dataType.simpleString()))
         for pos, col in enumerate(primary_keys.get(table, []), start=1):
             key_rows.append((env, f"{table}_pk", PRIMARY_KEY, table, col, pos))
-    columns = spark.createDataFrame(
-        col_rows, "env string, table_name string, column_name string, ordinal_position bigint, "
-                  "is_nullable string, data_type string")
-    keys = spark.createDataFrame(
-        key_rows, "env string, constraint_name string, constraint_type string, table_name string, "
-                  "column_name string, ordinal_position bigint")
-    view_df = spark.createDataFrame(
-        [(env, name, text) for name, text in (views or {}).items()],
+    columns = literal_frame(
+        spark, col_rows, "env string, table_name string, column_name string, "
+                         "ordinal_position bigint, is_nullable string, data_type string")
+    keys = literal_frame(
+        spark, key_rows, "env string, constraint_name string, constraint_type string, "
+                         "table_name string, column_name string, ordinal_position bigint")
+    view_df = literal_frame(
+        spark, [(env, name, text) for name, text in (views or {}).items()],
         "env string, table_name string, view_definition string")
     return CatalogSnapshot(columns, keys, view_df)
-
-
-def declared_catalog_schemas() -> dict:
-    return dict(SCHEMAS)

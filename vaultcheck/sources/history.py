@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from ..functions.columns import literal_frame
 from ..functions.time import ntz
 
 RUN_ID = "run_id"
@@ -42,7 +43,7 @@ def history_read(spark: SparkSession, path: str, schema: StructType) -> DataFram
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return literal_frame(spark, [], schema)
 
 
 def stamp(df: DataFrame, env: str, run_ts: dt.datetime) -> DataFrame:

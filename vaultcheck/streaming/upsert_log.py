@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..functions.columns import literal_frame
+
 BATCH_ID = "batch_id"
 
 
@@ -48,7 +50,7 @@ class UpsertLog:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            return spark.createDataFrame([], stored)
+            return literal_frame(spark, [], stored)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: per key, the row with the greatest version."""
