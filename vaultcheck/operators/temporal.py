@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import ntz
+from .sequence import COPIES, version_sequence, weighted
 from .vault import END, LOAD, OWNER, START
 
 DEFAULT_TOLERANCE = dt.timedelta(minutes=60)
@@ -80,34 +81,36 @@ def interval_fault_rows(df: DataFrame, as_of: dt.datetime, keep: Iterable[str],
 
 def with_previous_end(df: DataFrame, entity: Iterable[str], start: str = START,
                       load: str | None = LOAD, end: str = END) -> DataFrame:
-    """Add ``prev_end``: the end of the entity's previous version.
+    """Add ``prev_end`` to every row with a window per entity.
 
     Versions of an entity are ordered by start, load time and end, ascending with
-    NULLs first; the end breaks ties so the result does not depend on row order.
-    NULL entity values form one entity.
+    NULLs first. Simple, but each entity is sorted in one task; the audits below use
+    ``version_sequence``, which splits hot entities.
     """
     order = [start] + ([load] if load else []) + [end]
     w = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return df.withColumn(PREV_END, F.lag(end).over(w))
 
 
-def gap_flag(start: str = START) -> Column:
-    """The version starts at least one microsecond after the previous version ended."""
-    return _true(F.col(start) > F.col(PREV_END))
-
-
-def overlap_flag(start: str = START) -> Column:
-    """The version starts before the previous version ended."""
-    return _true(F.col(start) < F.col(PREV_END))
+def _sequence(df: DataFrame, entity: Iterable[str], start: str, load: str | None,
+              end: str) -> DataFrame:
+    return version_sequence(df, list(entity), start, load, end)
 
 
 def sequence_counts(df: DataFrame, entity: Iterable[str], start: str = START,
                     load: str | None = LOAD, end: str = END) -> DataFrame:
-    """One row: versions starting after (a gap) or before (an overlap) the previous end."""
-    cols = list(dict.fromkeys([*entity, start, end] + ([load] if load else [])))
-    seq = with_previous_end(df.select(*cols), entity, start, load, end)
-    return seq.agg(F.count_if(gap_flag(start)).alias("gap_btw_start_and_prevend"),
-                   F.count_if(overlap_flag(start)).alias("overlapping_versions"))
+    """One row: versions starting after (a gap) or before (an overlap) the previous end.
+
+    A repeated row's predecessor is its twin, so its copies count when they start
+    after (before) their own end.
+    """
+    seq = _sequence(df, entity, start, load, end)
+    s, e, p = F.col(start), F.col(end), F.col(PREV_END)
+    return seq.agg(
+        F.coalesce(F.sum(weighted(s > p, s > e)), F.lit(0)).cast("bigint")
+         .alias("gap_btw_start_and_prevend"),
+        F.coalesce(F.sum(weighted(s < p, s < e)), F.lit(0)).cast("bigint")
+         .alias("overlapping_versions"))
 
 
 def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
@@ -115,27 +118,36 @@ def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
     """The versions that start after their entity's previous version ended, with the gap."""
     entity = list(entity)
     cols = list(dict.fromkeys([*entity, start] + ([load] if load else []) + [end]))
-    seq = with_previous_end(df.select(*cols), entity, start, load, end)
-    return (seq.filter(gap_flag(start))
-               .select(*cols, PREV_END,
+    seq = _sequence(df, entity, start, load, end)
+    s, e, p = F.col(start), F.col(end), F.col(PREV_END)
+    first = F.when(F.coalesce(s > p, F.lit(False)), F.array(p)).otherwise(F.array())
+    copies = F.when(F.coalesce(s > e, F.lit(False)) & (F.col(COPIES) > 1),
+                    F.array_repeat(e, (F.col(COPIES) - 1).cast("int"))).otherwise(F.array())
+    rows = seq.select(*cols, F.explode(F.concat(first, copies)).alias(PREV_END))
+    return rows.select(*cols, PREV_END,
                        F.timestamp_diff("MICROSECOND", F.col(PREV_END), F.col(start))
-                        .alias("gap_us")))
+                        .alias("gap_us"))
 
 
 def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime,
                      start: str = START, load: str | None = LOAD, end: str = END,
                      tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> DataFrame:
-    """Every history audit of one table in one row, from a single scan and one window."""
-    entity = list(entity)
-    cols = list(dict.fromkeys([*entity, start, end] + ([load] if load else [])))
-    seq = with_previous_end(df.select(*cols), entity, start, load, end)
+    """Every history audit of one table in one row, from one pass over its version tuples."""
+    seq = _sequence(df, entity, start, load, end)
     flags = fault_flags(start, end, as_of, tolerance)
+    n = F.col(COPIES)
+    s, e, p = F.col(start), F.col(end), F.col(PREV_END)
+
+    def rows_where(flag):
+        return F.coalesce(F.sum(F.when(flag, n).otherwise(0)), F.lit(0)).cast("bigint")
+
     return seq.agg(
-        F.count_if(flags["inverted"]).alias("start_after_or_equals_end"),
-        F.count_if(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
-        F.count_if(flags["before_tolerance"]).alias("start_before_end_plus_1h"),
-        F.count_if(flags["future_end"]).alias("end_in_future"),
-        F.count_if(gap_flag(start)).alias("gap_btw_start_and_prevend"))
+        rows_where(flags["inverted"]).alias("start_after_or_equals_end"),
+        rows_where(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
+        rows_where(flags["before_tolerance"]).alias("start_before_end_plus_1h"),
+        rows_where(flags["future_end"]).alias("end_in_future"),
+        F.coalesce(F.sum(weighted(s > p, s > e)), F.lit(0)).cast("bigint")
+         .alias("gap_btw_start_and_prevend"))
 
 
 ENTITY = ("h_person_sid", OWNER)
