@@ -131,8 +131,9 @@ def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
 
 def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime,
                      start: str = START, load: str | None = LOAD, end: str = END,
-                     tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> DataFrame:
-    """Every history audit of one table in one row, from one pass over its version tuples."""
+                     tolerance: dt.timedelta = DEFAULT_TOLERANCE,
+                     by: Iterable[str] = ()) -> DataFrame:
+    """Every history audit in one row (per ``by`` group), from one pass over version tuples."""
     seq = _sequence(df, entity, start, load, end)
     flags = fault_flags(start, end, as_of, tolerance)
     n = F.col(COPIES)
@@ -141,7 +142,7 @@ def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime,
     def rows_where(flag):
         return F.coalesce(F.sum(F.when(flag, n).otherwise(0)), F.lit(0)).cast("bigint")
 
-    return seq.agg(
+    return seq.groupBy(*by).agg(
         rows_where(flags["inverted"]).alias("start_after_or_equals_end"),
         rows_where(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
         rows_where(flags["before_tolerance"]).alias("start_before_end_plus_1h"),

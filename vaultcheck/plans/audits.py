@@ -33,22 +33,23 @@ def _union(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def catalog_tables(catalog: CatalogSnapshot) -> dict[str, list[str]]:
-    """Columns of each catalogued table, in column order (metadata only)."""
-    rows = (catalog.columns.groupBy("table_name")
-            .agg(F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))
-                 .alias("cols"))
-            .collect())
-    return {r.table_name: [c.column_name for c in r.cols] for r in rows}
+def catalog_layout(catalog: CatalogSnapshot) -> dict[str, tuple[list[str], list[str]]]:
+    """Per catalogued table: its columns in column order and its primary key in key order.
 
+    One small job over catalog metadata; the result has a few names per table.
+    """
+    cols = catalog.columns.groupBy("table_name").agg(
+        F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("cols"))
+    keys = catalog.primary_key_usage().groupBy("table_name").agg(
+        F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("keys"))
+    rows = cols.join(keys, "table_name", "left").collect()
+    return {r.table_name: ([c.column_name for c in r.cols],
+                           [k.column_name for k in (r["keys"] or [])]) for r in rows}
 
-def catalog_primary_keys(catalog: CatalogSnapshot) -> dict[str, list[str]]:
-    """Primary-key columns of each table in key order (metadata only)."""
-    rows = (catalog.primary_key_usage().groupBy("table_name")
-            .agg(F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))
-                 .alias("cols"))
-            .collect())
-    return {r.table_name: [c.column_name for c in r.cols] for r in rows}
+
+def catalog_tables(catalog: CatalogSnapshot) -> dict[str, list[str]]:
+    """Columns of each catalogued table, in column order (metadata only)."""
+    return {t: cols for t, (cols, _) in catalog_layout(catalog).items()}
 
 
 # ------------------------------------------------------------------ hash ids
@@ -81,12 +82,11 @@ def primary_key_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
     A table whose key has fewer than ``min_key_columns`` columns counts as keyless
     and gets a NULL count; keyless tables are reported, not skipped.
     """
-    listed = catalog_tables(catalog)
-    keys = catalog_primary_keys(catalog)
+    layout = catalog_layout(catalog)
     spark = catalog.columns.sparkSession
     parts = []
-    for t in sorted(x for x in listed if x in tables):
-        key = keys.get(t, [])
+    for t in sorted(x for x in layout if x in tables):
+        key = layout[t][1]
         if len(key) >= min_key_columns and key:
             parts.append(U.key_duplicates(tables[t], key).select(
                 F.lit(t).alias("table_name"), F.lit(True).alias("has_pks"), "pk_duplicates"))
@@ -107,22 +107,29 @@ def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of
                    min_key_columns: int = 2) -> DataFrame:
     """History audits of every supplied table with a start column and a composite key.
 
-    The entity is the key without the start, end and load columns. Each table is
-    read once: one window for the previous end and one aggregate for all counts.
+    The entity is the key without the start, end and load columns. All eligible
+    tables go through one version sequence: each row is projected to its table
+    name, its entity values as a list of strings (casts are one-to-one per column,
+    and list comparison treats NULLs as equal), and its start, load and end. One
+    range partitioning and one checkpoint then serve every table.
     """
-    listed = catalog_tables(catalog)
-    keys = catalog_primary_keys(catalog)
+    layout = catalog_layout(catalog)
+    spark = catalog.columns.sparkSession
     parts = []
-    for t in sorted(x for x in listed if x in tables):
-        key = keys.get(t, [])
-        if START not in listed[t] or len(key) < min_key_columns:
+    for t in sorted(x for x in layout if x in tables):
+        cols, key = layout[t]
+        if START not in cols or len(key) < min_key_columns:
             continue
         df = tables[t]
         entity = [k for k in key if k not in (START, END, LOAD)]
-        load = LOAD if LOAD in df.columns else None
-        parts.append(T.temporal_summary(df, entity, as_of, load=load)
-                     .select(F.lit(t).alias("table_name"), "*"))
-    return _union(parts, TEMPORAL_AUDIT_SCHEMA, catalog.columns.sparkSession)
+        load = F.col(LOAD) if LOAD in df.columns else F.lit(None).cast("timestamp_ntz")
+        parts.append(df.select(F.lit(t).alias("table_name"),
+                               F.array(*[F.col(c).cast("string") for c in entity]).alias("_entity"),
+                               F.col(START).alias(START), load.alias(LOAD), F.col(END).alias(END)))
+    if not parts:
+        return literal_frame(spark, [], TEMPORAL_AUDIT_SCHEMA)
+    stacked = reduce(DataFrame.unionByName, parts)
+    return T.temporal_summary(stacked, ["table_name", "_entity"], as_of, by=["table_name"])
 
 
 # ------------------------------------------------------------------ reconciliation
