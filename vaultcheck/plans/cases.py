@@ -138,11 +138,15 @@ def cohort_of(condition_id: Column) -> Column:
              .otherwise(F.lit("rest")))
 
 
-def _source_case_rows(wh: Warehouse, person_cols: tuple[str, ...] = ()) -> DataFrame:
+def _source_case_rows(wh: Warehouse, person_cols: tuple[str, ...] = (),
+                      condition_filter: Column | None = None) -> DataFrame:
     """One row per replica person, case and condition combination."""
     p = wh.table("src_person").select(F.col("id").alias("person_id"), *person_cols)
     pc = wh.table("src_person_condition")
-    c = wh.table("src_condition").select(F.col("id").alias("condition_id"),
+    c = wh.table("src_condition")
+    if condition_filter is not None:
+        c = c.filter(condition_filter)
+    c = c.select(F.col("id").alias("condition_id"),
                                          F.col("name").alias("_condition_name"),
                                          F.col("cdc_code").alias("_cdc_code"))
     return pc.join(c, "condition_id").join(p, "person_id")
@@ -178,11 +182,24 @@ def _weighted_walk(wh: Warehouse, person_cols: list[str], case_cols: list[str],
     return walked.withColumn(WEIGHT, F.col("_wd") * F.col("_wc") * F.col("_wp"))
 
 
-def condition_cohorts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Person ids per case of each condition cohort, on both sides, tagged by cohort."""
-    src = _source_case_rows(wh).select(cohort_of(F.col("condition_id")).alias("cohort"),
-                                       F.col("person_id").alias("record_source_person_id"))
-    walked = _weighted_walk(wh, ["record_source_person_id"], [], ["record_source_condition_id"])
+def in_cohort(condition_id: Column, cohort: str) -> Column:
+    """A plain IN / NOT IN predicate for one cohort, which Parquet scans can push down."""
+    if cohort == "large":
+        return condition_id.isin(*LARGE_COHORT_IDS)
+    if cohort == "small":
+        return condition_id.isin(*SMALL_COHORT_IDS)
+    return condition_id.isNotNull() & ~condition_id.isin(*LARGE_COHORT_IDS, *SMALL_COHORT_IDS)
+
+
+def condition_cohorts(wh: Warehouse, cohort: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Person ids per case on both sides, tagged by condition cohort (or of one cohort)."""
+    src = _source_case_rows(wh, condition_filter=(in_cohort(F.col("id"), cohort)
+                                                  if cohort else None))
+    src = src.select(cohort_of(F.col("condition_id")).alias("cohort"),
+                     F.col("person_id").alias("record_source_person_id"))
+    pick = in_cohort(F.col("record_source_condition_id"), cohort) if cohort else None
+    walked = _weighted_walk(wh, ["record_source_person_id"], [], ["record_source_condition_id"],
+                            condition_filter=pick)
     tgt = walked.select(cohort_of(F.col("record_source_condition_id")).alias("cohort"),
                         "record_source_person_id", WEIGHT).filter(F.col("cohort").isNotNull())
     return src, tgt
@@ -191,9 +208,8 @@ def condition_cohorts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 def condition_cohort(cohort: str) -> Callable[[Warehouse], tuple[DataFrame, DataFrame]]:
     """The pair of one cohort: person ids per case on the source, weighted on the vault."""
     def build(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-        src, tgt = condition_cohorts(wh)
-        pick = F.col("cohort") == cohort
-        return (src.filter(pick).drop("cohort"), tgt.filter(pick).drop("cohort"))
+        src, tgt = condition_cohorts(wh, cohort)
+        return src.drop("cohort"), tgt.drop("cohort")
     return build
 
 
