@@ -142,14 +142,14 @@ def recon_rows_multiset(source: DataFrame, target: DataFrame, cols: Iterable[str
             .filter(F.col(SOURCE_N) != F.col(TARGET_N)))
 
 
-def multiset_totals(counts: DataFrame) -> DataFrame:
+def multiset_totals(counts: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """Totals over ``occurrence_counts``: both row counts and each side's unmatched rows."""
     s, t = F.col(SOURCE_N), F.col(TARGET_N)
 
     def total(c: Column, name: str) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
 
-    return counts.agg(total(s, "source_cnt"), total(t, "target_cnt"),
+    return counts.groupBy(*by).agg(total(s, "source_cnt"), total(t, "target_cnt"),
                       total(F.greatest(s - t, F.lit(0)), "source_only_cnt"),
                       total(F.greatest(t - s, F.lit(0)), "target_only_cnt"))
 
@@ -246,6 +246,33 @@ def recon_rows_positional(source: DataFrame, target: DataFrame,
 
 # ---------------------------------------------------------------- summary
 
+def _mismatch_literal(mismatches: list) -> Column:
+    if not mismatches:
+        return F.array().cast(MISMATCH_TYPE)
+    return F.array(*[
+        F.struct(F.lit(n).alias("column_name"), F.lit(s).cast("string").alias("source_type"),
+                 F.lit(t).cast("string").alias("target_type")) for n, s, t in mismatches])
+
+
+def summary_columns(source: DataFrame, target: DataFrame, source_weight: str | None = None,
+                    target_weight: str | None = None, ignore: Iterable[str] = ()) -> list[Column]:
+    """The summary metrics as columns over ``multiset_totals`` output."""
+    ignore = set(ignore)
+    src = source.drop(*ignore) if ignore else source
+    tgt = target.drop(*ignore) if ignore else target
+    mismatches = mismatched_columns(src, tgt, source_weight, target_weight)
+    return [
+        F.col("source_cnt"), F.col("target_cnt"),
+        (F.col("source_cnt") - F.col("target_cnt")).alias("diff_cnt"),
+        completion_pct(F.col("source_cnt"), F.col("target_cnt")).alias("completion_pct"),
+        F.lit(len(_value_fields(src, source_weight))).cast("bigint").alias("source_col_cnt"),
+        F.lit(len(mismatches)).cast("bigint").alias("mismatched_col_cnt"),
+        _mismatch_literal(mismatches).alias("mismatched_cols"),
+        F.col("source_only_cnt").alias("rows_diff_values_cnt"),
+        F.col("target_only_cnt"),
+    ]
+
+
 def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | None = None,
                   target_weight: str | None = None) -> DataFrame:
     """All metrics of one pair in one row.
@@ -256,21 +283,16 @@ def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | Non
     ``diff_cnt = rows_diff_values_cnt - target_only_cnt``. Type mismatches come from
     the schemas alone.
     """
-    mismatches = mismatched_columns(source, target, source_weight, target_weight)
     totals = multiset_totals(occurrence_counts(source, target, None, source_weight,
                                                target_weight))
-    if mismatches:
-        mismatch_lit = F.array(*[
-            F.struct(F.lit(n).alias("column_name"), F.lit(s).cast("string").alias("source_type"),
-                     F.lit(t).cast("string").alias("target_type")) for n, s, t in mismatches])
-    else:
-        mismatch_lit = F.array().cast(MISMATCH_TYPE)
-    return totals.select(
-        "source_cnt", "target_cnt",
-        (F.col("source_cnt") - F.col("target_cnt")).alias("diff_cnt"),
-        completion_pct(F.col("source_cnt"), F.col("target_cnt")).alias("completion_pct"),
-        F.lit(len(_value_fields(source, source_weight))).cast("bigint").alias("source_col_cnt"),
-        F.lit(len(mismatches)).cast("bigint").alias("mismatched_col_cnt"),
-        mismatch_lit.alias("mismatched_cols"),
-        F.col("source_only_cnt").alias("rows_diff_values_cnt"),
-        "target_only_cnt")
+    return totals.select(*summary_columns(source, target, source_weight, target_weight))
+
+
+def recon_summary_by(source: DataFrame, target: DataFrame, tag: str,
+                     source_weight: str | None = None,
+                     target_weight: str | None = None) -> DataFrame:
+    """``recon_summary`` per value of a ``tag`` column present on both sides, in one pass."""
+    counts = occurrence_counts(source, target, None, source_weight, target_weight)
+    totals = multiset_totals(counts, by=[tag])
+    return totals.select(tag, *summary_columns(source, target, source_weight, target_weight,
+                                               ignore=[tag]))

@@ -138,17 +138,50 @@ RECON_METRICS = ("source_cnt", "target_cnt", "diff_cnt", "completion_pct", "sour
                  "mismatched_col_cnt", "rows_diff_values_cnt", "target_only_cnt")
 
 
+def _labels(case: ReconCase) -> list:
+    return [F.lit(case.source).alias("source"), F.lit(case.name).alias("test_name")]
+
+
 def reconcile_case(case: ReconCase, wh: Warehouse) -> DataFrame:
     """One case's summary row, labelled with its source, name and notes."""
     s, t = case.build(wh)
     summary = R.recon_summary(s, t, case.source_weight, case.target_weight)
-    return summary.select(F.lit(case.source).alias("source"), F.lit(case.name).alias("test_name"),
-                          *RECON_METRICS, "mismatched_cols", F.lit(case.notes).alias("notes"))
+    return summary.select(*_labels(case), *RECON_METRICS, "mismatched_cols",
+                          F.lit(case.notes).alias("notes"))
+
+
+def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
+    """Cases that share a tagged builder: both sides built and compared once, split by tag."""
+    first = cases[0]
+    s, t = first.shared(wh)
+    summary = R.recon_summary_by(s, t, first.tag, first.source_weight, first.target_weight)
+    by_tag = {c.tag_value: c for c in cases}
+    source = F.col(first.tag)
+    name = notes = None
+    for value, case in by_tag.items():
+        name = (F.when(source == value, case.name) if name is None
+                else name.when(source == value, case.name))
+        notes = (F.when(source == value, case.notes) if notes is None
+                 else notes.when(source == value, case.notes))
+    return (summary.filter(source.isin(*by_tag))
+                   .select(F.lit(first.source).alias("source"), name.alias("test_name"),
+                           *RECON_METRICS, "mismatched_cols", notes.alias("notes")))
 
 
 def reconciliation(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> DataFrame:
-    """Every case's metrics, one row per case."""
-    return reduce(DataFrame.unionByName, [reconcile_case(c, wh) for c in cases])
+    """Every case's metrics, one row per case.
+
+    Cases with a shared builder are reconciled in one pass per builder.
+    """
+    cases = list(cases)
+    parts, shared = [], {}
+    for case in cases:
+        if case.shared is None:
+            parts.append(reconcile_case(case, wh))
+        else:
+            shared.setdefault(case.shared, []).append(case)
+    parts += [_reconcile_shared(group, wh) for group in shared.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)

@@ -49,6 +49,11 @@ class ReconCase:
     keys: tuple[str, ...] | None = None
     source: str = CASE_SOURCE
     notes: str = ""
+    # Cases sharing ``shared`` are reconciled together: it builds both sides for all
+    # of them with a ``tag`` column, and this case keeps the rows tagged ``tag_value``.
+    shared: Callable[[Warehouse], tuple[DataFrame, DataFrame]] | None = None
+    tag: str | None = None
+    tag_value: str | None = None
 
 
 # ------------------------------------------------------------------ persons
@@ -262,9 +267,12 @@ CASES: tuple[ReconCase, ...] = (
     ReconCase("case_addresses_windowed", addresses_windowed,
               keys=("record_source_person_id", "record_source_person_address_id"),
               notes="Source by creation date, vault by both load dates."),
-    ReconCase("case_conditions_large", condition_cohort("large"), target_weight=WEIGHT),
-    ReconCase("case_conditions_small", condition_cohort("small"), target_weight=WEIGHT),
-    ReconCase("case_conditions_rest", condition_cohort("rest"), target_weight=WEIGHT),
+    ReconCase("case_conditions_large", condition_cohort("large"), target_weight=WEIGHT,
+              shared=condition_cohorts, tag="cohort", tag_value="large"),
+    ReconCase("case_conditions_small", condition_cohort("small"), target_weight=WEIGHT,
+              shared=condition_cohorts, tag="cohort", tag_value="small"),
+    ReconCase("case_conditions_rest", condition_cohort("rest"), target_weight=WEIGHT,
+              shared=condition_cohorts, tag="cohort", tag_value="rest"),
     ReconCase("case_named_condition", named_condition, target_weight=WEIGHT,
               notes="Birth gender recoded on the source side."),
     ReconCase("case_condition_dimension", condition_dimension,
