@@ -119,3 +119,21 @@ def test_a_table_reconciles_with_itself(spark, src):
     assert (summ.diff_cnt, summ.rows_diff_values_cnt, summ.target_only_cnt) == (0, 0, 0)
     assert summ.completion_pct == (100.0 if src else 0.0)
     assert R.recon_rows_positional(s, s).count() == 0
+
+
+def test_value_runs_restart_per_group_across_partitions(spark):
+    import random
+    from vaultcheck.operators.position import value_runs
+    rnd = random.Random(3)
+    rows = [(rnd.choice([0, 1]), rnd.choice([None, 1, 2, 3, 4, 5, 6, 7])) for _ in range(300)]
+    rows += [(0, 4)] * 200  # a hot value
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = {(r.g, r.v): (r.first_pos, r.last_pos)
+           for r in value_runs(df, ["v"], partitions=7, group=["g"]).collect()}
+    want = {}
+    for g in (0, 1):
+        ordered = sorted((v for gg, v in rows if gg == g), key=lambda x: (x is not None, x or 0))
+        for pos, v in enumerate(ordered, start=1):
+            lo, _ = want.get((g, v), (pos, pos))
+            want[(g, v)] = (lo, pos)
+    assert got == want

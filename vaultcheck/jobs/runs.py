@@ -177,7 +177,7 @@ def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, famil
 
 
 def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: str,
-                    run_ts: dt.datetime, parallelism: int = 4) -> DataFrame:
+                    run_ts: dt.datetime, parallelism: int = 7) -> DataFrame:
     """Run every family in every environment; a failing family yields an ``error`` row.
 
     Each (environment, family) is planned and written on its own, so one broken

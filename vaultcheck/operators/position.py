@@ -28,31 +28,35 @@ FIRST, LAST, COUNT = "first_pos", "last_pos", "run_n"
 CHUNK = 1 << 20  # positions materialised per task step for one run
 
 
-def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None) -> DataFrame:
+def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None,
+               group: Iterable[str] = ()) -> DataFrame:
     """Distinct rows over ``cols`` with their run of 1-based positions in ascending order.
 
     The order is by ``cols`` in turn, ascending with NULLs first; strings compare by
-    code point.
+    code point. With ``group``, positions restart at 1 for each group value, so
+    several sorted results are numbered in one pass.
     """
-    cols = list(cols)
+    cols, group = list(cols), list(group)
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints need the shared folder
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in cols]
-    counts = df.groupBy(*cols).agg(F.count("*").alias(COUNT))
-    ranged = (counts.repartitionByRange(parts, *order)
+    counts = df.groupBy(*group, *cols).agg(F.count("*").alias(COUNT))
+    ranged = (counts.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group],
+                                        *order)
                     .withColumn("_pid", F.spark_partition_id())
                     .checkpoint(eager=True))
-    running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(
+    running = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum(COUNT).over(running))
-    # One row per range partition: a window over it, with no partition key, is tiny.
-    totals = ranged.groupBy("_pid").agg(F.sum(COUNT).alias("_tot"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_tot").over(before), F.lit(0))
+    # One row per range partition and group: windows over it are tiny.
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(COUNT).alias("_tot"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group, F.coalesce(F.sum("_tot").over(before), F.lit(0))
                             .alias("_off"))
-    runs = local.join(F.broadcast(offsets), "_pid")
-    return runs.select(*cols, COUNT,
+    runs = local.join(F.broadcast(offsets), ["_pid", *group])
+    return runs.select(*group, *cols, COUNT,
                        (F.col("_off") + F.col("_cum") - F.col(COUNT) + 1).cast("bigint")
                        .alias(FIRST),
                        (F.col("_off") + F.col("_cum")).cast("bigint").alias(LAST))
@@ -69,17 +73,18 @@ def expand_positions(intervals: DataFrame, lo: str, hi: str, name: str,
                   .drop("_c", "_c_end", lo, hi))
 
 
-def positional_differences(source: DataFrame, target: DataFrame,
-                           cols: Iterable[str]) -> DataFrame:
+def positional_differences(stacked: DataFrame, side: str, cols: Iterable[str]) -> DataFrame:
     """Source positions whose row differs from the target row at the same position.
 
-    Both sides are sorted by ``cols``; positions past the end of the target count as
-    differing, target rows past the end of the source do not. Output: ``row_position``
-    and the source row.
+    ``stacked`` holds both results, told apart by ``side`` (0 source, 1 target); each
+    is sorted by ``cols`` and numbered in one pass. Positions past the end of the
+    target count as differing, target rows past the end of the source do not.
+    Output: ``row_position`` and the source row.
     """
     cols = list(cols)
-    s = value_runs(source.select(*cols), cols).alias("s")
-    t = value_runs(target.select(*cols), cols).select(
+    runs = value_runs(stacked.select(side, *cols), cols, group=[side])
+    s = runs.filter(F.col(side) == 0).drop(side).alias("s")
+    t = runs.filter(F.col(side) == 1).select(
         *[F.col(c).alias(f"_t_{c}") for c in cols], F.col(FIRST).alias("_tf"),
         F.col(LAST).alias("_tl"))
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"_t_{c}")) for c in cols]
@@ -90,10 +95,10 @@ def positional_differences(source: DataFrame, target: DataFrame,
     lo = F.greatest(F.col(FIRST), F.col("_tf"))
     hi = F.least(F.col(LAST), F.col("_tl"))
     overlap = F.col("_tf").isNotNull() & (lo <= hi)
-    gap = F.struct(F.col(FIRST).alias("a"), F.col(LAST).alias("b"))
+    whole = F.struct(F.col(FIRST).alias("a"), F.col(LAST).alias("b"))
     pieces = F.when(overlap, F.array(
         F.struct(F.col(FIRST).alias("a"), (lo - 1).alias("b")),
-        F.struct((hi + 1).alias("a"), F.col(LAST).alias("b")))).otherwise(F.array(gap))
+        F.struct((hi + 1).alias("a"), F.col(LAST).alias("b")))).otherwise(F.array(whole))
     intervals = (joined.select(*[F.col(f"s.{c}").alias(c) for c in cols],
                                F.explode(pieces).alias("_iv"))
                        .select(*cols, F.col("_iv.a").alias("_a"), F.col("_iv.b").alias("_b"))

@@ -238,10 +238,7 @@ def recon_rows_positional(source: DataFrame, target: DataFrame,
     cols = shared_columns(source, target)
     first = list(order_by) if order_by is not None else []
     cols = first + [c for c in cols if c not in first]
-    stacked = _stack(source, target, cols)
-    s = stacked.filter(F.col(SIDE) == 0).select(*cols)
-    t = stacked.filter(F.col(SIDE) == 1).select(*cols)
-    return positional_differences(s, t, cols)
+    return positional_differences(_stack(source, target, cols), SIDE, cols)
 
 
 # ---------------------------------------------------------------- summary
