@@ -10,11 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ("src_person", "src_person_address", "src_person_condition", "src_condition",
-          "sat_person_profile", "sat_person_address", "sat_person_condition", "sat_condition",
-          "link_person_condition", "catalog_columns", "catalog_key_usage", "catalog_views")
-
-
 def norm(v):
     if isinstance(v, Row):
         return tuple(norm(x) for x in v)
@@ -33,10 +28,9 @@ def norm(v):
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = Path(folder) / f"{t}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        if path.is_file():
+            con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     rows = rel.fetchall()

@@ -1,0 +1,23 @@
+WITH s AS (
+  SELECT p.id AS record_source_person_id, CAST(p.date_of_death AS DATE) AS death_date,
+         pv.administered_date AS vaccination_date, pv.dose_number AS dosage_number, pv.lot_number,
+         pv.national_drug_code AS ndc_number, pv.vaccination_record_identifier,
+         pv.expiration_date AS vaccination_expiration_dt, v.code AS cvx_desc
+  FROM src_person p JOIN src_person_vaccine pv ON pv.person_id = p.id
+  LEFT JOIN src_vaccine v ON v.id = pv.vaccine_id),
+t AS (
+  SELECT p.record_source_person_id, p.death_date, v.vaccination_date, v.dosage_number,
+         v.lot_number, v.ndc_number, v.vaccination_record_identifier,
+         v.vaccination_expiration_dt, v.cvx_desc
+  FROM sat_person_profile p
+  JOIN link_person_vaccination l ON l.h_person_sid = p.h_person_sid AND l.record_owner = p.record_owner
+  JOIN sat_vaccination v ON v.h_vaccination_sid = l.h_vaccination_sid AND v.record_owner = l.record_owner
+  WHERE p.effective_end_dt IS NULL AND p.record_source = 'epitrax' AND v.effective_end_dt IS NULL
+    AND l.record_source = 'epitrax' AND v.record_source = 'epitrax' AND p.record_owner = 'CDB')
+SELECT * FROM (
+  SELECT record_source_person_id, death_date, vaccination_date, dosage_number, lot_number, ndc_number, vaccination_record_identifier, vaccination_expiration_dt, cvx_desc,
+         sum(sn)::BIGINT AS source_n, sum(tn)::BIGINT AS target_n
+  FROM (SELECT *, 1 AS sn, 0 AS tn FROM s UNION ALL SELECT *, 0, 1 FROM t)
+  GROUP BY record_source_person_id, death_date, vaccination_date, dosage_number, lot_number,
+           ndc_number, vaccination_record_identifier, vaccination_expiration_dt, cvx_desc)
+WHERE source_n <> target_n

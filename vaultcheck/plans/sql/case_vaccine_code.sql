@@ -1,0 +1,16 @@
+WITH s AS (
+  SELECT pc.patient_id AS record_source_person_id, pv.vaccination_date
+  FROM src_patients_core pc JOIN src_patient_vaccinations pv ON pv.patient_id = pc.patient_id
+  WHERE pv.vaccination_code_id IN (8)),
+t AS (
+  SELECT p.record_source_person_id, v.vaccination_date
+  FROM sat_person_profile p
+  JOIN link_person_vaccination l ON l.h_person_sid = p.h_person_sid AND l.record_owner = p.record_owner
+  JOIN sat_vaccination v ON v.h_vaccination_sid = l.h_vaccination_sid AND v.record_owner = l.record_owner
+  WHERE p.effective_end_dt IS NULL AND p.record_source = 'ciis'
+    AND p.record_owner = 'Immunization Branch'
+    AND v.effective_end_dt IS NULL AND v.cvx_code IN (8))
+SELECT * FROM (
+  SELECT record_source_person_id, vaccination_date, sum(sn)::BIGINT AS source_n, sum(tn)::BIGINT AS target_n
+  FROM (SELECT *, 1 AS sn, 0 AS tn FROM s UNION ALL SELECT *, 0, 1 FROM t) GROUP BY ALL)
+WHERE source_n <> target_n
