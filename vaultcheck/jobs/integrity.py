@@ -164,3 +164,20 @@ def load_latency_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+
+
+def misowned_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Address and link rows under an owner that never holds the person, though others do."""
+    wh = Warehouse(spark, warehouse_dir)
+    holders = wh.table("sat_person_profile").select("h_person_sid", V.OWNER)
+    parts = [V.misowned_rows(wh.table(name).select("h_person_sid", V.OWNER), holders,
+                             "h_person_sid", name)
+             for name in ("sat_person_address", "link_person_condition")]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per vault table and column: rows, NULLs and the NULL share."""
+    wh = Warehouse(spark, warehouse_dir)
+    parts = [P.column_null_profile(wh.table(name), name) for name in HUB_KEYS]
+    return reduce(DataFrame.unionByName, parts)

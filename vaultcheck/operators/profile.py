@@ -41,3 +41,20 @@ def load_latency_quantiles(df: DataFrame, table_name: str, quantiles=(0.5, 0.9),
     names = [f"p{int(round(x * 100))}_hours" for x in quantiles]
     return q.select(F.lit(table_name).alias("table_name"),
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, NULLs and the NULL share in percent, from one scan of the table."""
+    cols = df.columns
+    counted = df.agg(F.count("*").alias("_rows"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    per_col = counted.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).cast("int").alias("ordinal_position"),
+                 F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_cnt"))
+        for i, c in enumerate(cols)])))
+    return per_col.select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        (F.col("ordinal_position") + 1).cast("bigint").alias("ordinal_position"),
+        F.col("_rows").alias("row_cnt"), "null_cnt",
+        F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("null_cnt") / F.col("_rows"))
+         .alias("null_pct"))

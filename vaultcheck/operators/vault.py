@@ -111,3 +111,22 @@ def orphan_links(link: DataFrame, sides: dict[str, tuple[DataFrame, str]]) -> Da
         out = out.join(present, on=[hub, OWNER], how="left")
         flags.append(F.count_if(F.col(f"_has_{name}").isNull()).alias(name))
     return out.groupBy(OWNER).agg(F.count("*").alias("link_rows"), *flags)
+
+
+def misowned_rows(rows: DataFrame, owners_of: DataFrame, hub_key: str,
+                  table_name: str) -> DataFrame:
+    """Rows whose hub key is held by some owner in ``owners_of``, but not by theirs.
+
+    Such a row was most likely loaded under the wrong owning unit. Both sides are
+    reduced to one row per key before the join (rows per (hub key, owner) with a
+    count; owners per hub key, a handful), so a hot key joins one row to one row.
+    Output: table_name, the hub key, record_owner, the holding owners (sorted) and
+    the number of rows.
+    """
+    holders = owners_of.groupBy(hub_key).agg(
+        F.sort_array(F.collect_set(OWNER)).alias("holding_owners"))
+    grouped = rows.groupBy(hub_key, OWNER).agg(F.count("*").alias("row_cnt"))
+    joined = grouped.join(holders, hub_key)
+    return (joined.filter(~F.array_contains("holding_owners", F.col(OWNER)))
+                  .select(F.lit(table_name).alias("table_name"), hub_key, OWNER,
+                          "holding_owners", "row_cnt"))
