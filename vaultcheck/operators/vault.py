@@ -101,16 +101,23 @@ def orphan_links(link: DataFrame, sides: dict[str, tuple[DataFrame, str]]) -> Da
     """Per owner: link rows, and link rows whose hub key has no satellite row under that owner.
 
     ``sides`` maps an output column (``no_person`` ...) to a satellite and the hub key
-    it shares with the link. Satellites are reduced to their distinct (hub key,
-    owner) pairs first, so each lookup joins at most one row per link row.
+    it shares with the link. Each side stacks the link's keys with the satellite's
+    keys and aggregates per (hub key, owner): partial aggregation collapses a hot
+    key before the shuffle and no row-level join is needed. Only the per-owner
+    results, one row per owner, are joined.
     """
-    out = link.select(OWNER, *{hub for _, hub in sides.values()})
-    flags = []
+    out = link.groupBy(OWNER).agg(F.count("*").alias("link_rows"))
     for name, (sat, hub) in sides.items():
-        present = sat.select(hub, OWNER).distinct().withColumn(f"_has_{name}", F.lit(True))
-        out = out.join(present, on=[hub, OWNER], how="left")
-        flags.append(F.count_if(F.col(f"_has_{name}").isNull()).alias(name))
-    return out.groupBy(OWNER).agg(F.count("*").alias("link_rows"), *flags)
+        stacked = (link.select(hub, OWNER, F.lit(1).alias("_link"))
+                   .unionByName(sat.select(hub, OWNER, F.lit(0).alias("_link"))))
+        per_key = stacked.groupBy(hub, OWNER).agg(
+            F.sum("_link").alias("_links"), F.min("_link").alias("_no_sat"))
+        per_owner = per_key.groupBy(OWNER).agg(
+            F.coalesce(F.sum(F.when(F.col("_no_sat") == 1, F.col("_links"))), F.lit(0))
+             .cast("bigint").alias(name))
+        out = out.join(per_owner, OWNER, "left")
+    return out.select(OWNER, "link_rows",
+                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in sides])
 
 
 def misowned_rows(rows: DataFrame, owners_of: DataFrame, hub_key: str,
