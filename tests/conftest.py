@@ -30,5 +30,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root().parent / "odd") if not (data_root() / "odd").exists() \
-        else str(data_root() / "odd")
+    return str(data_root() / "odd")

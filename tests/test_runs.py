@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from vaultcheck.jobs import reference_sql
+from vaultcheck.jobs import sql_statement
 from vaultcheck.jobs import runs as J
 from vaultcheck.plans import audits as A
 from vaultcheck.sources.catalog import CatalogSnapshot
@@ -16,24 +16,24 @@ def test_hash_id_audit_run(spark, sf001):
     out = J.hash_id_audit_run(spark, sf001)
     assert out.columns == ["env", "run_ts", "table_name", "hash_id_duplications"]
     assert out.select("env", "run_ts").distinct().count() == 1
-    assert_same(out.drop("env", "run_ts"), sf001, reference_sql("hash_id_audit"))
+    assert_same(out.drop("env", "run_ts"), sf001, sql_statement("hash_id_audit"))
 
 
 def test_primary_key_audit_run(spark, odd_dir):
     out = J.primary_key_audit_run(spark, odd_dir)
     assert out.columns == ["env", "run_ts", "table_name", "has_pks", "pk_duplicates"]
-    assert_same(out.drop("env", "run_ts"), odd_dir, reference_sql("primary_key_audit"))
+    assert_same(out.drop("env", "run_ts"), odd_dir, sql_statement("primary_key_audit"))
 
 
 def test_temporal_audit_run(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         out = J.temporal_audit_run(spark, folder)
-        assert_same(out.drop("env", "run_ts"), folder, reference_sql("temporal_audit"))
+        assert_same(out.drop("env", "run_ts"), folder, sql_statement("temporal_audit"))
 
 
 def test_check_history_append(spark, odd_dir):
     assert_same(J.check_history_append(spark, odd_dir), odd_dir,
-                reference_sql("check_history_append"))
+                sql_statement("check_history_append"))
 
 
 def test_rerun_replaces_only_its_own_rows(spark, sf001, tmp_path):

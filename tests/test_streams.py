@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vaultcheck.jobs import reference_sql
+from vaultcheck.jobs import sql_statement
 from vaultcheck.jobs import streams as J
 from vaultcheck.sources.schemas import SCHEMAS
 from vaultcheck.streaming.loads import read_table_stream
@@ -16,12 +16,12 @@ NAMES = ["stream_load_volume", "stream_hash_duplicates", "stream_late_loads",
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_batch_sql(spark, sf001, name):
-    assert_same(getattr(J, name)(spark, sf001), sf001, reference_sql(name))
+    assert_same(getattr(J, name)(spark, sf001), sf001, sql_statement(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_batch_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same(getattr(J, name)(spark, odd_dir), odd_dir, reference_sql(name))
+    assert_same(getattr(J, name)(spark, odd_dir), odd_dir, sql_statement(name))
 
 
 def _split(spark, folder, table, dest, parts, seed):
@@ -64,4 +64,4 @@ def test_restart_resumes_without_loss_or_double_count(spark, odd_dir, tmp_path,
     log = run(spark, stream(), state)      # restart on the same checkpoint: only new files
     batches = log._log(spark).select("batch_id").distinct().count()
     assert batches >= 4
-    assert_same(log.read(spark), odd_dir, reference_sql(name))
+    assert_same(log.read(spark), odd_dir, sql_statement(name))

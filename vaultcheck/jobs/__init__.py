@@ -11,7 +11,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """Plain SQL stating what job ``name`` returns, for checking it on another engine.
 
     The text reads the input tables as views named after them. Not every job has
@@ -21,5 +21,5 @@ def reference_sql(name: str) -> str | None:
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -4,7 +4,7 @@ Running aggregates live in Structured Streaming's state store (RocksDB when the
 session selects it), which is checkpointed with the query's progress, so a
 restart resumes exactly where the last committed batch ended. Each batch's
 changed aggregates (update mode) go to an ``UpsertLog``. No watermark is set:
-the contracts count every row however late it arrives, so state is kept per key
+these checks count every row however late it arrives, so state is kept per key
 for as long as the query runs.
 """
 
