@@ -35,3 +35,31 @@ def test_snapshot_from_spark_catalog(spark, tmp_path):
     views = {r.table_name: r.view_definition for r in snap.views.collect()}
     assert list(views) == ["v_x"] and "FROM" in views["v_x"]
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_snapshot_from_information_schema_joins_constraints(spark):
+    from vaultcheck.sources.catalog import snapshot_from_information_schema
+    ident = "constraint_catalog string, constraint_schema string, constraint_name string, " \
+            "table_catalog string, table_schema string, table_name string"
+    cols = spark.createDataFrame(
+        [("t", "h", 1), ("t", "owner", 2), ("t", "load_dt", 3)],
+        "table_name string, column_name string, ordinal_position bigint")
+    usage = spark.createDataFrame(
+        [("p", "rv", "t.pk", "p", "rv", "t", "h", 1), ("p", "rv", "t.pk", "p", "rv", "t", "load_dt", 2),
+         ("p", "rv", "t.fk", "p", "rv", "t", "h", 1)],
+        ident + ", column_name string, ordinal_position bigint")
+    constraints = spark.createDataFrame(
+        [("p", "rv", "t.pk", "p", "rv", "t", "PRIMARY KEY"),
+         ("p", "rv", "t.fk", "p", "rv", "t", "FOREIGN KEY")], ident + ", constraint_type string")
+    views = spark.createDataFrame([], "table_name string, view_definition string")
+    snap = snapshot_from_information_schema(cols, usage, constraints, views, env="prod")
+    details = D.table_details(snap).collect()
+    assert [(r.env, r.table_name, r.primary_keys) for r in details] == [
+        ("prod", "t", ["h", "load_dt"])]
+
+
+def test_zoned_stamp_shows_local_wall_time(spark):
+    import datetime as dt
+    from vaultcheck.functions.time import ntz, zoned_stamp
+    got = spark.range(1).select(zoned_stamp(ntz(dt.datetime(2027, 1, 1, 12)))).first()[0]
+    assert got == "2027-01-01 05:00:00"

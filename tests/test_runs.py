@@ -5,7 +5,6 @@ import datetime as dt
 from vaultcheck.jobs import sql_statement
 from vaultcheck.jobs import runs as J
 from vaultcheck.plans import audits as A
-from vaultcheck.sources.catalog import CatalogSnapshot
 from vaultcheck.sources.history import history_read, history_schema
 from vaultcheck.sources.warehouse import Warehouse
 

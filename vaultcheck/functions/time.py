@@ -39,3 +39,17 @@ def run_stamp(now: dt.datetime | None = None) -> dt.datetime:
     if now.tzinfo is not None:
         now = now.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return now.replace(microsecond=0)
+
+
+# Zone the original reports were stamped in.
+REPORT_ZONE = "America/Denver"
+
+
+def zoned_stamp(col: Column | str, zone: str = REPORT_ZONE) -> Column:
+    """A zoneless UTC stamp shown as local wall time of ``zone``, to the second.
+
+    Histories store UTC; a report can show the stamp where its readers are.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), col.cast("timestamp_ntz"))
+    return F.date_format(local, "yyyy-MM-dd HH:mm:ss")

@@ -6,7 +6,6 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.columns import gender_label
 from ..operators import profile as P

@@ -33,20 +33,23 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def audit_time(as_of: dt.datetime | None) -> Column:
+    """The audit time as a zoneless timestamp; the session's local time when not given."""
+    return ntz(as_of) if as_of is not None else F.localtimestamp()
+
+
 def fault_flags(start: str = START, end: str = END, as_of: dt.datetime | None = None,
                 tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> dict[str, Column]:
     """The single-row interval tests of a closed version, NULL comparisons being false."""
     s, e = F.col(start), F.col(end)
     closed = e.isNotNull()
     plus_tol = _plus(e, tolerance)
-    flags = {
+    return {
         "inverted": _true(closed & (s >= e)),
         "beyond_tolerance": _true(closed & (s > plus_tol)),
         "before_tolerance": _true(closed & (s < plus_tol)),
+        "future_end": _true(closed & (e > audit_time(as_of))),
     }
-    if as_of is not None:
-        flags["future_end"] = _true(closed & (e > ntz(as_of)))
-    return flags
 
 
 def interval_counts(df: DataFrame, start: str = START, end: str = END,
@@ -57,17 +60,16 @@ def interval_counts(df: DataFrame, start: str = START, end: str = END,
     ``start_after_end_plus_1h`` counts starts beyond end + tolerance;
     ``start_before_end_plus_1h`` is the literal test of the original audit (start
     before end + tolerance). A start exactly on the boundary is in neither.
+    ``end_in_future`` compares with ``as_of``, by default the session's local time.
     """
     flags = fault_flags(start, end, as_of, tolerance)
-    aggs = [F.count_if(flags["inverted"]).alias("start_after_or_equals_end"),
-            F.count_if(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
-            F.count_if(flags["before_tolerance"]).alias("start_before_end_plus_1h")]
-    if as_of is not None:
-        aggs.append(F.count_if(flags["future_end"]).alias("end_in_future"))
-    return df.agg(*aggs)
+    return df.agg(F.count_if(flags["inverted"]).alias("start_after_or_equals_end"),
+                  F.count_if(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
+                  F.count_if(flags["before_tolerance"]).alias("start_before_end_plus_1h"),
+                  F.count_if(flags["future_end"]).alias("end_in_future"))
 
 
-def interval_fault_rows(df: DataFrame, as_of: dt.datetime, keep: Iterable[str],
+def interval_fault_rows(df: DataFrame, as_of: dt.datetime | None, keep: Iterable[str],
                         start: str = START, end: str = END,
                         tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> DataFrame:
     """Closed versions failing any single-row test, with the three flags."""
@@ -129,7 +131,7 @@ def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
                         .alias("gap_us"))
 
 
-def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime,
+def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime | None,
                      start: str = START, load: str | None = LOAD, end: str = END,
                      tolerance: dt.timedelta = DEFAULT_TOLERANCE,
                      by: Iterable[str] = ()) -> DataFrame:

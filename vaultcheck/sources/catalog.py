@@ -40,6 +40,28 @@ class CatalogSnapshot:
         return self.key_usage.filter(F.col("constraint_type") == F.lit(PRIMARY_KEY))
 
 
+CONSTRAINT_ID = ("constraint_catalog", "constraint_schema", "constraint_name",
+                 "table_catalog", "table_schema", "table_name")
+
+
+def snapshot_from_information_schema(columns: DataFrame, key_column_usage: DataFrame,
+                                     table_constraints: DataFrame, views: DataFrame,
+                                     env: str | None = None) -> CatalogSnapshot:
+    """A snapshot from a warehouse's information-schema tables.
+
+    Key-column usage has no constraint type of its own: it is joined to the table
+    constraints on the six identifying columns, after keeping only primary keys
+    there, so a column in both a primary and a foreign key is listed once per key.
+    With ``env``, an ``env`` column is added to all three frames.
+    """
+    pk = (table_constraints.filter(F.col("constraint_type") == F.lit(PRIMARY_KEY))
+          .select(*CONSTRAINT_ID, "constraint_type"))
+    usage = key_column_usage.join(pk, list(CONSTRAINT_ID))
+    if env is not None:
+        columns, usage, views = (df.withColumn("env", F.lit(env)) for df in (columns, usage, views))
+    return CatalogSnapshot(columns, usage, views)
+
+
 def snapshot_from_frames(spark: SparkSession, env: str, frames: dict[str, DataFrame],
                          primary_keys: dict[str, list[str]] | None = None,
                          views: dict[str, str] | None = None) -> CatalogSnapshot:
