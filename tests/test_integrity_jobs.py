@@ -69,3 +69,16 @@ def test_load_latency_quantiles_within_tolerance(spark, sf001):
             SELECT quantile_disc(h, 0.5), quantile_disc(h, 0.9) FROM d""")[1]]
         assert abs(got[name].p50_hours - p50) <= 0.05 * abs(p50)
         assert abs(got[name].p90_hours - p90) <= 0.05 * abs(p90)
+
+
+def test_version_count_profile(spark, odd_dir):
+    got = {r.table_name: r for r in J.version_count_profile(spark, odd_dir).collect()}
+    for name, entity in J.SATELLITE_ENTITIES.items():
+        keys = ", ".join(entity)
+        (entities, rows, top, p50, p99), = duckdb_rows(odd_dir, f"""
+            WITH v AS (SELECT count(*) AS n FROM {name} GROUP BY {keys})
+            SELECT count(*), sum(n), max(n), quantile_disc(n, 0.5), quantile_disc(n, 0.99)
+            FROM v""")[1]
+        r = got[name]
+        assert (r.entity_cnt, r.row_cnt, r.max_versions) == (entities, rows, top)
+        assert (r.p50_versions, r.p99_versions) == (p50, p99)

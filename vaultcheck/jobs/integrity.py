@@ -175,6 +175,23 @@ def misowned_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Entity of each satellite: hub key and owner.
+SATELLITE_ENTITIES = {
+    "sat_person_profile": ["h_person_sid", "record_owner"],
+    "sat_person_address": ["h_person_sid", "record_source_person_address_id", "record_owner"],
+    "sat_person_condition": ["h_person_condition_sid", "record_owner"],
+    "sat_condition": ["h_condition_sid", "record_owner"],
+}
+
+
+def version_count_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per satellite: entities, rows and how many versions entities carry (max, p50, p99)."""
+    wh = Warehouse(spark, warehouse_dir)
+    parts = [P.version_count_profile(wh.table(name), name, entity)
+             for name, entity in SATELLITE_ENTITIES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per vault table and column: rows, NULLs and the NULL share."""
     wh = Warehouse(spark, warehouse_dir)

@@ -107,8 +107,8 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_dir, env=ENV)
     history = work_path(spark, "history_runs", fresh=True)
     schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
-    before = history_read(spark, history, schema)
-    assert before.isEmpty()
+    if not history_read(spark, history, schema).isEmpty():
+        raise RuntimeError(f"a new history is expected at {history}")
     for run_ts in HISTORY_DEMO_STAMPS:
         hash_id_audit_report(spark, wh, history, run_ts)
     return (history_read(spark, history, schema)

@@ -58,3 +58,20 @@ def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.col("_rows").alias("row_cnt"), "null_cnt",
         F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("null_cnt") / F.col("_rows"))
          .alias("null_pct"))
+
+
+def version_count_profile(df: DataFrame, table_name: str, entity: list[str],
+                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Versions per entity: entities, rows, the largest count and its median and 99th percentile.
+
+    One grouped count per entity (partially aggregated, so a hot entity costs one row
+    per task), then one sketch over the counts.
+    """
+    per_entity = df.groupBy(*entity).agg(F.count("*").alias("_v"))
+    return per_entity.agg(
+        F.lit(table_name).alias("table_name"),
+        F.count("*").alias("entity_cnt"),
+        F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("row_cnt"),
+        F.max("_v").alias("max_versions"),
+        F.percentile_approx("_v", 0.5, accuracy).alias("p50_versions"),
+        F.percentile_approx("_v", 0.99, accuracy).alias("p99_versions"))
