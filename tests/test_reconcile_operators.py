@@ -137,3 +137,11 @@ def test_value_runs_restart_per_group_across_partitions(spark):
             lo, _ = want.get((g, v), (pos, pos))
             want[(g, v)] = (lo, pos)
     assert got == want
+
+
+def test_summary_by_tag_reports_empty_tags(spark):
+    src = spark.createDataFrame([("a", 1), ("a", 2)], "g string, v int")
+    tgt = spark.createDataFrame([("a", 1)], "g string, v int")
+    got = {r.g: (r.source_cnt, r.target_cnt, r.rows_diff_values_cnt, r.completion_pct)
+           for r in R.recon_summary_by(src, tgt, "g", ["a", "b"]).collect()}
+    assert got == {"a": (2, 1, 1, 50.0), "b": (0, 0, 0, 0.0)}

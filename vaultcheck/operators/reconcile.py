@@ -285,11 +285,24 @@ def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | Non
     return totals.select(*summary_columns(source, target, source_weight, target_weight))
 
 
-def recon_summary_by(source: DataFrame, target: DataFrame, tag: str,
+def recon_summary_by(source: DataFrame, target: DataFrame, tag: str, values: Iterable[str],
                      source_weight: str | None = None,
                      target_weight: str | None = None) -> DataFrame:
-    """``recon_summary`` per value of a ``tag`` column present on both sides, in one pass."""
+    """``recon_summary`` for each tag value of a ``tag`` column on both sides, in one pass.
+
+    Every value in ``values`` gets a row, zeros included when it has no rows at all.
+    """
+    values = list(values)
     counts = occurrence_counts(source, target, None, source_weight, target_weight)
-    totals = multiset_totals(counts, by=[tag])
+    s, t, g = F.col(SOURCE_N), F.col(TARGET_N), F.col(tag)
+    metrics = (("source_cnt", s), ("target_cnt", t),
+               ("source_only_cnt", F.greatest(s - t, F.lit(0))),
+               ("target_only_cnt", F.greatest(t - s, F.lit(0))))
+    wide = counts.agg(*[
+        F.coalesce(F.sum(F.when(g == v, m)), F.lit(0)).cast("bigint").alias(f"_{i}_{name}")
+        for i, v in enumerate(values) for name, m in metrics])
+    totals = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(v).alias(tag), *[F.col(f"_{i}_{name}").alias(name) for name, _ in metrics])
+        for i, v in enumerate(values)])))
     return totals.select(tag, *summary_columns(source, target, source_weight, target_weight,
                                                ignore=[tag]))

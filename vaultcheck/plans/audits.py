@@ -23,8 +23,8 @@ from ..operators import temporal as T
 from ..operators import uniqueness as U
 from ..operators.vault import END, LOAD, START
 from ..sources.catalog import CatalogSnapshot
-from .cases import CASES, ReconCase
 from ..sources.warehouse import Warehouse
+from .cases import CASES, ReconCase
 
 
 def _union(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
@@ -33,11 +33,18 @@ def _union(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def catalog_layout(catalog: CatalogSnapshot) -> dict[str, tuple[list[str], list[str]]]:
+def catalog_layout(catalog: CatalogSnapshot, only: Iterable[str] | None = None
+                   ) -> dict[str, tuple[list[str], list[str]]]:
     """Per catalogued table: its columns in column order and its primary key in key order.
 
-    One small job over catalog metadata; the result has a few names per table.
+    One small job over catalog metadata, restricted to the tables in ``only`` when
+    given; the result has a few names per table.
     """
+    if only is not None:
+        names = sorted(set(only))
+        catalog = CatalogSnapshot(catalog.columns.filter(F.col("table_name").isin(names)),
+                                  catalog.key_usage.filter(F.col("table_name").isin(names)),
+                                  catalog.views)
     cols = catalog.columns.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("cols"))
     keys = catalog.primary_key_usage().groupBy("table_name").agg(
@@ -47,9 +54,10 @@ def catalog_layout(catalog: CatalogSnapshot) -> dict[str, tuple[list[str], list[
                            [k.column_name for k in (r["keys"] or [])]) for r in rows}
 
 
-def catalog_tables(catalog: CatalogSnapshot) -> dict[str, list[str]]:
+def catalog_tables(catalog: CatalogSnapshot, only: Iterable[str] | None = None
+                   ) -> dict[str, list[str]]:
     """Columns of each catalogued table, in column order (metadata only)."""
-    return {t: cols for t, (cols, _) in catalog_layout(catalog).items()}
+    return {t: cols for t, (cols, _) in catalog_layout(catalog, only).items()}
 
 
 # ------------------------------------------------------------------ hash ids
@@ -61,7 +69,7 @@ HASH_AUDIT_SCHEMA = StructType([StructField("table_name", StringType()),
 def hash_id_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
                   hash_col: str = "hash_id") -> DataFrame:
     """Duplicated row-hash values of every supplied table the catalog lists with ``hash_col``."""
-    listed = catalog_tables(catalog)
+    listed = catalog_tables(catalog, only=tables)
     eligible = sorted(t for t, cols in listed.items() if hash_col in cols and t in tables)
     parts = [U.hash_duplicates(tables[t], hash_col).select(F.lit(t).alias("table_name"), "*")
              for t in eligible]
@@ -82,7 +90,7 @@ def primary_key_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
     A table whose key has fewer than ``min_key_columns`` columns counts as keyless
     and gets a NULL count; keyless tables are reported, not skipped.
     """
-    layout = catalog_layout(catalog)
+    layout = catalog_layout(catalog, only=tables)
     spark = catalog.columns.sparkSession
     parts = []
     for t in sorted(x for x in layout if x in tables):
@@ -113,7 +121,7 @@ def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of
     and list comparison treats NULLs as equal), and its start, load and end. One
     range partitioning and one checkpoint then serve every table.
     """
-    layout = catalog_layout(catalog)
+    layout = catalog_layout(catalog, only=tables)
     spark = catalog.columns.sparkSession
     parts = []
     for t in sorted(x for x in layout if x in tables):
@@ -154,8 +162,9 @@ def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
     """Cases that share a tagged builder: both sides built and compared once, split by tag."""
     first = cases[0]
     s, t = first.shared(wh)
-    summary = R.recon_summary_by(s, t, first.tag, first.source_weight, first.target_weight)
     by_tag = {c.tag_value: c for c in cases}
+    summary = R.recon_summary_by(s, t, first.tag, list(by_tag), first.source_weight,
+                                 first.target_weight)
     source = F.col(first.tag)
     name = notes = None
     for value, case in by_tag.items():
@@ -163,8 +172,7 @@ def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
                 else name.when(source == value, case.name))
         notes = (F.when(source == value, case.notes) if notes is None
                  else notes.when(source == value, case.notes))
-    return (summary.filter(source.isin(*by_tag))
-                   .select(F.lit(first.source).alias("source"), name.alias("test_name"),
+    return (summary.select(F.lit(first.source).alias("source"), name.alias("test_name"),
                            *RECON_METRICS, "mismatched_cols", notes.alias("notes")))
 
 
