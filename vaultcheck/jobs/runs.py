@@ -64,9 +64,11 @@ def reconciliation_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def hash_id_audit_report(spark: SparkSession, wh: Warehouse, history: str,
-                         run_ts: dt.datetime) -> DataFrame:
-    catalog = CatalogSnapshot.read(wh).env(wh.env)
-    return _record(spark, A.hash_id_audit(_vault(wh), catalog), history, wh.env, run_ts)
+                         run_ts: dt.datetime, audit: DataFrame | None = None) -> DataFrame:
+    """Append one hash audit run; ``audit`` is the audit's plan when already built."""
+    if audit is None:
+        audit = A.hash_id_audit(_vault(wh), CatalogSnapshot.read(wh).env(wh.env))
+    return _record(spark, audit, history, wh.env, run_ts)
 
 
 def hash_id_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -109,8 +111,9 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
     if not history_read(spark, history, schema).isEmpty():
         raise RuntimeError(f"a new history is expected at {history}")
+    audit = A.hash_id_audit(_vault(wh), CatalogSnapshot.read(wh).env(wh.env))
     for run_ts in HISTORY_DEMO_STAMPS:
-        hash_id_audit_report(spark, wh, history, run_ts)
+        hash_id_audit_report(spark, wh, history, run_ts, audit)
     return (history_read(spark, history, schema)
             .select("env", "run_ts", "table_name", "hash_id_duplications"))
 
