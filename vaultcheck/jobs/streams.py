@@ -22,6 +22,8 @@ VERSION = ["effective_start_dt", "load_dt", "hash_id"]
 STATE_COLS = ["record_source_person_id", "first_name", "last_name", "effective_start_dt",
               "effective_end_dt", "load_dt", "hash_id"]
 STATE_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Files per micro-batch: a backlog is consumed in bounded batches, each committed on its own.
+FILES_PER_BATCH = 1000
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -32,7 +34,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _stream(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    return L.read_table_stream(spark, warehouse_dir, f"{table}.parquet", SCHEMAS[table])
+    return L.read_table_stream(spark, warehouse_dir, f"{table}.parquet", SCHEMAS[table],
+                               files_per_batch=FILES_PER_BATCH)
 
 
 
