@@ -65,3 +65,12 @@ def test_restart_resumes_without_loss_or_double_count(spark, odd_dir, tmp_path,
     batches = log._log(spark).select("batch_id").distinct().count()
     assert batches >= 4
     assert_same(log.read(spark), odd_dir, sql_statement(name))
+
+
+def test_a_table_stored_as_a_folder_streams_too(spark, odd_dir, tmp_path):
+    from vaultcheck.sources.warehouse import Warehouse
+    root = tmp_path / "wh"
+    _split(spark, odd_dir, "sat_person_condition", str(root / "sat_person_condition.parquet"), 4, 3)
+    log = J.run_hash_duplicates(spark, Warehouse(spark, str(root)).stream(
+        "sat_person_condition", files_per_batch=2), str(tmp_path / "state"))
+    assert_same(log.read(spark), odd_dir, sql_statement("stream_hash_duplicates"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from ..sources.schemas import SCHEMAS
+from ..sources.warehouse import Warehouse
 from ..streaming import loads as L
 from ..streaming.upsert_log import UpsertLog
 
@@ -34,8 +34,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _stream(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    return L.read_table_stream(spark, warehouse_dir, f"{table}.parquet", SCHEMAS[table],
-                               files_per_batch=FILES_PER_BATCH)
+    return Warehouse(spark, warehouse_dir).stream(table, files_per_batch=FILES_PER_BATCH)
 
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,22 @@ class Warehouse:
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table read as a stream of its files, with its declared schema.
+
+        A table stored as a folder of part files streams that folder; a table stored
+        as one file streams its parent folder filtered to that file name.
+        """
+        path = self.path(name)
+        reader = self.spark.readStream.format(self.fmt).schema(self.schemas[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in local and os.path.isfile(local):
+            folder, file_name = os.path.split(path)
+            return reader.option("pathGlobFilter", file_name).load(folder)
+        return reader.load(path)
+
     def sql(self, text: str, args: dict | None = None, tables: tuple[str, ...] = ()) -> DataFrame:
         """Run Spark SQL over the named tables, each visible under its own name."""
         for name in tables:
