@@ -85,3 +85,11 @@ def test_warehouse_audit_isolates_a_broken_family(spark, sf001, tmp_path):
     assert {"pass", "fail"} & set(by_env["uat"][1])
     checks = {r.check for r in out.filter("env = 'uat'").select("check").distinct().collect()}
     assert checks == set(J.FAMILIES)
+
+
+def test_reconciliation_suite_covers_every_environment(spark, sf001, tmp_path):
+    envs = {e: Warehouse(spark, sf001, env=e) for e in ("uat", "prod")}
+    out = J.reconciliation_suite(spark, envs, str(tmp_path / "hist"), dt.datetime(2027, 1, 1),
+                                 A.CASES[:2])
+    got = sorted((r.env, r.test_name) for r in out.collect())
+    assert got == sorted((e, c.name) for e in ("uat", "prod") for c in A.CASES[:2])

@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import traceback
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from ..operators import drift as D
 from ..plans import audits as A
 from ..session import work_path
 from ..sources.catalog import CatalogSnapshot
-from ..sources.history import history_append, history_read, history_schema, run_rows, stamp
+from ..sources.history import (history_append, history_read, history_schema, report_export,
+                               run_rows, stamp)
 from ..sources.schemas import VAULT_TABLES
 from ..sources.warehouse import Warehouse
 from .integrity import AUDIT_AS_OF
@@ -56,6 +58,21 @@ def reconciliation_report(spark: SparkSession, wh: Warehouse, history: str,
     return out.select("env", "run_ts", "source", "test_name", *A.RECON_METRICS)
 
 
+def reconciliation_suite(spark: SparkSession, envs: dict[str, Warehouse], history: str,
+                         run_ts: dt.datetime, cases=A.CASES) -> DataFrame:
+    """Every case in every environment, one stamped row per (environment, case).
+
+    Each environment's rows are appended to the history on their own, so a failing
+    environment does not hold back the others' results.
+    """
+    parts = []
+    for env, wh in envs.items():
+        rows = A.reconciliation(Warehouse(spark, wh.root, env=env, fmt=wh.fmt, layout=wh.layout,
+                                          schemas=wh.schemas), cases)
+        parts.append(_record(spark, rows, history, env, run_ts))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reconciliation_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run every reconciliation case, append the stamped metrics to the check history."""
     wh = Warehouse(spark, warehouse_dir, env=ENV)
@@ -196,9 +213,11 @@ def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: st
                    for env, wh, name, family in tasks]
         for future in futures:
             future.result()
-    report = spark.read.parquet(run_dir)
-    return report.select("env", ntz(run_ts).alias("run_ts"), "check", "subject", "metric",
-                         "value", "status", "detail")
+    report = spark.read.parquet(run_dir).select(
+        "env", ntz(run_ts).alias("run_ts"), "check", "subject", "metric", "value", "status",
+        "detail")
+    report_export(report, f"{run_dir}_report")
+    return report
 
 
 def _error_rows(spark: SparkSession, err: Exception) -> DataFrame:
