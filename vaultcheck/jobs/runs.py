@@ -167,21 +167,20 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot) -> DataFr
         return A.primary_key_audit(tables, env_catalog)
     if name == "temporal":
         return A.temporal_audit(tables, env_catalog, AUDIT_AS_OF)
-    other = [e for e in ENVS if e != wh.env][0]
+    # Drift compares the two environments; it is reported under each of them.
+    left, right = ENVS
     if name == "schema_drift":
-        pairs = D.table_pairs(catalog, other, wh.env)
+        pairs = D.table_pairs(catalog, left, right)
         return pairs.select("table_name",
-                            F.size(f"cols_only_in_{other}").alias("cols_only_in_uat"
-                                                                   if other == "uat"
-                                                                   else "cols_only_in_prod"),
-                            F.size(f"cols_only_in_{wh.env}").alias(f"cols_only_in_{wh.env}"),
-                            (F.col(f"{other}_primary_keys") != F.col(f"{wh.env}_primary_keys"))
+                            F.size(f"cols_only_in_{left}").alias(f"cols_only_in_{left}"),
+                            F.size(f"cols_only_in_{right}").alias(f"cols_only_in_{right}"),
+                            (F.col(f"{left}_primary_keys") != F.col(f"{right}_primary_keys"))
                             .cast("int").alias("key_sets_differ"))
     if name == "view_presence":
-        return D.view_presence(catalog, other, wh.env).select(
+        return D.view_presence(catalog, left, right).select(
             "view_name", F.lit(1).alias("one_side_only"))
     if name == "view_definition":
-        return D.view_definition_drift(catalog, other, wh.env).select(
+        return D.view_definition_drift(catalog, left, right).select(
             "view_name", F.lit(1).alias("differs"))
     raise ValueError(name)
 
