@@ -46,11 +46,13 @@ def load_latency_quantiles(df: DataFrame, table_name: str, quantiles=(0.5, 0.9),
 def column_null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs and the NULL share in percent, from one scan of the table."""
     cols = df.columns
+    # count(c) skips NULLs and needs no predicate per row: NULLs = rows - count(c)
     counted = df.agg(F.count("*").alias("_rows"),
-                     *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+                     *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)])
     per_col = counted.select("_rows", F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias("ordinal_position"),
-                 F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_cnt"))
+                 F.lit(c).alias("column_name"),
+                 (F.col("_rows") - F.col(f"_n{i}")).alias("null_cnt"))
         for i, c in enumerate(cols)])))
     return per_col.select(
         F.lit(table_name).alias("table_name"), "column_name",
