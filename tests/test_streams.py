@@ -74,3 +74,29 @@ def test_a_table_stored_as_a_folder_streams_too(spark, odd_dir, tmp_path):
     log = J.run_hash_duplicates(spark, Warehouse(spark, str(root)).stream(
         "sat_person_condition", files_per_batch=2), str(tmp_path / "state"))
     assert_same(log.read(spark), odd_dir, sql_statement("stream_hash_duplicates"))
+
+
+def test_late_older_version_never_replaces_a_newer_one(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql.types import StructType
+    schema = StructType([f for f in SCHEMAS["sat_person_profile"].fields])
+    t0 = dt.datetime(2024, 1, 1)
+
+    def version(start, load, name):
+        return ("h1", 1, None, None, name, "x", None, None, None, "CDB", "epitrax", start, None,
+                load, f"hash-{name}")
+
+    incoming = tmp_path / "incoming"
+    newer = spark.createDataFrame([version(t0 + dt.timedelta(days=2), t0, "newer")], schema)
+    older = spark.createDataFrame([version(t0, t0 + dt.timedelta(days=5), "older"),
+                                   version(None, None, "no_start")], schema)
+    newer.coalesce(1).write.parquet(str(incoming / "a"))
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+        .parquet(str(incoming))
+    J.run_current_state(spark, stream, str(tmp_path / "state"))
+    older.coalesce(1).write.parquet(str(incoming / "b"))
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+        .parquet(str(incoming))
+    log = J.run_current_state(spark, stream, str(tmp_path / "state"))
+    rows = log.read(spark).collect()
+    assert [(r.h_person_sid, r.first_name) for r in rows] == [("h1", "newer")]
