@@ -93,3 +93,23 @@ def test_reconciliation_suite_covers_every_environment(spark, sf001, tmp_path):
                                  A.CASES[:2])
     got = sorted((r.env, r.test_name) for r in out.collect())
     assert got == sorted((e, c.name) for e in ("uat", "prod") for c in A.CASES[:2])
+
+
+def test_batched_audit_retries_tables_and_names_the_broken_one(spark, sf001, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+    wh = Warehouse(spark, sf001)
+    catalog = A.CatalogSnapshot.read(wh).env("prod")
+    tables = {name: wh.table(name) for name in ("sat_person_profile", "sat_condition",
+                                                 "sat_person_address")}
+    # made-up failure: one table's hash column raises when it is read
+    tables["sat_condition"] = tables["sat_condition"].withColumn(
+        "hash_id", F.when(F.col("hash_id").isNull() | F.col("hash_id").isNotNull(),
+                          F.raise_error(F.lit("unreadable table"))).cast("string"))
+    path = str(tmp_path / "hist")
+    with pytest.raises(RuntimeError, match="sat_condition"):
+        J.record_in_batches(spark, lambda sub: A.hash_id_audit(sub, catalog), tables, path,
+                            "prod", dt.datetime(2027, 1, 1), batch_size=2)
+    schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
+    kept = sorted(r.table_name for r in history_read(spark, path, schema).collect())
+    assert kept == ["sat_person_address", "sat_person_profile"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import traceback
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -25,6 +26,7 @@ from ..session import work_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import (history_append, history_read, history_schema, report_export,
                                run_rows, stamp)
+from ..sources.history import run_id as history_run_id
 from ..sources.schemas import VAULT_TABLES
 from ..sources.warehouse import Warehouse
 from .integrity import AUDIT_AS_OF
@@ -51,6 +53,54 @@ def _record(spark: SparkSession, rows: DataFrame, path: str, env: str,
         *stamped.columns)
 
 
+# Tables audited per job: a union of thousands of per-table aggregates plans slowly and
+# fails as a whole, so large catalogs are audited in batches.
+TABLES_PER_BATCH = 50
+
+
+def record_in_batches(spark: SparkSession, audit, tables: dict[str, DataFrame], path: str,
+                      env: str, run_ts: dt.datetime,
+                      batch_size: int = TABLES_PER_BATCH) -> DataFrame:
+    """Audit ``tables`` a batch at a time and add the whole run to the history at once.
+
+    ``audit(subset)`` builds the rows of a subset of the tables. Each batch is written
+    to a staging folder of the run; a batch that fails is retried one table at a
+    time, so one broken table costs only its own row. The staged rows then replace
+    the run's partition in the history in a single write. Tables that still fail are
+    named in the error raised after the successful rows are recorded.
+    """
+    staging = f"{path}_staging/{history_run_id(run_ts)}/{env}/{uuid.uuid4().hex}"
+    names = sorted(tables)
+    failed: dict[str, str] = {}
+    schema = None
+
+    def stage(subset: list[str], name: str) -> None:
+        nonlocal schema
+        rows = audit({t: tables[t] for t in subset})
+        rows.write.mode("overwrite").parquet(f"{staging}/batch={name}")
+        schema = schema or rows.schema
+
+    for start in range(0, len(names), batch_size):
+        batch = names[start:start + batch_size]
+        try:
+            stage(batch, str(start))
+            continue
+        except Exception:
+            pass
+        for t in batch:
+            try:
+                stage([t], f"{start}_{t}")
+            except Exception as err:
+                failed[t] = str(err).splitlines()[0][:300]
+    out = None
+    if schema is not None:
+        rows = spark.read.schema(schema).parquet(staging).drop("batch")
+        out = _record(spark, rows, path, env, run_ts)
+    if failed:
+        raise RuntimeError(f"audit failed for {sorted(failed)}: {failed}")
+    return out
+
+
 def reconciliation_report(spark: SparkSession, wh: Warehouse, history: str,
                           run_ts: dt.datetime) -> DataFrame:
     rows = A.reconciliation(wh)
@@ -81,11 +131,14 @@ def reconciliation_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def hash_id_audit_report(spark: SparkSession, wh: Warehouse, history: str,
-                         run_ts: dt.datetime, audit: DataFrame | None = None) -> DataFrame:
-    """Append one hash audit run; ``audit`` is the audit's plan when already built."""
-    if audit is None:
-        audit = A.hash_id_audit(_vault(wh), CatalogSnapshot.read(wh).env(wh.env))
-    return _record(spark, audit, history, wh.env, run_ts)
+                         run_ts: dt.datetime, layout: A.Layout | None = None) -> DataFrame:
+    """Append one hash audit run; ``layout`` is the catalog layout when already read."""
+    catalog = CatalogSnapshot.read(wh).env(wh.env)
+    tables = _vault(wh)
+    layout = layout if layout is not None else A.catalog_layout(catalog, only=tables)
+    return record_in_batches(
+        spark, lambda sub: A.hash_id_audit(sub, catalog, layout=layout), tables, history,
+        wh.env, run_ts)
 
 
 def hash_id_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -100,7 +153,11 @@ def primary_key_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/model_checks"
-    return _record(spark, A.primary_key_audit(_vault(wh), catalog), history, ENV, run_stamp())
+    tables = _vault(wh)
+    layout = A.catalog_layout(catalog, only=tables)
+    return record_in_batches(
+        spark, lambda sub: A.primary_key_audit(sub, catalog, layout=layout), tables, history,
+        ENV, run_stamp())
 
 
 def temporal_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -108,8 +165,11 @@ def temporal_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/date_checks"
-    rows = A.temporal_audit(_vault(wh), catalog, AUDIT_AS_OF)
-    return _record(spark, rows, history, ENV, run_stamp())
+    tables = _vault(wh)
+    layout = A.catalog_layout(catalog, only=tables)
+    return record_in_batches(
+        spark, lambda sub: A.temporal_audit(sub, catalog, AUDIT_AS_OF, layout=layout), tables,
+        history, ENV, run_stamp())
 
 
 # Stamps of the history demonstration: two runs, then the first run restarted.
@@ -128,9 +188,10 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
     if not history_read(spark, history, schema).isEmpty():
         raise RuntimeError(f"a new history is expected at {history}")
-    audit = A.hash_id_audit(_vault(wh), CatalogSnapshot.read(wh).env(wh.env))
+    tables = _vault(wh)
+    layout = A.catalog_layout(CatalogSnapshot.read(wh).env(wh.env), only=tables)
     for run_ts in HISTORY_DEMO_STAMPS:
-        hash_id_audit_report(spark, wh, history, run_ts, audit)
+        hash_id_audit_report(spark, wh, history, run_ts, layout)
     return (history_read(spark, history, schema)
             .select("env", "run_ts", "table_name", "hash_id_duplications"))
 

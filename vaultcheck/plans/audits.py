@@ -66,10 +66,14 @@ HASH_AUDIT_SCHEMA = StructType([StructField("table_name", StringType()),
                                 StructField("hash_id_duplications", LongType())])
 
 
+Layout = dict[str, tuple[list[str], list[str]]]
+
+
 def hash_id_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
-                  hash_col: str = "hash_id") -> DataFrame:
+                  hash_col: str = "hash_id", layout: Layout | None = None) -> DataFrame:
     """Duplicated row-hash values of every supplied table the catalog lists with ``hash_col``."""
-    listed = catalog_tables(catalog, only=tables)
+    layout = layout if layout is not None else catalog_layout(catalog, only=tables)
+    listed = {t: cols for t, (cols, _) in layout.items()}
     eligible = sorted(t for t, cols in listed.items() if hash_col in cols and t in tables)
     parts = [U.hash_duplicates(tables[t], hash_col).select(F.lit(t).alias("table_name"), "*")
              for t in eligible]
@@ -84,13 +88,13 @@ KEY_AUDIT_SCHEMA = StructType([StructField("table_name", StringType()),
 
 
 def primary_key_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot,
-                      min_key_columns: int = 1) -> DataFrame:
+                      min_key_columns: int = 1, layout: Layout | None = None) -> DataFrame:
     """Per supplied catalogued table: whether it has a key, and its duplicated key values.
 
     A table whose key has fewer than ``min_key_columns`` columns counts as keyless
     and gets a NULL count; keyless tables are reported, not skipped.
     """
-    layout = catalog_layout(catalog, only=tables)
+    layout = layout if layout is not None else catalog_layout(catalog, only=tables)
     spark = catalog.columns.sparkSession
     parts = []
     for t in sorted(x for x in layout if x in tables):
@@ -112,7 +116,7 @@ TEMPORAL_AUDIT_SCHEMA = StructType([StructField("table_name", StringType())] + [
 
 
 def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of: dt.datetime,
-                   min_key_columns: int = 2) -> DataFrame:
+                   min_key_columns: int = 2, layout: Layout | None = None) -> DataFrame:
     """History audits of every supplied table with a start column and a composite key.
 
     The entity is the key without the start, end and load columns. All eligible
@@ -121,7 +125,7 @@ def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of
     and list comparison treats NULLs as equal), and its start, load and end. One
     range partitioning and one checkpoint then serve every table.
     """
-    layout = catalog_layout(catalog, only=tables)
+    layout = layout if layout is not None else catalog_layout(catalog, only=tables)
     spark = catalog.columns.sparkSession
     parts = []
     for t in sorted(x for x in layout if x in tables):
