@@ -70,3 +70,17 @@ def test_gap_rows_repeat_for_inverted_copies(spark):
     assert sorted(r.prev_end for r in rows) == [BASE + dt.timedelta(hours=1)] * 2 + \
         [BASE + dt.timedelta(hours=2)]
     assert all(r.gap_us > 0 for r in rows)
+
+
+def test_an_entity_with_a_third_of_the_rows_spreads_over_partitions(spark):
+    from vaultcheck.operators.sequence import ranged_tuples
+    rows = [("hot" if i % 3 == 0 else f"e{i}", "CDB", BASE + dt.timedelta(minutes=i), BASE,
+             None) for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    key = ["h_person_sid", "record_owner", "effective_start_dt", "load_dt", "effective_end_dt"]
+    ranged = ranged_tuples(df, key, partitions=8)
+    spread = ranged.filter("h_person_sid = 'hot'").groupBy("_pid").count().collect()
+    assert len(spread) >= 3
+    # no partition holds much more than its share of the tuples
+    sizes = [r["count"] for r in ranged.groupBy("_pid").count().collect()]
+    assert max(sizes) <= 2 * len(rows) / 8

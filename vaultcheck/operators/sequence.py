@@ -26,6 +26,22 @@ COPIES = "copies"
 PREV_END = "prev_end"
 
 
+def ranged_tuples(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
+    """Distinct ``key`` tuples with their ``copies``, range-partitioned over ``key`` in order.
+
+    Each row carries ``_pid``, its partition; the frame is checkpointed, so the
+    partition a tuple belongs to cannot change between the frame's uses.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asc = [F.col(c).asc_nulls_first() for c in key]
+    tuples = df.groupBy(*key).agg(F.count("*").alias(COPIES))
+    return (tuples.repartitionByRange(parts, *asc)
+                  .withColumn("_pid", F.spark_partition_id())
+                  .checkpoint(eager=True))
+
+
 def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str | None,
                      end: str, partitions: int | None = None) -> DataFrame:
     """Distinct version tuples with ``copies`` (rows) and ``prev_end``.
@@ -37,15 +53,7 @@ def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str
     entity = list(entity)
     order_cols = [start] + ([load] if load else []) + [end]
     key = entity + order_cols
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asc = [F.col(c).asc_nulls_first() for c in key]
-
-    tuples = df.groupBy(*key).agg(F.count("*").alias(COPIES))
-    ranged = (tuples.repartitionByRange(parts, *asc)
-                    .withColumn("_pid", F.spark_partition_id())
-                    .checkpoint(eager=True))
+    ranged = ranged_tuples(df, key, partitions)
 
     within = Window.partitionBy("_pid", *entity).orderBy(*[F.col(c).asc_nulls_first()
                                                            for c in order_cols])
