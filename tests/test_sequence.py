@@ -84,3 +84,11 @@ def test_an_entity_with_a_third_of_the_rows_spreads_over_partitions(spark):
     # no partition holds much more than its share of the tuples
     sizes = [r["count"] for r in ranged.groupBy("_pid").count().collect()]
     assert max(sizes) <= 2 * len(rows) / 8
+
+
+def test_split_and_single_window_sequences_agree(spark):
+    for seed in (5, 6):
+        df = spark.createDataFrame(_history(seed), SCHEMA)
+        a = T.sequence_counts(df, ["h_person_sid", "record_owner"]).first()
+        b = T.sequence_counts(df, ["h_person_sid", "record_owner"], split=False).first()
+        assert tuple(a) == tuple(b)

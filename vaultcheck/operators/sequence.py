@@ -43,16 +43,22 @@ def ranged_tuples(df: DataFrame, key: list[str], partitions: int | None = None)
 
 
 def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str | None,
-                     end: str, partitions: int | None = None) -> DataFrame:
+                     end: str, partitions: int | None = None, split: bool = True) -> DataFrame:
     """Distinct version tuples with ``copies`` (rows) and ``prev_end``.
 
     ``prev_end`` is the end of the previous distinct tuple of the same entity in the
     order start, load, end (ascending, NULLs first), NULL for an entity's first tuple.
-    NULL entity values form one entity.
+    NULL entity values form one entity. ``split=False`` uses one window per entity
+    instead: cheaper for tables known to be small, but an entity is sorted in one task.
     """
     entity = list(entity)
     order_cols = [start] + ([load] if load else []) + [end]
     key = entity + order_cols
+    if not split:
+        tuples = df.groupBy(*key).agg(F.count("*").alias(COPIES))
+        per_entity = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first()
+                                                           for c in order_cols])
+        return tuples.withColumn(PREV_END, F.lag(end).over(per_entity))
     ranged = ranged_tuples(df, key, partitions)
 
     within = Window.partitionBy("_pid", *entity).orderBy(*[F.col(c).asc_nulls_first()

@@ -95,18 +95,18 @@ def with_previous_end(df: DataFrame, entity: Iterable[str], start: str = START,
 
 
 def _sequence(df: DataFrame, entity: Iterable[str], start: str, load: str | None,
-              end: str) -> DataFrame:
-    return version_sequence(df, list(entity), start, load, end)
+              end: str, split: bool = True) -> DataFrame:
+    return version_sequence(df, list(entity), start, load, end, split=split)
 
 
 def sequence_counts(df: DataFrame, entity: Iterable[str], start: str = START,
-                    load: str | None = LOAD, end: str = END) -> DataFrame:
+                    load: str | None = LOAD, end: str = END, split: bool = True) -> DataFrame:
     """One row: versions starting after (a gap) or before (an overlap) the previous end.
 
     A repeated row's predecessor is its twin, so its copies count when they start
-    after (before) their own end.
+    after (before) their own end. ``split`` as in ``version_sequence``.
     """
-    seq = _sequence(df, entity, start, load, end)
+    seq = _sequence(df, entity, start, load, end, split)
     s, e, p = F.col(start), F.col(end), F.col(PREV_END)
     return seq.agg(
         F.coalesce(F.sum(weighted(s > p, s > e)), F.lit(0)).cast("bigint")
