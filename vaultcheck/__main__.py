@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.job:
         print("\n".join(sorted(table)))
         return
+    if args.format != "show" and not args.output:
+        parser.error("--output is needed with --format parquet or csv")
     spark = build_session(args.master)
     df = table[args.job](spark, args.warehouse_dir)
     if args.format == "show":
