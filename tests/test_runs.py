@@ -113,3 +113,17 @@ def test_batched_audit_retries_tables_and_names_the_broken_one(spark, sf001, tmp
     schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
     kept = sorted(r.table_name for r in history_read(spark, path, schema).collect())
     assert kept == ["sat_person_address", "sat_person_profile"]
+
+
+def test_case_differences_explain_the_summary(spark, sf001):
+    rows = {r.test_name: r for r in A.reconciliation(Warehouse(spark, sf001)).collect()}
+    wh = Warehouse(spark, sf001)
+    for case in A.CASES:
+        diff = A.case_differences(case, wh)
+        summary = rows[case.name]
+        if case.keys:
+            missing = diff.filter("status = 'missing'").groupBy().sum("source_n").first()[0] or 0
+            assert missing <= summary.rows_diff_values_cnt
+        else:
+            got = diff.selectExpr("sum(greatest(source_n - target_n, 0))").first()[0] or 0
+            assert got == summary.rows_diff_values_cnt

@@ -162,6 +162,15 @@ def reconcile_case(case: ReconCase, wh: Warehouse) -> DataFrame:
                           F.lit(case.notes).alias("notes"))
 
 
+def case_differences(case: ReconCase, wh: Warehouse) -> DataFrame:
+    """The rows behind a case's summary: keys by status when the case has a natural
+    key, otherwise the row values whose occurrence counts differ."""
+    s, t = case.build(wh)
+    if case.keys:
+        return R.recon_rows_keyed(s, t, list(case.keys))
+    return R.recon_rows_multiset(s, t, None, case.source_weight, case.target_weight)
+
+
 def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
     """Cases that share a tagged builder: both sides built and compared once, split by tag."""
     first = cases[0]
