@@ -3,7 +3,8 @@
 A version is valid over ``[start, end)``; a NULL end marks the current version.
 Single-row tests (inverted, beyond tolerance, ending in the future) are one
 aggregate; sequence tests (gaps and overlaps between consecutive versions of an
-entity) read the previous version's end through a window partitioned by entity.
+entity) read the previous version's end from ``version_sequence``, which works on
+distinct version tuples and splits a hot entity over many tasks.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import ntz
-from .sequence import COPIES, version_sequence, weighted
+from .sequence import COPIES, PREV_END, version_sequence, weighted
 from .vault import END, LOAD, OWNER, START
 
 DEFAULT_TOLERANCE = dt.timedelta(minutes=60)
-PREV_END = "prev_end"
 
 
 def _plus(col: Column, delta: dt.timedelta) -> Column:
