@@ -7,6 +7,7 @@ aggregation collapses a hot value on each executor before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +16,39 @@ from ..functions.columns import col_list
 from .vault import END, OWNER
 
 
+# Largest number of duplicated keys broadcast to pick out their rows; beyond it every
+# row is grouped whole instead.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def at_most(df: DataFrame, n: int) -> bool:
+    """Whether ``df`` has at most ``n`` rows, reading no more than ``n + 1`` of them."""
+    return df.limit(n + 1).count() <= n
+
+
 def duplicate_groups(df: DataFrame, keys: str | Iterable[str], distinct_rows: bool = True,
-                     count_col: str = "row_cnt") -> DataFrame:
+                     count_col: str = "row_cnt",
+                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Key values occurring in more than one row, with their row count.
 
     With ``distinct_rows`` it also gives ``distinct_row_cnt``, the number of
     distinct whole rows (NULL equal to NULL) among them: 1 means reloaded copies,
-    more means different rows share the key. That is a two-level aggregation, rows
-    to distinct rows to keys, each level pre-aggregated before its shuffle.
+    more means different rows share the key. Duplicated keys are found first from
+    the key columns alone; when there are at most ``broadcast_limit`` of them they
+    are broadcast to select their rows, so only those rows are shuffled whole.
+    Otherwise every row is grouped whole. Either way each level is pre-aggregated.
     """
     keys = col_list(keys)
+    per_key = (df.groupBy(*keys).agg(F.count("*").alias(count_col))
+                 .filter(F.col(count_col) > 1))
     if not distinct_rows:
-        return (df.groupBy(*keys).agg(F.count("*").alias(count_col))
-                  .filter(F.col(count_col) > 1))
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        return per_key
+    rows = df
+    if at_most(per_key, broadcast_limit):
+        dup = F.broadcast(per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
+        cond = [df[k].eqNullSafe(dup[f"_k_{k}"]) for k in keys]
+        rows = df.join(dup, reduce(lambda a, b: a & b, cond), "left_semi")
+    per_row = rows.groupBy(*df.columns).agg(F.count("*").alias("_n"))
     return (per_row.groupBy(*keys)
                    .agg(F.sum("_n").cast("bigint").alias(count_col),
                         F.count("*").alias("distinct_row_cnt"))
@@ -53,13 +73,9 @@ def key_duplicates(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 def multiple_current_versions(df: DataFrame, entity: Iterable[str] = ("h_person_sid", OWNER),
                               end: str = END) -> DataFrame:
     """Entities with more than one open version, which makes current-row joins multiply."""
-    entity = list(entity)
     open_rows = df.filter(F.col(end).isNull())
-    per_row = open_rows.groupBy(*open_rows.columns).agg(F.count("*").alias("_n"))
-    return (per_row.groupBy(*entity)
-                   .agg(F.sum("_n").cast("bigint").alias("open_cnt"),
-                        F.count("*").alias("distinct_open_cnt"))
-                   .filter(F.col("open_cnt") > 1))
+    out = duplicate_groups(open_rows, list(entity), count_col="open_cnt")
+    return out.withColumnRenamed("distinct_row_cnt", "distinct_open_cnt")
 
 
 def hub_key_consistency(df: DataFrame, natural_id: str = "record_source_person_id",
