@@ -35,3 +35,20 @@ def test_cohorts_cover_every_case_combination(spark, sf001):
     assert sum(r.source_cnt for r in rows) == total
     for r in rows:
         assert r.source_cnt - r.target_cnt == r.source_only_cnt - r.target_only_cnt
+
+
+def test_tolerance_counts_and_boundary_rows_cover_closed_rows(spark, odd_dir):
+    got = I.interval_tolerance(spark, odd_dir).first()
+    (closed, boundary), = duckdb_rows(odd_dir, """
+        SELECT count(*) FILTER (WHERE effective_end_dt IS NOT NULL
+                                  AND effective_start_dt IS NOT NULL),
+               count(*) FILTER (WHERE effective_start_dt = effective_end_dt + INTERVAL 60 MINUTE)
+        FROM sat_person_profile""")[1]
+    assert got.start_after_end_plus_1h + got.start_before_end_plus_1h + boundary == closed
+
+
+def test_multiset_rows_reproduce_the_summary(spark, odd_dir):
+    rows = R.recon_rows_multiset(spark, odd_dir).collect()
+    summary = R.recon_summary(spark, odd_dir).first()
+    assert sum(r.source_n for r in rows) - sum(r.target_n for r in rows) == summary.diff_cnt
+    assert sum(max(r.source_n - r.target_n, 0) for r in rows) == summary.rows_diff_values_cnt
