@@ -42,14 +42,14 @@ def test_rerun_replaces_only_its_own_rows(spark, sf001, tmp_path):
     J.hash_id_audit_report(spark, wh, path, first)
     J.hash_id_audit_report(spark, wh, path, second)
     J.hash_id_audit_report(spark, wh, path, first)
-    schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
+    schema = history_schema(A.HASH_AUDIT_SCHEMA)
     hist = history_read(spark, path, schema)
     assert hist.count() == 10
     assert hist.groupBy("run_ts").count().filter("count != 5").count() == 0
 
 
 def test_empty_history_reads_as_empty_table(spark, tmp_path):
-    schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
+    schema = history_schema(A.HASH_AUDIT_SCHEMA)
     hist = history_read(spark, str(tmp_path / "absent"), schema)
     assert hist.count() == 0
     assert hist.columns == ["env", "run_ts", "table_name", "hash_id_duplications", "run_id"]
@@ -110,7 +110,7 @@ def test_batched_audit_retries_tables_and_names_the_broken_one(spark, sf001, tmp
     with pytest.raises(RuntimeError, match="sat_condition"):
         J.record_in_batches(spark, lambda sub: A.hash_id_audit(sub, catalog), tables, path,
                             "prod", dt.datetime(2027, 1, 1), batch_size=2)
-    schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
+    schema = history_schema(A.HASH_AUDIT_SCHEMA)
     kept = sorted(r.table_name for r in history_read(spark, path, schema).collect())
     assert kept == ["sat_person_address", "sat_person_profile"]
 
@@ -127,3 +127,9 @@ def test_case_differences_explain_the_summary(spark, sf001):
         else:
             got = diff.selectExpr("sum(greatest(source_n - target_n, 0))").first()[0] or 0
             assert got == summary.rows_diff_values_cnt
+
+
+def test_schema_constants_are_not_mutated(spark, sf001):
+    before = list(A.HASH_AUDIT_SCHEMA.names)
+    J.check_history_append(spark, sf001)
+    assert A.HASH_AUDIT_SCHEMA.names == before == ["table_name", "hash_id_duplications"]

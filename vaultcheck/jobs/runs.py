@@ -185,7 +185,7 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, warehouse_dir, env=ENV)
     history = work_path(spark, "history_runs", fresh=True)
-    schema = history_schema(A.HASH_AUDIT_SCHEMA.add("run_ts", "timestamp_ntz"))
+    schema = history_schema(A.HASH_AUDIT_SCHEMA)
     if not history_read(spark, history, schema).isEmpty():
         raise RuntimeError(f"a new history is expected at {history}")
     tables = _vault(wh)

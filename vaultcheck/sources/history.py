@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, MapType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from ..functions.columns import literal_frame
 from ..functions.time import ntz
@@ -28,10 +29,11 @@ def run_id(run_ts: dt.datetime) -> str:
 
 
 def history_schema(result_schema: StructType) -> StructType:
-    """A result's schema as stored: ``env`` and ``run_ts`` first, ``run_id`` partition last."""
-    fields = [StructField("env", StringType()),
-              StructField("run_ts", result_schema["run_ts"].dataType
-                          if "run_ts" in result_schema.names else StringType())]
+    """A result's schema as stored: ``env`` and ``run_ts`` first, ``run_id`` partition last.
+
+    ``result_schema`` may or may not carry the stamp columns already.
+    """
+    fields = [StructField("env", StringType()), StructField("run_ts", TimestampNTZType())]
     fields += [f for f in result_schema.fields if f.name not in ("env", "run_ts", RUN_ID)]
     return StructType(fields + [StructField(RUN_ID, StringType())])
 
