@@ -32,3 +32,19 @@ def test_window_bounds_are_inclusive_and_nulls_fall_out(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     assert [r[0] for r in df.select(in_window("t", (lo, hi))).collect()] == [
         True, False, True, False]
+
+
+def test_warehouse_from_a_spark_catalog(spark, odd_dir, tmp_path):
+    from vaultcheck.jobs.streams import run_late_loads
+    from vaultcheck.operators import uniqueness as U
+    db = "vaultcheck_wh_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path / db}'")
+    spark.read.parquet(f"{odd_dir}/sat_person_profile.parquet").write.saveAsTable(
+        f"{db}.sat_person_profile")
+    wh = Warehouse.from_catalog(spark, db)
+    by_name = U.hash_duplicates(wh.table("sat_person_profile")).first()[0]
+    by_path = U.hash_duplicates(Warehouse(spark, odd_dir).table("sat_person_profile")).first()[0]
+    assert by_name == by_path
+    log = run_late_loads(spark, wh.stream("sat_person_profile"), str(tmp_path / "state"))
+    assert log.read(spark).count() > 0
+    spark.sql(f"DROP DATABASE {db} CASCADE")

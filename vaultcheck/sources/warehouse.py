@@ -26,11 +26,19 @@ class Warehouse:
     fmt: str = "parquet"
     layout: str = "{name}.parquet"
     schemas: dict = field(default_factory=lambda: dict(SCHEMAS))
+    database: str | None = None
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, env: str = "prod") -> "Warehouse":
+        """Tables of a Spark catalog database, read by name with the catalog's schemas."""
+        return cls(spark, root="", env=env, database=database)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.layout.format(name=name)}"
 
     def table(self, name: str) -> DataFrame:
+        if self.database is not None:
+            return self.spark.table(f"`{self.database}`.`{name}`")
         reader = self.spark.read.format(self.fmt)
         schema = self.schemas.get(name)
         if schema is not None:
@@ -46,10 +54,13 @@ class Warehouse:
         A table stored as a folder of part files streams that folder; a table stored
         as one file streams its parent folder filtered to that file name.
         """
-        path = self.path(name)
-        reader = self.spark.readStream.format(self.fmt).schema(self.schemas[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.database is not None:
+            return reader.table(f"`{self.database}`.`{name}`")
+        path = self.path(name)
+        reader = reader.format(self.fmt).schema(self.schemas[name])
         local = path[len("file:"):] if path.startswith("file:") else path
         if "://" not in local and os.path.isfile(local):
             folder, file_name = os.path.split(path)
