@@ -48,3 +48,15 @@ def test_warehouse_from_a_spark_catalog(spark, odd_dir, tmp_path):
     log = run_late_loads(spark, wh.stream("sat_person_profile"), str(tmp_path / "state"))
     assert log.read(spark).count() > 0
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_jobs_accept_a_catalog_database(spark, odd_dir, tmp_path):
+    from vaultcheck.jobs import integrity
+    db = "vaultcheck_jobs_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path / db}'")
+    spark.read.parquet(f"{odd_dir}/sat_person_profile.parquet").write.saveAsTable(
+        f"{db}.sat_person_profile")
+    by_name = integrity.interval_gaps(spark, f"catalog:{db}").first()[0]
+    by_path = integrity.interval_gaps(spark, odd_dir).first()[0]
+    assert by_name == by_path
+    spark.sql(f"DROP DATABASE {db} CASCADE")

@@ -14,7 +14,7 @@ LEFT, RIGHT = "uat", "prod"
 
 
 def _snapshot(spark: SparkSession, warehouse_dir: str) -> CatalogSnapshot:
-    return CatalogSnapshot.read(Warehouse(spark, warehouse_dir))
+    return CatalogSnapshot.read(Warehouse.open(spark, warehouse_dir))
 
 
 def table_details(spark: SparkSession, warehouse_dir: str) -> DataFrame:

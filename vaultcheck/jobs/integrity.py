@@ -34,7 +34,7 @@ SATELLITES = ("sat_person_profile", "sat_person_address", "sat_person_condition"
 
 
 def _profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return Warehouse(spark, warehouse_dir).table(PROFILE)
+    return Warehouse.open(spark, warehouse_dir).table(PROFILE)
 
 
 def current_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -44,20 +44,20 @@ def current_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def gender_recode(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Replica persons' birth gender codes as the vault's labels."""
-    p = Warehouse(spark, warehouse_dir).table("src_person")
+    p = Warehouse.open(spark, warehouse_dir).table("src_person")
     return p.select("id", gender_label("birth_gender").alias("birth_gender_label"))
 
 
 def vault_traverse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Current person-case-condition combinations through the link, owner matched throughout."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     return V.vault_traverse(wh.table("sat_person_profile"), wh.table("link_person_condition"),
                             wh.table("sat_person_condition"), wh.table("sat_condition"))
 
 
 def optional_satellite(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Current case-system persons with their optional current addresses."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     persons = V.provenance_scope(V.current_rows(wh.table("sat_person_profile")), "epitrax")
     addresses = wh.table("sat_person_address").select(
         "h_person_sid", V.OWNER, V.END, "record_source_person_address_id", "address_line")
@@ -95,7 +95,7 @@ def multiple_current_versions(spark: SparkSession, warehouse_dir: str) -> DataFr
 
 def orphan_links(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per owner: link rows whose person, case or condition has no satellite row under that owner."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     return V.orphan_links(wh.table("link_person_condition"), {
         "no_person": (wh.table("sat_person_profile"), "h_person_sid"),
         "no_case": (wh.table("sat_person_condition"), "h_person_condition_sid"),
@@ -151,14 +151,14 @@ def hub_key_consistency(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per vault table: exact rows and an estimate of distinct hub keys."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     parts = [P.approx_distinct_keys(wh.table(name), name, key) for name, key in HUB_KEYS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def load_latency_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per satellite: approximate median and 90th percentile of the load delay in hours."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     parts = [P.load_latency_quantiles(wh.table(name), name) for name in SATELLITES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -167,7 +167,7 @@ def load_latency_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame
 
 def misowned_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Address and link rows under an owner that never holds the person, though others do."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     holders = wh.table("sat_person_profile").select("h_person_sid", V.OWNER)
     parts = [V.misowned_rows(wh.table(name).select("h_person_sid", V.OWNER), holders,
                              "h_person_sid", name)
@@ -186,7 +186,7 @@ SATELLITE_ENTITIES = {
 
 def version_count_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per satellite: entities, rows and how many versions entities carry (max, p50, p99)."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     parts = [P.version_count_profile(wh.table(name), name, entity)
              for name, entity in SATELLITE_ENTITIES.items()]
     return reduce(DataFrame.unionByName, parts)
@@ -194,6 +194,6 @@ def version_count_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per vault table and column: rows, NULLs and the NULL share."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     parts = [P.column_null_profile(wh.table(name), name) for name in HUB_KEYS]
     return reduce(DataFrame.unionByName, parts)

@@ -15,55 +15,55 @@ PERSON_KEY = "record_source_person_id"
 
 def recon_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Every metric of replica persons against current case-system vault persons, in one row."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_summary(s, t)
 
 
 def recon_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Row counts, their difference and the completion percentage of the person pair."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_counts(s, t)
 
 
 def recon_types(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Columns of the person pair whose types differ or that exist on one side only."""
-    s, t = C.person_type_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_type_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_types(s, t)
 
 
 def recon_rows_multiset(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person rows whose number of occurrences differs between replica and vault."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_multiset(s, t)
 
 
 def recon_rows_positional(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person rows that differ from the vault row at the same sorted position."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_positional(s, t, list(C.PERSON_COLS))
 
 
 def recon_rows_keyed(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person ids that are missing, extra, duplicated or changed, with the changed columns."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_keyed(s, t, PERSON_KEY)
 
 
 def recon_key_status_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Number of person ids in each reconciliation status."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_key_status_counts(s, t, PERSON_KEY)
 
 
 def recon_changed_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per person column, the number of changed ids that differ in it."""
-    s, t = C.person_pair(Warehouse(spark, warehouse_dir))
+    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
     return R.recon_changed_columns(s, t, PERSON_KEY)
 
 
 def recon_windowed(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Counts of persons created, against current vault persons loaded, in the last 30 days."""
-    wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse.open(spark, warehouse_dir)
     s, t = C.windowed_person_pair(wh)
     lo, hi = window_bounds(C.WINDOW_AS_OF, 30)
     return R.recon_counts(s, t).select(F.lit(lo).alias("window_start"),
@@ -71,7 +71,7 @@ def recon_windowed(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def _keyed_case(spark, warehouse_dir, build, keys, with_changed: bool) -> DataFrame:
-    s, t = build(Warehouse(spark, warehouse_dir))
+    s, t = build(Warehouse.open(spark, warehouse_dir))
     out = R.recon_rows_keyed(s, t, list(keys))
     cols = [*keys, "status"] + (["changed_columns"] if with_changed else []) + ["source_n",
                                                                                  "target_n"]
@@ -102,7 +102,7 @@ def case_condition_dimension(spark: SparkSession, warehouse_dir: str) -> DataFra
 
 
 def _cohort_case(spark, warehouse_dir, cohort: str) -> DataFrame:
-    s, t = C.condition_cohort(cohort)(Warehouse(spark, warehouse_dir))
+    s, t = C.condition_cohort(cohort)(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_multiset(s, t, [PERSON_KEY], target_weight=C.WEIGHT)
 
 
@@ -123,7 +123,7 @@ def case_conditions_rest(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def condition_cohort_recon(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The three condition cohorts side by side, from one pass over each side."""
-    s, t = C.condition_cohorts(Warehouse(spark, warehouse_dir))
+    s, t = C.condition_cohorts(Warehouse.open(spark, warehouse_dir))
     counts = R.occurrence_counts(s, t, ["cohort", PERSON_KEY], target_weight=C.WEIGHT)
     src_n, tgt_n = F.col(R.SOURCE_N), F.col(R.TARGET_N)
     metrics = (("source_cnt", src_n), ("target_cnt", tgt_n),
@@ -143,5 +143,5 @@ def condition_cohort_recon(spark: SparkSession, warehouse_dir: str) -> DataFrame
 
 def case_named_condition(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person and case attributes of every COVID-19 case, replica against CDB vault versions."""
-    s, t = C.named_condition(Warehouse(spark, warehouse_dir))
+    s, t = C.named_condition(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_multiset(s, t, list(C.NAMED_COLS), target_weight=C.WEIGHT)

@@ -8,6 +8,7 @@ the history.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import hashlib
 import traceback
@@ -117,15 +118,14 @@ def reconciliation_suite(spark: SparkSession, envs: dict[str, Warehouse], histor
     """
     parts = []
     for env, wh in envs.items():
-        rows = A.reconciliation(Warehouse(spark, wh.root, env=env, fmt=wh.fmt, layout=wh.layout,
-                                          schemas=wh.schemas), cases)
+        rows = A.reconciliation(dataclasses.replace(wh, env=env), cases)
         parts.append(_record(spark, rows, history, env, run_ts))
     return reduce(DataFrame.unionByName, parts)
 
 
 def reconciliation_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run every reconciliation case, append the stamped metrics to the check history."""
-    wh = Warehouse(spark, warehouse_dir, env=ENV)
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     history = f"{_history_root(spark, warehouse_dir)}/reconciliation"
     return reconciliation_report(spark, wh, history, run_stamp())
 
@@ -143,14 +143,14 @@ def hash_id_audit_report(spark: SparkSession, wh: Warehouse, history: str,
 
 def hash_id_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Duplicated row hashes of every catalogued vault table with a hash_id, appended to history."""
-    wh = Warehouse(spark, warehouse_dir, env=ENV)
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     history = f"{_history_root(spark, warehouse_dir)}/hash_id_checks"
     return hash_id_audit_report(spark, wh, history, run_stamp())
 
 
 def primary_key_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Declared keys from the catalog and their duplicated values per table, appended to history."""
-    wh = Warehouse(spark, warehouse_dir, env=ENV)
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/model_checks"
     tables = _vault(wh)
@@ -162,7 +162,7 @@ def primary_key_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def temporal_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Version-history audits of every eligible versioned table, appended to history."""
-    wh = Warehouse(spark, warehouse_dir, env=ENV)
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/date_checks"
     tables = _vault(wh)
@@ -183,7 +183,7 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Returns the whole history: one row per run and table, the restarted run having
     replaced its own rows.
     """
-    wh = Warehouse(spark, warehouse_dir, env=ENV)
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     history = work_path(spark, "history_runs", fresh=True)
     schema = history_schema(A.HASH_AUDIT_SCHEMA)
     if not history_read(spark, history, schema).isEmpty():
@@ -289,7 +289,7 @@ def _error_rows(spark: SparkSession, err: Exception) -> DataFrame:
 
 def warehouse_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """All seven check families in both environments as one status report."""
-    envs = {env: Warehouse(spark, warehouse_dir, env=env) for env in ENVS}
+    envs = {env: Warehouse.open(spark, warehouse_dir, env=env) for env in ENVS}
     run_dir = work_path(spark, "audit_runs", fresh=True)
     return warehouse_audit(spark, envs, run_dir, run_stamp())
 

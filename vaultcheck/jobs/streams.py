@@ -34,7 +34,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _stream(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    return Warehouse(spark, warehouse_dir).stream(table, files_per_batch=FILES_PER_BATCH)
+    return Warehouse.open(spark, warehouse_dir).stream(table, files_per_batch=FILES_PER_BATCH)
 
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .schemas import SCHEMAS
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 @dataclass
 class Warehouse:
     """Tables of one environment (``uat`` or ``prod``).
@@ -28,6 +31,13 @@ class Warehouse:
     schemas: dict = field(default_factory=lambda: dict(SCHEMAS))
     database: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, env: str = "prod") -> "Warehouse":
+        """A warehouse from a folder of tables, or ``catalog:<database>`` for catalog tables."""
+        if location.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, location[len(CATALOG_PREFIX):], env)
+        return cls(spark, location, env=env)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, env: str = "prod") -> "Warehouse":
         """Tables of a Spark catalog database, read by name with the catalog's schemas."""
