@@ -17,3 +17,16 @@ def test_duplicate_groups_paths_agree_with_null_keys(spark):
 def test_at_most_reads_a_bounded_prefix(spark):
     df = spark.range(10)
     assert U.at_most(df, 10) and not U.at_most(df, 9)
+
+
+def test_map_columns_group_and_compare_by_content(spark):
+    from vaultcheck.operators import reconcile as R
+    # the same map built in two key orders is one value
+    df = spark.createDataFrame([("k", {"a": 1, "b": 2}), ("k", {"b": 2, "a": 1}), ("k", {"a": 3})],
+                               "k string, m map<string,int>")
+    got = [(r.row_cnt, r.distinct_row_cnt) for r in U.duplicate_groups(df, "k").collect()]
+    assert got == [(3, 2)]
+    other = spark.createDataFrame([("k", {"b": 2, "a": 1})], "k string, m map<string,int>")
+    one = spark.createDataFrame([("k", {"a": 1, "b": 2})], "k string, m map<string,int>")
+    assert R.recon_rows_keyed(one, other, "k").count() == 0
+    assert R.recon_summary(df, other).first().rows_diff_values_cnt == 2

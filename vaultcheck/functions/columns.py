@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-                               LongType, ShortType, StringType, StructType)
+                               LongType, MapType, ShortType, StringType, StructType)
 
 # Source gender codes and the labels the vault spells out for them.
 GENDER_LABELS = {"F": "Female", "M": "Male", "UNK": "Unknown"}
@@ -105,3 +105,21 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: StructType | s
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
                           for v, f in zip(row, schema.fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def comparable_column(name: str, dtype: DataType) -> Column:
+    """A column as a value Spark can group and compare null-safely.
+
+    Maps support neither grouping nor ``<=>``; they become their entries sorted by key,
+    which is equal exactly when the maps are.
+    """
+    if isinstance(dtype, MapType):
+        return F.array_sort(F.map_entries(F.col(name))).alias(name)
+    return F.col(name)
+
+
+def comparable(df: DataFrame) -> DataFrame:
+    """``df`` with every map column replaced by its sorted entries."""
+    if not any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df
+    return df.select(*[comparable_column(f.name, f.dataType) for f in df.schema.fields])

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ..functions.columns import col_list, common_type, differs, literal_frame, type_name
+from ..functions.columns import (col_list, common_type, comparable_column, differs,
+                                 literal_frame, type_name)
 from .position import positional_differences
 
 SIDE = "_side"
@@ -94,7 +95,8 @@ def _stack(source: DataFrame, target: DataFrame, cols: list[str],
         exprs = []
         for c in cols:
             ct = common_type(types[c], other[c])
-            exprs.append(F.col(c) if types[c] == ct else F.col(c).cast(ct).alias(c))
+            exprs.append(comparable_column(c, ct) if types[c] == ct
+                         else F.col(c).cast(ct).alias(c))
         w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
         return df.select(*exprs, w.alias(WEIGHT), F.lit(side).cast("tinyint").alias(SIDE))
 

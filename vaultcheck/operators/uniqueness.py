@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import col_list
+from ..functions.columns import col_list, comparable
 from .vault import END, OWNER
 
 
@@ -43,12 +43,12 @@ def duplicate_groups(df: DataFrame, keys: str | Iterable[str], distinct_rows: bo
                  .filter(F.col(count_col) > 1))
     if not distinct_rows:
         return per_key
-    rows = df
+    rows = comparable(df)
     if at_most(per_key, broadcast_limit):
         dup = F.broadcast(per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
-        cond = [df[k].eqNullSafe(dup[f"_k_{k}"]) for k in keys]
-        rows = df.join(dup, reduce(lambda a, b: a & b, cond), "left_semi")
-    per_row = rows.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        cond = [rows[k].eqNullSafe(dup[f"_k_{k}"]) for k in keys]
+        rows = rows.join(dup, reduce(lambda a, b: a & b, cond), "left_semi")
+    per_row = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
     return (per_row.groupBy(*keys)
                    .agg(F.sum("_n").cast("bigint").alias(count_col),
                         F.count("*").alias("distinct_row_cnt"))
