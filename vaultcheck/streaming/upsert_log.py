@@ -9,7 +9,9 @@ therefore rewrites the same partition: nothing is lost or counted twice.
 Readers resolve the log: per key, the row with the greatest version, where the
 version is the batch id (for running aggregates, whose latest value is the
 truth) or a value column (for current-state tables, where a late older version
-must not win). ``compact`` folds the log into one partition when it grows long.
+must not win). A read costs one aggregation over the log, whose size is the rows
+the batches changed: small for running aggregates, at most the stream's rows for a
+current-state table.
 """
 
 from __future__ import annotations
@@ -61,11 +63,3 @@ class UpsertLog:
         best = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
         return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values]).select(
             *self.schema.names)
-
-    def compact(self, spark: SparkSession, into_batch_id: int) -> None:
-        """Rewrite the resolved table as one partition (for a log grown long).
-
-        Written under a fresh folder by the caller's choice of ``into_batch_id``
-        larger than every logged batch, so a reader never sees a partial result.
-        """
-        self.write_batch(self.read(spark), into_batch_id)
