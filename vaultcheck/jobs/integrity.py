@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import gender_label
+from ..functions.time import window_bounds
 from ..operators import profile as P
 from ..operators import temporal as T
 from ..operators import uniqueness as U
@@ -16,6 +17,8 @@ from ..sources.warehouse import Warehouse
 
 # Audit time of the history checks, zoneless.
 AUDIT_AS_OF = dt.datetime(2027, 1, 1)
+# Day the load-freshness report looks back from (the last day the loads cover).
+FRESHNESS_AS_OF = dt.date(2026, 12, 31)
 PROFILE = "sat_person_profile"
 # Declared primary key of the person profile satellite.
 PROFILE_KEY = ("h_person_sid", "record_owner", "load_dt")
@@ -192,6 +195,14 @@ def version_count_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_freshness(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per vault table and owner: last load, days since it and rows loaded in the last 30 days."""
+    wh = Warehouse.open(spark, warehouse_dir)
+    bounds = window_bounds(FRESHNESS_AS_OF, 30)
+    parts = [P.load_freshness(wh.table(name), name, FRESHNESS_AS_OF, bounds) for name in HUB_KEYS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per vault table and column: rows, NULLs and the NULL share."""
     wh = Warehouse.open(spark, warehouse_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.time import in_window
 from .vault import LOAD, START
 
 # Log2 of the distinct-count sketch's buckets: relative standard error about
@@ -77,3 +78,18 @@ def version_count_profile(df: DataFrame, table_name: str, entity: list[str],
         F.max("_v").alias("max_versions"),
         F.percentile_approx("_v", 0.5, accuracy).alias("p50_versions"),
         F.percentile_approx("_v", 0.99, accuracy).alias("p99_versions"))
+
+
+def load_freshness(df: DataFrame, table_name: str, as_of, bounds,
+                   owner: str = "record_owner", load: str = LOAD) -> DataFrame:
+    """Per owner: rows, the last load time, whole days from it to ``as_of``, and the rows
+    loaded within the inclusive date ``bounds``. One aggregate over the table."""
+    return df.groupBy(owner).agg(
+        F.lit(table_name).alias("table_name"),
+        F.count("*").alias("row_cnt"),
+        F.max(load).alias("last_load_dt"),
+        F.count_if(in_window(load, bounds)).alias("rows_in_window"),
+    ).select("table_name", owner, "row_cnt", "last_load_dt",
+             F.date_diff(F.lit(as_of), F.to_date("last_load_dt")).cast("bigint")
+              .alias("days_since_last_load"),
+             "rows_in_window")
