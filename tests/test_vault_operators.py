@@ -37,3 +37,30 @@ def test_misowned_rows(spark):
     got = [tuple(r) for r in V.misowned_rows(rows, holders, "h_person_sid", "t").collect()]
     # h2 is held by nobody, so its owner cannot be judged
     assert got == [("t", "h1", "DEHS", ["CDB", "OSHV"], 2)]
+
+
+def test_vault_walk_steps(spark):
+    link = spark.createDataFrame([("p1", "c1", "CDB"), ("p2", "c2", "CDB"), ("p3", "c3", "CDB")],
+                                 "h_person_sid string, h_case_sid string, record_owner string")
+    person = spark.createDataFrame(
+        [("p1", "CDB", None, 1), ("p2", "CDB", None, 2), ("p3", "CDB", END, 3)],
+        "h_person_sid string, record_owner string, effective_end_dt timestamp_ntz, pid int")
+    case = spark.createDataFrame([("c1", "CDB", END, 10), ("c2", "OSHV", None, 20)],
+                                 "h_case_sid string, record_owner string, "
+                                 "effective_end_dt timestamp_ntz, cid int")
+    walked = V.vault_walk(link, [V.Step(person, "h_person_sid"),
+                                 V.Step(case, "h_case_sid", how="left")])
+    assert sorted((r.pid, r.cid) for r in walked.collect()) == [(1, None), (2, None)]
+    after = V.vault_walk(link, [V.Step(person, "h_person_sid"),
+                                V.Step(case, "h_case_sid", how="left", filter_after=True)])
+    # p1's only case is closed: filtering after the join drops it
+    assert sorted((r.pid, r.cid) for r in after.collect()) == [(2, None)]
+
+
+def test_date_window_keeps_rows_with_every_date_inside(spark):
+    from vaultcheck.functions.time import date_window
+    df = spark.createDataFrame([(dt.datetime(2026, 12, 5), dt.datetime(2026, 12, 6)),
+                                (dt.datetime(2026, 12, 5), dt.datetime(2026, 10, 1)),
+                                (None, dt.datetime(2026, 12, 6))], "a timestamp_ntz, b timestamp_ntz")
+    assert date_window(df, ["a", "b"], dt.date(2026, 12, 31)).count() == 1
+    assert date_window(df, "a", dt.date(2026, 12, 31), enabled=False).count() == 2

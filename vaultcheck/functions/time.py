@@ -28,6 +28,17 @@ def in_window(col: Column | str, bounds: tuple[dt.date, dt.date]) -> Column:
     return F.coalesce(F.to_date(col).between(F.lit(lo), F.lit(hi)), F.lit(False))
 
 
+def date_window(df, cols, as_of: dt.date | None = None, days: int = DEFAULT_LOOKBACK_DAYS,
+                enabled: bool = True):
+    """Rows whose every column in ``cols`` has its date inside the look-back window."""
+    bounds = window_bounds(as_of, days, enabled)
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    out = df
+    for c in cols:
+        out = out.filter(in_window(c, bounds))
+    return out
+
+
 def ntz(value: dt.datetime) -> Column:
     """A zoneless timestamp literal, independent of the session time zone."""
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

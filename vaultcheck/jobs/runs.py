@@ -216,18 +216,19 @@ FAMILIES = {
 }
 
 
-def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot) -> DataFrame:
+def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot, cases=A.CASES,
+                   as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
     """A family's wide result for one environment."""
     tables = _vault(wh)
     env_catalog = catalog.env(wh.env)
     if name == "reconciliation":
-        return A.reconciliation(wh)
+        return A.reconciliation(wh, cases)
     if name == "hash_id":
         return A.hash_id_audit(tables, env_catalog)
     if name == "primary_key":
         return A.primary_key_audit(tables, env_catalog)
     if name == "temporal":
-        return A.temporal_audit(tables, env_catalog, AUDIT_AS_OF)
+        return A.temporal_audit(tables, env_catalog, as_of)
     # Drift compares the two environments; it is reported under each of them.
     left, right = ENVS
     if name == "schema_drift":
@@ -247,17 +248,19 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot) -> DataFr
 
 
 def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, family: A.Family,
-                  target: str) -> None:
+                  target: str, cases, as_of: dt.datetime) -> None:
     try:
         catalog = CatalogSnapshot.read(wh)
-        rows = A.to_status_rows(_family_result(name, wh, catalog), family).drop("check")
+        rows = A.to_status_rows(_family_result(name, wh, catalog, cases, as_of),
+                                family).drop("check")
         rows.write.mode("overwrite").parquet(target)
     except Exception as err:
         _error_rows(spark, err).write.mode("overwrite").parquet(target)
 
 
 def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: str,
-                    run_ts: dt.datetime, parallelism: int = 7) -> DataFrame:
+                    run_ts: dt.datetime, parallelism: int = 7, cases=A.CASES,
+                    as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
     """Run every family in every environment; a failing family yields an ``error`` row.
 
     Each (environment, family) is planned and written on its own, so one broken
@@ -269,7 +272,7 @@ def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: st
              for name, family in FAMILIES.items()]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = [pool.submit(_write_family, spark, env, wh, name, family,
-                               f"{run_dir}/env={env}/check={name}")
+                               f"{run_dir}/env={env}/check={name}", cases, as_of)
                    for env, wh, name, family in tasks]
         for future in futures:
             future.result()

@@ -8,6 +8,7 @@ several owning units, so every join between satellites and links matches
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,46 @@ def optional_satellite(parent: DataFrame, satellite: DataFrame, hub_key: str,
     return joined.filter(F.col("_opt_end").isNull()).drop("_opt_end")
 
 
+@dataclass(frozen=True)
+class Step:
+    """One step of a vault walk: join ``table`` on ``on`` (and the owner, unless not).
+
+    ``current_only`` keeps the table's open versions; ``how="left"`` makes the step
+    optional, and ``filter_after`` then applies the current filter after the join,
+    which drops a parent whose matches are all closed.
+    """
+
+    table: DataFrame
+    on: str | tuple[str, ...]
+    how: str = "inner"
+    match_owner: bool = True
+    current_only: bool = True
+    filter_after: bool = False
+
+
+def vault_walk(start: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    """Fold satellites and links onto ``start`` step by step.
+
+    Tables arrive projected to the columns needed, so names do not collide; a step's
+    end column, when it has one, is used for its current filter and then dropped.
+    """
+    out = start
+    for i, step in enumerate(steps):
+        table = step.table
+        has_end = END in table.columns and step.current_only
+        if has_end and not step.filter_after:
+            table = current_rows(table).drop(END)
+        elif has_end:
+            table = table.withColumnRenamed(END, f"_end_{i}")
+        elif END in table.columns:
+            table = table.drop(END)
+        keys = [step.on] if isinstance(step.on, str) else list(step.on)
+        out = owner_join(out, table, keys, how=step.how, match_owner=step.match_owner)
+        if has_end and step.filter_after:
+            out = out.filter(F.col(f"_end_{i}").isNull()).drop(f"_end_{i}")
+    return out
+
+
 def person_case_condition(profile: DataFrame, link: DataFrame, case: DataFrame,
                           condition: DataFrame) -> DataFrame:
     """Walk person -> link -> case -> condition over current versions, matching the owner.
@@ -68,12 +109,9 @@ def person_case_condition(profile: DataFrame, link: DataFrame, case: DataFrame,
     case and a current condition, all four under the same owner; repeats kept.
     Satellites arrive projected to the columns the caller needs.
     """
-    person = current_rows(profile).drop(END)
-    case = current_rows(case).drop(END)
-    condition = current_rows(condition).drop(END)
-    walked = owner_join(link, person, "h_person_sid")
-    walked = owner_join(walked, case, "h_person_condition_sid")
-    return owner_join(walked, condition, "h_condition_sid")
+    return vault_walk(link, [Step(profile, "h_person_sid"),
+                             Step(case, "h_person_condition_sid"),
+                             Step(condition, "h_condition_sid")])
 
 
 def vault_traverse(profile: DataFrame, link: DataFrame, case: DataFrame,
