@@ -52,3 +52,10 @@ def test_keyed_and_multiset_comparisons_need_no_join(spark, sf0001):
         text = plan_text(job(spark, sf0001))
         assert "Join" not in text, job.__name__
         assert "Union" in text
+
+
+def test_look_back_window_reaches_the_scan(spark, sf0001):
+    text = plan_text(reconcile.recon_windowed(spark, sf0001))
+    assert "GreaterThanOrEqual(created_at," in text and "LessThan(created_at," in text
+    text = plan_text(reconcile.case_addresses_windowed(spark, sf0001))
+    assert "GreaterThanOrEqual(load_dt," in text

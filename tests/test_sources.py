@@ -30,8 +30,9 @@ def test_window_bounds_are_inclusive_and_nulls_fall_out(spark):
     rows = [(dt.datetime(2026, 12, 1, 0, 0),), (dt.datetime(2026, 11, 30, 23, 59, 59),),
             (dt.datetime(2026, 12, 31, 23, 59, 59),), (None,)]
     df = spark.createDataFrame(rows, "t timestamp_ntz")
-    assert [r[0] for r in df.select(in_window("t", (lo, hi))).collect()] == [
+    assert [r[0] is True for r in df.select(in_window("t", (lo, hi))).collect()] == [
         True, False, True, False]
+    assert df.filter(in_window("t", (lo, hi))).count() == 2
 
 
 def test_warehouse_from_a_spark_catalog(spark, odd_dir, tmp_path):

@@ -22,10 +22,17 @@ def window_bounds(as_of: dt.date | None = None, days: int = DEFAULT_LOOKBACK_DAY
 
 
 def in_window(col: Column | str, bounds: tuple[dt.date, dt.date]) -> Column:
-    """True when the date of ``col`` lies within the inclusive bounds; NULL never does."""
+    """True when the date of ``col`` lies within the inclusive bounds.
+
+    Written as a half-open range on the column itself (from the first day's start to
+    the start of the day after the last), so Parquet scans can skip row groups; the
+    date-string literals take the column's own type, date or timestamp. A NULL
+    value gives NULL, which filters and ``count_if`` treat as outside.
+    """
     col = F.col(col) if isinstance(col, str) else col
     lo, hi = bounds
-    return F.coalesce(F.to_date(col).between(F.lit(lo), F.lit(hi)), F.lit(False))
+    after_hi = hi + dt.timedelta(days=1)
+    return (col >= F.lit(lo.isoformat())) & (col < F.lit(after_hi.isoformat()))
 
 
 def date_window(df, cols, as_of: dt.date | None = None, days: int = DEFAULT_LOOKBACK_DAYS,
