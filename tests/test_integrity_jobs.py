@@ -11,7 +11,7 @@ NAMES = ["current_versions", "gender_recode", "vault_traverse", "optional_satell
          "hash_duplicates", "hash_duplicate_values", "key_duplicates", "key_duplicate_groups",
          "multiple_current_versions", "orphan_links", "interval_inverted", "interval_tolerance",
          "interval_future_end", "interval_gaps", "interval_overlaps", "interval_gap_rows",
-         "interval_fault_rows", "hub_key_consistency", "misowned_rows", "column_null_profile", "load_freshness"]
+         "interval_fault_rows", "hub_key_consistency", "misowned_rows", "column_null_profile", "load_freshness", "unlinked_entities"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -203,6 +203,17 @@ def load_freshness(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def unlinked_entities(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Current person, case and condition entities that no person-condition link row references."""
+    wh = Warehouse.open(spark, warehouse_dir)
+    link = wh.table("link_person_condition")
+    parts = [V.unlinked_keys(wh.table(name), link, hub, name)
+             for name, hub in (("sat_person_profile", "h_person_sid"),
+                               ("sat_person_condition", "h_person_condition_sid"),
+                               ("sat_condition", "h_condition_sid"))]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per vault table and column: rows, NULLs and the NULL share."""
     wh = Warehouse.open(spark, warehouse_dir)

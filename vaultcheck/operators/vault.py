@@ -158,6 +158,25 @@ def orphan_links(link: DataFrame, sides: dict[str, tuple[DataFrame, str]]) -> Da
                       *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in sides])
 
 
+def unlinked_keys(satellite: DataFrame, link: DataFrame, hub_key: str,
+                  table_name: str) -> DataFrame:
+    """Current satellite entities (hub key and owner) that no link row references.
+
+    The reverse of ``orphan_links``: the satellite's keys and the link's keys are
+    stacked and aggregated per (hub key, owner), so no row-level join is needed.
+    Output: table_name, hub_key (the key's value), record_owner and the entity's
+    current rows.
+    """
+    stacked = (current_rows(satellite).select(hub_key, OWNER, F.lit(1).alias("_sat"))
+               .unionByName(link.select(hub_key, OWNER, F.lit(0).alias("_sat"))))
+    per_key = stacked.groupBy(hub_key, OWNER).agg(F.sum("_sat").alias("current_rows"),
+                                                  F.min("_sat").alias("_unlinked"))
+    return (per_key.filter((F.col("_unlinked") == 1))
+                   .select(F.lit(table_name).alias("table_name"),
+                           F.col(hub_key).alias("hub_key"), OWNER,
+                           F.col("current_rows").cast("bigint").alias("current_rows")))
+
+
 def misowned_rows(rows: DataFrame, owners_of: DataFrame, hub_key: str,
                   table_name: str) -> DataFrame:
     """Rows whose hub key is held by some owner in ``owners_of``, but not by theirs.
