@@ -145,3 +145,19 @@ def test_summary_by_tag_reports_empty_tags(spark):
     got = {r.g: (r.source_cnt, r.target_cnt, r.rows_diff_values_cnt, r.completion_pct)
            for r in R.recon_summary_by(src, tgt, "g", ["a", "b"]).collect()}
     assert got == {"a": (2, 1, 1, 50.0), "b": (0, 0, 0, 0.0)}
+
+
+def _sort_key(row):
+    # NULLs first, then values; strings by code point, as the comparison defines it
+    return tuple((v is not None, v if v is not None else 0 if i != 1 else "")
+                 for i, v in enumerate(row))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(src=rows, tgt=rows)
+def test_positional_equals_brute_force(spark, src, tgt):
+    got = sorted((r.row_position, r.id, r.name, r.born)
+                 for r in R.recon_rows_positional(_frame(spark, src), _frame(spark, tgt)).collect())
+    s, t = sorted(src, key=_sort_key), sorted(tgt, key=_sort_key)
+    want = sorted((p + 1, *row) for p, row in enumerate(s) if p >= len(t) or t[p] != row)
+    assert got == want
