@@ -74,6 +74,7 @@ def interval_fault_rows(df: DataFrame, as_of: dt.datetime | None, keep: Iterable
                         tolerance: dt.timedelta = DEFAULT_TOLERANCE) -> DataFrame:
     """Closed versions failing any single-row test, with the three flags."""
     flags = fault_flags(start, end, as_of, tolerance)
+    df = df.filter(F.col(end).isNotNull())  # only closed versions can fail; pushed to the scan
     picked = [flags["inverted"].alias("inverted"),
               flags["beyond_tolerance"].alias("beyond_tolerance"),
               flags["future_end"].alias("future_end")]
