@@ -63,10 +63,11 @@ def interval_counts(df: DataFrame, start: str = START, end: str = END,
     ``end_in_future`` compares with ``as_of``, by default the session's local time.
     """
     flags = fault_flags(start, end, as_of, tolerance)
-    return df.agg(F.count_if(flags["inverted"]).alias("start_after_or_equals_end"),
-                  F.count_if(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
-                  F.count_if(flags["before_tolerance"]).alias("start_before_end_plus_1h"),
-                  F.count_if(flags["future_end"]).alias("end_in_future"))
+    closed = df.filter(F.col(end).isNotNull())  # every count concerns closed versions
+    return closed.agg(F.count_if(flags["inverted"]).alias("start_after_or_equals_end"),
+                      F.count_if(flags["beyond_tolerance"]).alias("start_after_end_plus_1h"),
+                      F.count_if(flags["before_tolerance"]).alias("start_before_end_plus_1h"),
+                      F.count_if(flags["future_end"]).alias("end_in_future"))
 
 
 def interval_fault_rows(df: DataFrame, as_of: dt.datetime | None, keep: Iterable[str],
