@@ -37,7 +37,8 @@ def delay_hours(start: str = START, load: str = LOAD):
 def load_latency_quantiles(df: DataFrame, table_name: str, quantiles=(0.5, 0.9),
                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of the load delay; rows lacking either time are ignored."""
-    delays = df.select(delay_hours().alias("_d")).filter(F.col("_d").isNotNull())
+    timed = df.filter(F.col(START).isNotNull() & F.col(LOAD).isNotNull())
+    delays = timed.select(delay_hours().alias("_d"))
     q = delays.agg(F.percentile_approx("_d", list(quantiles), accuracy).alias("_q"))
     names = [f"p{int(round(x * 100))}_hours" for x in quantiles]
     return q.select(F.lit(table_name).alias("table_name"),
