@@ -161,3 +161,14 @@ def test_positional_equals_brute_force(spark, src, tgt):
     s, t = sorted(src, key=_sort_key), sorted(tgt, key=_sort_key)
     want = sorted((p + 1, *row) for p, row in enumerate(s) if p >= len(t) or t[p] != row)
     assert got == want
+
+
+def test_summary_can_count_differences_by_position(spark):
+    src = _frame(spark, [(1, "a", D), (2, "b", D), (3, "c", D)])
+    tgt = _frame(spark, [(2, "b", D), (3, "c", D)])
+    multiset = R.recon_summary(src, tgt).first()
+    positional = R.recon_summary(src, tgt, order_by=["id"]).first()
+    assert multiset.rows_diff_values_cnt == 1
+    # one lost row shifts every later position, as the original report counted it
+    assert positional.rows_diff_values_cnt == 3 and positional.target_only_cnt == 0
+    assert positional.source_cnt == 3 and positional.target_cnt == 2

@@ -273,7 +273,8 @@ def summary_columns(source: DataFrame, target: DataFrame, source_weight: str | N
 
 
 def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | None = None,
-                  target_weight: str | None = None) -> DataFrame:
+                  target_weight: str | None = None,
+                  order_by: Iterable[str] | None = None) -> DataFrame:
     """All metrics of one pair in one row.
 
     Row differences are counted as multisets: ``rows_diff_values_cnt`` is the source
@@ -281,9 +282,26 @@ def recon_summary(source: DataFrame, target: DataFrame, source_weight: str | Non
     shared columns), ``target_only_cnt`` the target rows left over, so that
     ``diff_cnt = rows_diff_values_cnt - target_only_cnt``. Type mismatches come from
     the schemas alone.
+
+    With ``order_by`` (unweighted sides only), ``rows_diff_values_cnt`` is instead the
+    original positional count: source rows differing from the target row at the same
+    sorted position; ``target_only_cnt`` is then the target rows past the source's end.
     """
     totals = multiset_totals(occurrence_counts(source, target, None, source_weight,
                                                target_weight))
+    if order_by is not None:
+        # Two one-row frames combined by stacking and aggregating, not by a join.
+        none = F.lit(None).cast("bigint")
+        counts = totals.select("source_cnt", "target_cnt", none.alias("_positional"))
+        positional = recon_rows_positional(source, target, order_by).agg(
+            none.alias("source_cnt"), none.alias("target_cnt"),
+            F.count("*").alias("_positional"))
+        both = counts.unionByName(positional).agg(
+            *[F.max(c).alias(c) for c in ("source_cnt", "target_cnt", "_positional")])
+        totals = both.select(
+            "source_cnt", "target_cnt", F.col("_positional").alias("source_only_cnt"),
+            F.greatest(F.col("target_cnt") - F.col("source_cnt"), F.lit(0))
+             .alias("target_only_cnt"))
     return totals.select(*summary_columns(source, target, source_weight, target_weight))
 
 
