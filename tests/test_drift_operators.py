@@ -108,3 +108,14 @@ def test_report_round_trip_writes_lists_as_json(spark, tmp_path):
     assert len(back) == 1
     assert json.loads(back[0].cols_only_in_uat) == ["Name", "extra"]
     assert json.loads(back[0].prod_primary_keys) == ["ghost", "id"]
+
+
+def test_report_read_back_restores_lists_and_handles_empty_reports(spark, tmp_path):
+    snap = _catalog(spark)
+    drift = D.schema_drift(snap)
+    report_export(drift, str(tmp_path / "r"))
+    back = report_read(spark, str(tmp_path / "r"), drift.schema).collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in drift.collect()]
+    empty = drift.filter("false")
+    report_export(empty, str(tmp_path / "e"))
+    assert report_read(spark, str(tmp_path / "e"), drift.schema).count() == 0

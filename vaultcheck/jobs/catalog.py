@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import drift as D
 from ..session import work_path
 from ..sources.catalog import CatalogSnapshot
-from ..sources.history import report_export
+from ..sources.history import report_export, report_read
 from ..sources.warehouse import Warehouse
 
 LEFT, RIGHT = "uat", "prod"
@@ -53,15 +54,15 @@ def schema_drift_report(spark: SparkSession, snapshot: CatalogSnapshot, report_d
 
     Reports: ``table_details`` of the right-hand (production) environment,
     ``table_differences`` (tables on one side only) and ``column_differences``.
-    The returned frame is read back from the written report's source plan, not
-    recomputed from the catalog twice.
+    The differences are returned as read back from their report, lists restored
+    from their JSON text, so the caller sees exactly what was written.
     """
-    details = D.table_details(snapshot).filter(f"env = '{right}'").drop("env")
+    details = D.table_details(snapshot).filter(F.col("env") == right).drop("env")
     report_export(details, f"{report_dir}/table_details")
     report_export(D.table_drift(snapshot, left, right), f"{report_dir}/table_differences")
     differences = D.schema_drift(snapshot, left, right)
     report_export(differences, f"{report_dir}/column_differences")
-    return differences
+    return report_read(spark, f"{report_dir}/column_differences", differences.schema)
 
 
 def schema_drift_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -91,5 +91,17 @@ def report_export(df: DataFrame, path: str) -> None:
     _csv_safe(df).write.mode("overwrite").option("header", True).csv(path)
 
 
-def report_read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path)
+def report_read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV report; with ``schema``, columns take its types and JSON lists become lists."""
+    if schema is None:
+        return spark.read.option("header", True).csv(path)
+    # Read every column as text by name, so an empty report (no header) still has them.
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).option("header", True).csv(path)
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
