@@ -119,3 +119,13 @@ def test_report_read_back_restores_lists_and_handles_empty_reports(spark, tmp_pa
     empty = drift.filter("false")
     report_export(empty, str(tmp_path / "e"))
     assert report_read(spark, str(tmp_path / "e"), drift.schema).count() == 0
+
+
+def test_report_round_trip_keeps_awkward_text(spark, tmp_path):
+    # made-up texts: quotes, commas, backslashes, inner newlines and edge blanks
+    texts = ['SELECT "a", b\nFROM t', ' padded ', 'back\\slash "q"', "", None, "x,\ny\n"]
+    df = spark.createDataFrame([(i, t, [t or "n"]) for i, t in enumerate(texts)],
+                               "i int, t string, l array<string>")
+    report_export(df, str(tmp_path / "r"))
+    back = sorted(tuple(r) for r in report_read(spark, str(tmp_path / "r"), df.schema).collect())
+    assert back == sorted(tuple(r) for r in df.collect())

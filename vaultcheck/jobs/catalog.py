@@ -74,12 +74,14 @@ def schema_drift_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def view_presence_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business views present in only one environment, also written as a report."""
     out = D.view_presence(_snapshot(spark, warehouse_dir), LEFT, RIGHT)
-    report_export(out, work_path(spark, "reports", "view_presence", fresh=True))
-    return out
+    path = work_path(spark, "reports", "view_presence", fresh=True)
+    report_export(out, path)
+    return report_read(spark, path, out.schema)
 
 
 def view_definition_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business views missing on one side or whose stripped texts differ, also written as a report."""
     out = D.view_definition_drift(_snapshot(spark, warehouse_dir), LEFT, RIGHT)
-    report_export(out, work_path(spark, "reports", "view_definitions", fresh=True))
-    return out
+    path = work_path(spark, "reports", "view_definitions", fresh=True)
+    report_export(out, path)
+    return report_read(spark, path, out.schema)

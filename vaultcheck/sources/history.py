@@ -86,18 +86,25 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# CSV settings of reports, used for writing and reading alike: quotes doubled inside
+# quoted fields (as spreadsheet tools expect), field edges kept, records that span
+# lines (view texts) read whole, and NULL written as \N so it differs from "".
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "nullValue": "\\N"}
+
+
 def report_export(df: DataFrame, path: str) -> None:
     """Overwrite a CSV report (a folder of part files) with a header row."""
-    _csv_safe(df).write.mode("overwrite").option("header", True).csv(path)
+    _csv_safe(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def report_read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A CSV report; with ``schema``, columns take its types and JSON lists become lists."""
     if schema is None:
-        return spark.read.option("header", True).csv(path)
+        return spark.read.options(**CSV_OPTIONS).csv(path)
     # Read every column as text by name, so an empty report (no header) still has them.
     text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", True).csv(path)
+    raw = spark.read.schema(text).options(**CSV_OPTIONS).csv(path)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, (ArrayType, MapType, StructType)):
