@@ -85,15 +85,16 @@ def hub_key_consistency(df: DataFrame, natural_id: str = "record_source_person_i
     Both directions are read from the distinct (source, id, key) triples, computed
     once; each direction is then a grouped count over those triples.
     """
+    id_type, key_type = df.schema[natural_id].dataType, df.schema[hub_key].dataType
     triples = (df.filter(F.col(natural_id).isNotNull())
                  .select(source, natural_id, hub_key).distinct())
     id_to_keys = (triples.groupBy(source, natural_id).agg(F.count(hub_key).alias("value_cnt"))
                          .filter(F.col("value_cnt") > 1)
                          .select(F.lit("id_to_many_keys").alias("kind"), source, natural_id,
-                                 F.lit(None).cast("string").alias(hub_key), "value_cnt"))
+                                 F.lit(None).cast(key_type).alias(hub_key), "value_cnt"))
     key_to_ids = (triples.groupBy(source, hub_key).agg(F.count(natural_id).alias("value_cnt"))
                          .filter(F.col("value_cnt") > 1)
                          .select(F.lit("key_to_many_ids").alias("kind"), source,
-                                 F.lit(None).cast("bigint").alias(natural_id), hub_key,
+                                 F.lit(None).cast(id_type).alias(natural_id), hub_key,
                                  "value_cnt"))
     return id_to_keys.unionByName(key_to_ids)
