@@ -11,6 +11,7 @@ NAMES = ["current_versions", "gender_recode", "vault_traverse", "optional_satell
          "hash_duplicates", "hash_duplicate_values", "key_duplicates", "key_duplicate_groups",
          "multiple_current_versions", "orphan_links", "interval_inverted", "interval_tolerance",
          "interval_future_end", "interval_gaps", "interval_overlaps", "interval_gap_rows",
+         "interval_overlap_rows",
          "interval_fault_rows", "hub_key_consistency", "misowned_rows", "column_null_profile", "load_freshness", "unlinked_entities"]
 
 
@@ -82,3 +83,9 @@ def test_version_count_profile(spark, odd_dir):
         r = got[name]
         assert (r.entity_cnt, r.row_cnt, r.max_versions) == (entities, rows, top)
         assert (r.p50_versions, r.p99_versions) == (p50, p99)
+
+
+def test_sequence_listings_agree_with_counts(spark, odd_dir):
+    assert J.interval_gap_rows(spark, odd_dir).count() == J.interval_gaps(spark, odd_dir).first()[0]
+    assert (J.interval_overlap_rows(spark, odd_dir).count()
+            == J.interval_overlaps(spark, odd_dir).first()[0])

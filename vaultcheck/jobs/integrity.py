@@ -140,6 +140,11 @@ def interval_gap_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return T.interval_gap_rows(_profile(spark, warehouse_dir), PERSON_ENTITY)
 
 
+def interval_overlap_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The profile versions that start before the previous version ended, with the overlap."""
+    return T.interval_overlap_rows(_profile(spark, warehouse_dir), PERSON_ENTITY)
+
+
 def interval_fault_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Closed profile versions failing a single-row interval test, with the three flags."""
     keep = ["h_person_sid", "record_owner", "effective_start_dt", "effective_end_dt", "load_dt",

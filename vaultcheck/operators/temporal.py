@@ -117,20 +117,38 @@ def sequence_counts(df: DataFrame, entity: Iterable[str], start: str = START,
          .alias("overlapping_versions"))
 
 
-def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
-                      load: str | None = LOAD, end: str = END) -> DataFrame:
-    """The versions that start after their entity's previous version ended, with the gap."""
-    entity = list(entity)
+def _sequence_rows(df: DataFrame, entity: list[str], start: str, load: str | None, end: str,
+                   after: bool) -> DataFrame:
+    """Versions starting after (``after``) or before their previous version's end.
+
+    A tuple's first copy compares with the previous distinct tuple; its other copies
+    follow an identical twin and compare with their own end. Output: the entity,
+    start, load, end and ``prev_end``, one row per qualifying row.
+    """
     cols = list(dict.fromkeys([*entity, start] + ([load] if load else []) + [end]))
     seq = _sequence(df, entity, start, load, end)
     s, e, p = F.col(start), F.col(end), F.col(PREV_END)
-    first = F.when(F.coalesce(s > p, F.lit(False)), F.array(p)).otherwise(F.array())
-    copies = F.when(F.coalesce(s > e, F.lit(False)) & (F.col(COPIES) > 1),
+    beyond = (lambda a, b: a > b) if after else (lambda a, b: a < b)
+    first = F.when(F.coalesce(beyond(s, p), F.lit(False)), F.array(p)).otherwise(F.array())
+    copies = F.when(F.coalesce(beyond(s, e), F.lit(False)) & (F.col(COPIES) > 1),
                     F.array_repeat(e, (F.col(COPIES) - 1).cast("int"))).otherwise(F.array())
-    rows = seq.select(*cols, F.explode(F.concat(first, copies)).alias(PREV_END))
-    return rows.select(*cols, PREV_END,
-                       F.timestamp_diff("MICROSECOND", F.col(PREV_END), F.col(start))
-                        .alias("gap_us"))
+    return seq.select(*cols, F.explode(F.concat(first, copies)).alias(PREV_END))
+
+
+def interval_gap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
+                      load: str | None = LOAD, end: str = END) -> DataFrame:
+    """The versions that start after their entity's previous version ended, with the gap."""
+    rows = _sequence_rows(df, list(entity), start, load, end, after=True)
+    return rows.withColumn(
+        "gap_us", F.timestamp_diff("MICROSECOND", F.col(PREV_END), F.col(start)))
+
+
+def interval_overlap_rows(df: DataFrame, entity: Iterable[str], start: str = START,
+                          load: str | None = LOAD, end: str = END) -> DataFrame:
+    """The versions that start before their entity's previous version ended, with the overlap."""
+    rows = _sequence_rows(df, list(entity), start, load, end, after=False)
+    return rows.withColumn(
+        "overlap_us", F.timestamp_diff("MICROSECOND", F.col(start), F.col(PREV_END)))
 
 
 def temporal_summary(df: DataFrame, entity: Iterable[str], as_of: dt.datetime | None,
