@@ -13,7 +13,8 @@ COUNTS = [(I.hash_duplicates, "hash_id_duplications"), (I.key_duplicates, "pk_du
           (I.interval_future_end, "end_in_future"), (I.interval_gaps, "gap_btw_start_and_prevend"),
           (I.interval_overlaps, "overlapping_versions")]
 LISTS = [I.hash_duplicate_values, I.key_duplicate_groups, I.multiple_current_versions,
-         I.interval_gap_rows, I.interval_fault_rows, I.hub_key_consistency, I.misowned_rows,
+         I.interval_gap_rows, I.interval_overlap_rows, I.interval_fault_rows,
+         I.hub_key_consistency, I.misowned_rows, I.unlinked_entities,
          R.recon_rows_keyed, R.recon_rows_multiset, R.case_addresses, R.case_conditions_large]
 
 
