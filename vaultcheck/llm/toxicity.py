@@ -1,7 +1,6 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-A document is compared with labelled examples over the terms that tell toxic from other texts:
-words, and the starts of longer words, so that inflected forms count too. The examples lie in an
+A document is compared with labelled examples over the terms that mostly stand in toxic texts: words, and the starts of longer words, so that inflected forms count too. The examples lie in an
 inverted index whose postings are cut into blocks with the largest weight of each term. A query
 looks at the blocks that could hold a near example first and leaves out those whose bound stays
 below the nearest ones found, so the result is that of a full comparison. The neighbours vote with
@@ -25,8 +24,9 @@ from .words import words
 EXAMPLES = 20_000
 TERMS = 4_096
 STARTS = (4, 5, 6, 7)
-# Least chi-squared statistic of a term's link with the label, with one degree of freedom.
-TELLING = 15.0
+CHANCE_TERMS = 3
+# Least share of toxic texts among the examples that hold a term.
+LEANING = 0.5
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_VOTES = 0.5
@@ -169,11 +169,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     counts = _term_counts(learned).groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum("n").alias("n"))
     all_ = toxic + other
-    expected = F.col("n") * toxic / F.lit(max(all_, 1))
-    statistic = F.pow(F.col("t") - expected, 2) / F.greatest(
-        expected * F.lit(other / max(all_, 1)) * (all_ - F.col("n")) / F.lit(max(all_, 1)), F.lit(1e-9))
-    telling = counts.where("n >= 3").withColumn("statistic", statistic).where(F.col("statistic") >= TELLING)
-    terms = Terms([r["term"] for r in telling.orderBy(F.desc("statistic"), "term").limit(TERMS).collect()])
+    # How unlikely a term's toxic share is by chance, as a logarithm; terms enter where fewer than
+    # CHANCE_TERMS of all that were tested would get as far.
+    counts = counts.where("n >= 3").checkpoint()
+    base = min(max(toxic / max(all_, 1), 1e-9), 1 - 1e-9)
+    t, n = F.col("t"), F.col("n")
+    surprise = t * F.log(F.greatest(t / n, F.lit(1e-9)) / base) + (n - t) * F.log(F.greatest((n - t) / n, F.lit(1e-9)) / (1 - base))
+    telling = counts.where(t >= LEANING * n).withColumn("surprise", surprise).where(
+        F.col("surprise") >= math.log(max(counts.count(), 1) / CHANCE_TERMS))
+    terms = Terms([r["term"] for r in telling.orderBy(F.desc("surprise"), "term").limit(TERMS).collect()])
 
     frequency = np.zeros(len(terms))
     for r in _term_counts(texts.withColumn("toxic", F.lit(0)), terms).collect():
