@@ -31,8 +31,8 @@ ANCHORS = 24
 SINGLE_CLASSES = 12
 GROUPED_CLASSES = 19
 BUCKETS = 8_192
-STEP_WORDS = 8_192
-RATE = 0.15
+STEP_WORDS = 4_096
+RATE = 0.5
 
 
 def _features(ids: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> np.ndarray:

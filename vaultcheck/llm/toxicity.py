@@ -185,7 +185,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     idf = np.log((documents.count() + 1) / (frequency + 1)) + 1
 
     vectors = [(r["doc_id"], r["toxic"], dict(zip(r["terms"], r["weights"]))) for r in _vectors(learned, terms, idf).collect()]
-    share = (toxic + 0.5) / (all_ + 1)
+    # Without any example, texts count as harmless.
+    share = (toxic + 0.5) / (all_ + 2)
     unlike = [y for _, y, v in vectors if not v]
     model = spark.sparkContext.broadcast((terms, idf, ExampleIndex([e for e in vectors if e[2]], len(terms)), share,
                                           (sum(unlike) + share) / (len(unlike) + 1)))
