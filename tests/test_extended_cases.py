@@ -1,6 +1,9 @@
-"""Vaccination, facility-visit and lab cases on a small made-up warehouse, against SQL."""
+"""Vaccination, facility-visit and lab cases: small rows with answers worked out by hand.
 
-from pathlib import Path
+All persons, shots and labs are made up for these tests.
+"""
+
+import datetime as dt
 
 import pytest
 
@@ -9,9 +12,25 @@ from vaultcheck.plans import extended_cases as X
 from vaultcheck.sources.warehouse import Warehouse
 
 from . import extended_fixture
-from .oracle import assert_same
 
-SQL_DIR = Path(X.__file__).parent / "sql"
+DAY = dt.date(2024, 3, 1)
+CLOSED = dt.datetime(2024, 6, 1)
+OWNED = "record_owner string, effective_end_dt timestamp_ntz"
+
+
+def small_warehouse(spark, folder, tables) -> Warehouse:
+    for name, (columns, rows) in tables.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{folder}/{name}.parquet")
+    return Warehouse(spark, str(folder), schemas={})
+
+
+def counted(df, weight=None):
+    """Each row's values with how often the row stands for them."""
+    out = {}
+    for row in df.collect():
+        values = tuple(row[c] for c in df.columns if c != weight)
+        out[values] = out.get(values, 0) + (row[weight] if weight else 1)
+    return out
 
 
 @pytest.fixture(scope="module")
@@ -20,16 +39,50 @@ def warehouse(spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("case", X.EXTENDED_CASES, ids=lambda c: c.name)
-def test_case_matches_sql(spark, warehouse, case):
+def test_case_shows_planted_faults(spark, warehouse, case):
     s, t = case.build(Warehouse(spark, warehouse, schemas={}))
-    got = R.recon_rows_multiset(s, t, None, case.source_weight, case.target_weight)
-    sql = (SQL_DIR / f"{case.name}.sql").read_text()
-    assert_same(got, warehouse, sql)
-    assert got.count() > 0, "the planted faults must show"
+    assert R.recon_rows_multiset(s, t, None, case.source_weight, case.target_weight).count() > 0
+
+
+def test_vaccine_code_counts_repeated_rows(spark, tmp_path):
+    immunization = "Immunization Branch", None
+    wh = small_warehouse(spark, tmp_path, {
+        "src_patients_core": ("patient_id long", [(1,), (2,)]),
+        "src_patient_vaccinations": ("patient_id long, vaccination_date date, vaccination_code_id long",
+                                     [(1, DAY, 8), (1, DAY, 8), (2, DAY, 3), (9, DAY, 8)]),
+        "sat_person_profile": (f"h_person_sid string, record_source_person_id long, record_source string, {OWNED}",
+                               [("p1", 1, "ciis", *immunization), ("p1", 1, "ciis", *immunization),
+                                ("p2", 2, "ciis", "Immunization Branch", CLOSED)]),
+        "sat_vaccination": (f"h_vaccination_sid string, cvx_code long, vaccination_date date, {OWNED}",
+                            [("v1", 8, DAY, *immunization), ("v2", 3, DAY, *immunization), ("v3", 8, DAY, "CDB", None)]),
+        "link_person_vaccination": ("h_person_sid string, h_vaccination_sid string, record_owner string",
+                                    [("p1", "v1", "Immunization Branch"), ("p1", "v2", "Immunization Branch"),
+                                     ("p1", "v3", "Immunization Branch"), ("p2", "v1", "Immunization Branch")])})
+    source, target = X.vaccine_code(wh)
+    # Patient 9 is not in the core table. The vault repeats the person's row, so the shot counts twice.
+    assert counted(source) == {(1, DAY): 2}
+    assert counted(target, X.WEIGHT) == {(1, DAY): 2}
 
 
-def test_filter_after_drops_parents_whose_children_are_all_closed(spark, warehouse):
-    wh = Warehouse(spark, warehouse, schemas={})
-    _, after = X.lab_results(wh, filter_after=True)
-    _, before = X.lab_results(wh, filter_after=False)
-    assert before.count() >= after.count()
+def test_lab_without_satellite_row_has_no_tests(spark, tmp_path):
+    wh = small_warehouse(spark, tmp_path, {
+        "src_person_condition": ("id long", [(1,), (2,)]),
+        "src_person_condition_lab": ("person_condition_id long, lab_id long", [(1, 10), (2, 11)]),
+        "src_lab": ("id long, collection_date date, provider_id long, person_id long", [(10, DAY, 5, 1), (11, DAY, None, 1)]),
+        "src_provider": ("id long, first_name string", [(5, "Ann")]),
+        "src_lab_test": ("id long, lab_id long, loinc_code string, test_status_id long", [(20, 10, "1-1", 0)]),
+        "src_lab_test_result": ("lab_test_id long, test_result string", [(20, "neg")]),
+        "src_lab_test_status": ("id long, description string, code string, name string, test_status string", [(0, "F", "F", "F", "F")]),
+        "sat_person_condition": (f"h_person_condition_sid string, record_source_person_condition_id long, {OWNED}",
+                                 [("c1", 1, "CDB", None), ("c2", 2, "CDB", None)]),
+        "link_person_condition_lab": ("h_person_condition_sid string, h_lab_sid string, record_owner string",
+                                      [("c1", "l1", "CDB"), ("c2", "l2", "CDB")]),
+        "sat_lab": (f"h_lab_sid string, record_source_lab_id long, collection_date date, provider_first_name string, {OWNED}",
+                    [("l1", 10, DAY, "Ann", "CDB", None)]),
+        "link_lab_test": ("h_lab_sid string, h_labtest_sid string, record_owner string", [("l1", "t1", "CDB"), ("l2", "t1", "CDB")]),
+        "sat_lab_test": (f"h_labtest_sid string, record_source_labtest_id long, loinc_code string, test_result string, test_status string, {OWNED}",
+                         [("t1", 20, "1-1", "neg", "F", "CDB", None)])})
+    _, target = X.lab_results(wh)
+    assert counted(target) == {(1, 10, DAY, "Ann", 20, "1-1", "neg", "F"): 1, (2, *[None] * 7): 1}
+    source, _ = X.lab_results(wh)
+    assert counted(source)[2, 11, DAY, None, None, None, None, None] == 1

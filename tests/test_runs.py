@@ -84,7 +84,9 @@ def test_warehouse_audit_isolates_a_broken_family(spark, sf001, tmp_path):
     assert "error" in by_env["prod"][1]
     assert {"pass", "fail"} & set(by_env["uat"][1])
     checks = {r.check for r in out.filter("env = 'uat'").select("check").distinct().collect()}
-    assert checks == set(J.FAMILIES)
+    assert checks == set(J.FAMILIES) - set(J.DRIFT)
+    drift = {r.check for r in out.filter("env = 'uat-prod'").select("check").distinct().collect()}
+    assert drift == set(J.DRIFT)
 
 
 def test_reconciliation_suite_covers_every_environment(spark, sf001, tmp_path):
@@ -133,3 +135,76 @@ def test_schema_constants_are_not_mutated(spark, sf001):
     before = list(A.HASH_AUDIT_SCHEMA.names)
     J.check_history_append(spark, sf001)
     assert A.HASH_AUDIT_SCHEMA.names == before == ["table_name", "hash_id_duplications"]
+
+
+def _copy_tables(spark, source, folder, change):
+    """The warehouse's tables in a new folder; ``change`` maps a name to what is stored instead."""
+    for name in Warehouse(spark, source).names():
+        if name.startswith(("src_", "sat_", "link_", "catalog_", "uat_")):
+            table = spark.read.parquet(f"{source}/{name}.parquet")
+            change.get(name, lambda df: df)(table).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_audits_cover_every_catalogued_table(spark, sf0001, tmp_path):
+    """A sixth satellite is audited once it is stored and catalogued, and an empty one keeps its row."""
+    from pyspark.sql import functions as F
+    like = "sat_person_profile"
+
+    def with_new(df):
+        return df.unionByName(df.where(F.col("table_name") == like).withColumn("table_name", F.lit("sat_new")))
+
+    _copy_tables(spark, sf0001, tmp_path, {
+        "catalog_columns": with_new, "catalog_key_usage": with_new,
+        "sat_person_address": lambda df: df.limit(0)})
+    spark.read.parquet(f"{sf0001}/{like}.parquet").write.parquet(f"{tmp_path}/sat_new.parquet")
+    folder = str(tmp_path)
+    hashes = {r.table_name: r.hash_id_duplications for r in J.hash_id_audit_run(spark, folder).collect()}
+    assert len(hashes) == 6 and hashes["sat_new"] == hashes[like]
+    assert "sat_new" in {r.table_name for r in J.primary_key_audit_run(spark, folder).collect()}
+    faults = {r.table_name: r for r in J.temporal_audit_run(spark, folder).collect()}
+    assert faults["sat_new"].end_in_future == faults[like].end_in_future
+    assert [faults["sat_person_address"][c] for c in A.TEMPORAL_AUDIT_SCHEMA.names[1:]] == [0] * 5
+
+
+def test_type_check_reads_the_stored_columns(spark, sf0001, tmp_path):
+    from vaultcheck.jobs import reconcile as R
+    _copy_tables(spark, sf0001, tmp_path, {"src_person": lambda df: df.withColumn(
+        "birth_date", df["birth_date"].cast("string")).drop("last_name")})
+    found = {tuple(r) for r in R.recon_types(spark, str(tmp_path)).collect()}
+    assert found == {("birth_country", None, "string"), ("birth_date", "string", "date"),
+                     ("death_date", "timestamp_ntz", "date"), ("last_name", None, "string")}
+    assert R.recon_summary(spark, str(tmp_path)).first()["mismatched_col_cnt"] == 2
+
+
+def test_warehouse_audit_reads_each_environment(spark, sf0001):
+    rows = J.warehouse_audit_run(spark, sf0001).where("`check` = 'reconciliation' and metric = 'source_cnt'").collect()
+    counts = {(r.env, r.subject): r.value for r in rows}
+    uat = {subject: n for (env, subject), n in counts.items() if env == "uat"}
+    assert uat and uat != {subject: counts["prod", subject] for subject in uat}
+
+
+TWO_SESSIONS = """
+import sys
+from vaultcheck.jobs import runs, streams
+from vaultcheck.session import build_session, warehouse_path
+spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.checkpoint.dir": sys.argv[2]})
+late = streams.stream_late_loads(spark, sys.argv[1]).count()
+runs.hash_id_audit_run(spark, sys.argv[1])
+history = warehouse_path(spark, sys.argv[1], "history") + "/hash_id_checks"
+state = warehouse_path(spark, sys.argv[1], "streams", "late_loads")
+print("FOUND", late, spark.read.parquet(history).select("run_ts").distinct().count(),
+      spark.read.parquet(state + "/table").select("batch_id").distinct().count())
+"""
+
+
+def test_results_outlast_the_session(sf0001, tmp_path):
+    """A second session adds to the first one's history, and its stream finds nothing new to read."""
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+    env = os.environ | {"PYTHONPATH": str(Path(J.__file__).parents[2])}
+    found = [subprocess.run([sys.executable, "-c", TWO_SESSIONS, sf0001, str(tmp_path)], env=env, check=True,
+                            capture_output=True, text=True).stdout.split("FOUND")[1].split() for _ in range(2)]
+    assert [run[1] for run in found] == ["1", "2"]
+    assert found[0][0] == found[1][0] and found[0][2] == found[1][2]

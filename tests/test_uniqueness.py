@@ -1,24 +1,17 @@
-"""Duplicate groups: the broadcast path and the whole-table path agree."""
+"""Duplicate groups, with NULL keys and map columns."""
 
 from vaultcheck.operators import uniqueness as U
 
 
-def test_duplicate_groups_paths_agree_with_null_keys(spark):
+def test_duplicate_groups_with_null_keys(spark):
     rows = [(None, "a", 1), (None, "a", 1), (None, "b", 2), ("k1", "x", 1), ("k1", "x", 1),
             ("k2", "y", 1), ("k3", None, None), ("k3", None, None), ("k3", "z", None)]
     df = spark.createDataFrame(rows, "k string, v string, n int")
-    fast = {r.k: (r.row_cnt, r.distinct_row_cnt) for r in U.duplicate_groups(df, "k").collect()}
-    full = {r.k: (r.row_cnt, r.distinct_row_cnt)
-            for r in U.duplicate_groups(df, "k", broadcast_limit=0).collect()}
-    assert fast == full == {None: (3, 2), "k1": (2, 1), "k3": (3, 2)}
+    found = {r.k: (r.row_cnt, r.distinct_row_cnt) for r in U.duplicate_groups(df, "k").collect()}
+    assert found == {None: (3, 2), "k1": (2, 1), "k3": (3, 2)}
     assert U.hash_duplicates(df, "k").first()[0] == 3
 
 
-def test_at_most_reads_a_bounded_prefix(spark):
-    df = spark.range(10)
-    assert U.at_most(df, 10) and not U.at_most(df, 9)
-
-
 def test_map_columns_group_and_compare_by_content(spark):
     from vaultcheck.operators import reconcile as R
     # the same map built in two key orders is one value

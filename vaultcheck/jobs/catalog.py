@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import drift as D
-from ..session import work_path
+from ..session import warehouse_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import report_export, report_read
 from ..sources.warehouse import Warehouse
@@ -67,21 +67,21 @@ def schema_drift_report(spark: SparkSession, snapshot: CatalogSnapshot, report_d
 
 def schema_drift_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Compare the two catalogs, write the reports, return tables whose columns or keys differ."""
-    report_dir = work_path(spark, "reports", "schema_drift", fresh=True)
+    report_dir = warehouse_path(spark, warehouse_dir, "reports", "schema_drift")
     return schema_drift_report(spark, _snapshot(spark, warehouse_dir), report_dir)
 
 
 def view_presence_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business views present in only one environment, also written as a report."""
     out = D.view_presence(_snapshot(spark, warehouse_dir), LEFT, RIGHT)
-    path = work_path(spark, "reports", "view_presence", fresh=True)
+    path = warehouse_path(spark, warehouse_dir, "reports", "view_presence")
     report_export(out, path)
-    return report_read(spark, path, out.schema)
+    return out
 
 
 def view_definition_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business views missing on one side or whose stripped texts differ, also written as a report."""
     out = D.view_definition_drift(_snapshot(spark, warehouse_dir), LEFT, RIGHT)
-    path = work_path(spark, "reports", "view_definitions", fresh=True)
+    path = warehouse_path(spark, warehouse_dir, "reports", "view_definitions")
     report_export(out, path)
-    return report_read(spark, path, out.schema)
+    return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from ..sources.warehouse import Warehouse
 PERSON_KEY = "record_source_person_id"
 
 
+def _as_stored(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """The warehouse with the columns and types its files have, not the declared ones."""
+    return dataclasses.replace(Warehouse.open(spark, warehouse_dir), schemas={})
+
+
 def recon_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Every metric of replica persons against current case-system vault persons, in one row."""
-    s, t = C.person_pair(Warehouse.open(spark, warehouse_dir))
+    s, t = C.person_pair(_as_stored(spark, warehouse_dir))
     return R.recon_summary(s, t)
 
 
@@ -27,7 +34,7 @@ def recon_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def recon_types(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Columns of the person pair whose types differ or that exist on one side only."""
-    s, t = C.person_type_pair(Warehouse.open(spark, warehouse_dir))
+    s, t = C.person_type_pair(_as_stored(spark, warehouse_dir))
     return R.recon_types(s, t)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import hashlib
 import traceback
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -23,12 +22,11 @@ from ..functions.columns import literal_frame
 from ..functions.time import ntz, run_stamp
 from ..operators import drift as D
 from ..plans import audits as A
-from ..session import work_path
+from ..session import warehouse_path, work_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import (history_append, history_read, history_schema, report_export,
                                run_rows, stamp)
 from ..sources.history import run_id as history_run_id
-from ..sources.schemas import VAULT_TABLES
 from ..sources.warehouse import Warehouse
 from .integrity import AUDIT_AS_OF
 
@@ -37,13 +35,13 @@ ENVS = ("uat", "prod")
 
 
 def _history_root(spark: SparkSession, warehouse_dir: str) -> str:
-    """Histories of one warehouse live together below the shared folder."""
-    key = hashlib.sha1(warehouse_dir.rstrip("/").encode()).hexdigest()[:16]
-    return work_path(spark, "history", key)
+    """Histories of one warehouse live together and outlast the session."""
+    return warehouse_path(spark, warehouse_dir, "history")
 
 
-def _vault(wh: Warehouse) -> dict[str, DataFrame]:
-    return wh.tables(*VAULT_TABLES)
+def _vault(wh: Warehouse, catalog: CatalogSnapshot) -> dict[str, DataFrame]:
+    """Every table of the warehouse that its catalog describes."""
+    return wh.tables(*A.catalog_layout(catalog, only=wh.names()))
 
 
 def _record(spark: SparkSession, rows: DataFrame, path: str, env: str,
@@ -92,7 +90,7 @@ def record_in_batches(spark: SparkSession, audit, tables: dict[str, DataFrame],
             try:
                 stage([t], f"{start}_{t}")
             except Exception as err:
-                failed[t] = str(err).splitlines()[0][:300]
+                failed[t] = str(err)
     out = None
     if schema is not None:
         rows = spark.read.schema(schema).parquet(staging).drop("batch")
@@ -134,7 +132,7 @@ def hash_id_audit_report(spark: SparkSession, wh: Warehouse, history: str,
                          run_ts: dt.datetime, layout: A.Layout | None = None) -> DataFrame:
     """Append one hash audit run; ``layout`` is the catalog layout when already read."""
     catalog = CatalogSnapshot.read(wh).env(wh.env)
-    tables = _vault(wh)
+    tables = _vault(wh, catalog)
     layout = layout if layout is not None else A.catalog_layout(catalog, only=tables)
     return record_in_batches(
         spark, lambda sub: A.hash_id_audit(sub, catalog, layout=layout), tables, history,
@@ -153,7 +151,7 @@ def primary_key_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/model_checks"
-    tables = _vault(wh)
+    tables = _vault(wh, catalog)
     layout = A.catalog_layout(catalog, only=tables)
     return record_in_batches(
         spark, lambda sub: A.primary_key_audit(sub, catalog, layout=layout), tables, history,
@@ -165,7 +163,7 @@ def temporal_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse.open(spark, warehouse_dir, env=ENV)
     catalog = CatalogSnapshot.read(wh).env(ENV)
     history = f"{_history_root(spark, warehouse_dir)}/date_checks"
-    tables = _vault(wh)
+    tables = _vault(wh, catalog)
     layout = A.catalog_layout(catalog, only=tables)
     return record_in_batches(
         spark, lambda sub: A.temporal_audit(sub, catalog, AUDIT_AS_OF, layout=layout), tables,
@@ -188,8 +186,7 @@ def check_history_append(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     schema = history_schema(A.HASH_AUDIT_SCHEMA)
     if not history_read(spark, history, schema).isEmpty():
         raise RuntimeError(f"a new history is expected at {history}")
-    tables = _vault(wh)
-    layout = A.catalog_layout(CatalogSnapshot.read(wh).env(wh.env), only=tables)
+    layout = A.catalog_layout(CatalogSnapshot.read(wh).env(wh.env), only=wh.names())
     for run_ts in HISTORY_DEMO_STAMPS:
         hash_id_audit_report(spark, wh, history, run_ts, layout)
     return (history_read(spark, history, schema)
@@ -216,20 +213,24 @@ FAMILIES = {
 }
 
 
+# Families that compare the two environments' catalogs; they run once, under both names.
+DRIFT = ("schema_drift", "view_presence", "view_definition")
+
+
 def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot, cases=A.CASES,
                    as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
     """A family's wide result for one environment."""
-    tables = _vault(wh)
-    env_catalog = catalog.env(wh.env)
     if name == "reconciliation":
-        return A.reconciliation(wh, cases)
+        return A.reconciliation(wh, A.available_cases(wh, cases))
+    if name not in DRIFT:
+        env_catalog = catalog.env(wh.env)
+        tables = _vault(wh, env_catalog)
     if name == "hash_id":
         return A.hash_id_audit(tables, env_catalog)
     if name == "primary_key":
         return A.primary_key_audit(tables, env_catalog)
     if name == "temporal":
         return A.temporal_audit(tables, env_catalog, as_of)
-    # Drift compares the two environments; it is reported under each of them.
     left, right = ENVS
     if name == "schema_drift":
         pairs = D.table_pairs(catalog, left, right)
@@ -248,9 +249,9 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot, cases=A.C
 
 
 def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, family: A.Family,
-                  target: str, cases, as_of: dt.datetime) -> None:
+                  target: str, cases, as_of: dt.datetime, catalog: CatalogSnapshot | None) -> None:
     try:
-        catalog = CatalogSnapshot.read(wh)
+        catalog = catalog or CatalogSnapshot.read(wh)
         rows = A.to_status_rows(_family_result(name, wh, catalog, cases, as_of),
                                 family).drop("check")
         rows.write.mode("overwrite").parquet(target)
@@ -260,8 +261,12 @@ def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, famil
 
 def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: str,
                     run_ts: dt.datetime, parallelism: int = 7, cases=A.CASES,
-                    as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
-    """Run every family in every environment; a failing family yields an ``error`` row.
+                    as_of: dt.datetime = AUDIT_AS_OF,
+                    catalog: CatalogSnapshot | None = None) -> DataFrame:
+    """Run every vault family in every environment, and the drift between them once.
+
+    A failing family yields an ``error`` row. ``catalog`` describes both environments;
+    without it each warehouse is expected to hold a snapshot.
 
     Each (environment, family) is planned and written on its own, so one broken
     table or check cannot take the others down. Families are submitted from a few
@@ -269,10 +274,11 @@ def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: st
     The report is the union of what was written, read back from ``run_dir``.
     """
     tasks = [(env, wh, name, family) for env, wh in envs.items()
-             for name, family in FAMILIES.items()]
+             for name, family in FAMILIES.items() if name not in DRIFT]
+    tasks += [("-".join(ENVS), list(envs.values())[-1], name, FAMILIES[name]) for name in DRIFT]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = [pool.submit(_write_family, spark, env, wh, name, family,
-                               f"{run_dir}/env={env}/check={name}", cases, as_of)
+                               f"{run_dir}/env={env}/check={name}", cases, as_of, catalog)
                    for env, wh, name, family in tasks]
         for future in futures:
             future.result()
@@ -284,16 +290,22 @@ def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: st
 
 
 def _error_rows(spark: SparkSession, err: Exception) -> DataFrame:
-    detail = "".join(traceback.format_exception_only(type(err), err)).strip()[:2000]
+    detail = "".join(traceback.format_exception_only(type(err), err)).strip()
     return literal_frame(
         spark, [(None, None, None, "error", detail)],
         "subject string, metric string, value double, status string, detail string")
 
 
 def warehouse_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """All seven check families in both environments as one status report."""
-    envs = {env: Warehouse.open(spark, warehouse_dir, env=env) for env in ENVS}
+    """All seven check families as one status report.
+
+    The folder holds production tables under their names and those of uat with ``uat_``
+    before them; the checks of uat cover the tables it has.
+    """
+    prod = Warehouse.open(spark, warehouse_dir, env=ENV)
+    uat = dataclasses.replace(prod, env="uat", layout="uat_{name}.parquet")
     run_dir = work_path(spark, "audit_runs", fresh=True)
-    return warehouse_audit(spark, envs, run_dir, run_stamp())
+    return warehouse_audit(spark, {"uat": uat, "prod": prod}, run_dir, run_stamp(),
+                           catalog=CatalogSnapshot.read(prod))
 
 

@@ -1,9 +1,8 @@
 """Streaming reports: a satellite's files are read as a stream and the results kept in a table.
 
 Each job runs its query until the files present are consumed (an available-now
-trigger), with its checkpoint and result table in a new folder below the shared
-folder, and returns the result table. Started again on the same folders, the
-same query would resume from its checkpoint and pick up only new files.
+trigger) and returns the result table. Progress and results are kept in one folder
+per warehouse and job, so a job that is started again reads only new files.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_path
+from ..session import warehouse_path
 from ..sources.warehouse import Warehouse
 from ..streaming import loads as L
 from ..streaming.upsert_log import UpsertLog
@@ -21,18 +20,10 @@ ENTITY = ["h_person_sid", "record_owner"]
 VERSION = ["effective_start_dt", "load_dt", "hash_id"]
 STATE_COLS = ["record_source_person_id", "first_name", "last_name", "effective_start_dt",
               "effective_end_dt", "load_dt", "hash_id"]
-STATE_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Files per micro-batch: a backlog is consumed in bounded batches, each committed on its own.
 FILES_PER_BATCH = 1000
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    """Prefer the RocksDB state store: per-key state can outgrow executor memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBacked" in (spark.conf.get(key) or ""):
-        spark.conf.set(key, STATE_ROCKSDB)
-
-
 def _stream(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     return Warehouse.open(spark, warehouse_dir).stream(table, files_per_batch=FILES_PER_BATCH)
 
@@ -47,8 +38,7 @@ def run_load_volume(spark: SparkSession, rows: DataFrame, folder: str) -> Upsert
 
 def stream_load_volume(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows loaded per load date, source and owner, counted as the profile satellite streams in."""
-    _use_rocksdb(spark)
-    folder = work_path(spark, "streams", "load_volume", fresh=True)
+    folder = warehouse_path(spark, warehouse_dir, "streams", "load_volume")
     return run_load_volume(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                            folder).read(spark)
 
@@ -62,8 +52,7 @@ def run_hash_duplicates(spark: SparkSession, rows: DataFrame, folder: str) -> Up
 
 def stream_hash_duplicates(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Row-hash values seen more than once while the case satellite streams in."""
-    _use_rocksdb(spark)
-    folder = work_path(spark, "streams", "hash_duplicates", fresh=True)
+    folder = warehouse_path(spark, warehouse_dir, "streams", "hash_duplicates")
     return run_hash_duplicates(spark, _stream(spark, warehouse_dir, "sat_person_condition"),
                                folder).read(spark)
 
@@ -77,8 +66,7 @@ def run_late_loads(spark: SparkSession, rows: DataFrame, folder: str) -> UpsertL
 
 def stream_late_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per owner: versions loaded more than a day after taking effect, as the profiles stream in."""
-    _use_rocksdb(spark)
-    folder = work_path(spark, "streams", "late_loads", fresh=True)
+    folder = warehouse_path(spark, warehouse_dir, "streams", "late_loads")
     return run_late_loads(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                           folder).read(spark)
 
@@ -95,6 +83,6 @@ def run_current_state(spark: SparkSession, rows: DataFrame, folder: str) -> Upse
 
 def current_state_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Current-state table of vault persons, one row per entity, upserted batch by batch."""
-    folder = work_path(spark, "streams", "current_state", fresh=True)
+    folder = warehouse_path(spark, warehouse_dir, "streams", "current_state")
     return run_current_state(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                              folder).read(spark)

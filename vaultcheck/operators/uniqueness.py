@@ -16,27 +16,14 @@ from ..functions.columns import col_list, comparable
 from .vault import END, OWNER
 
 
-# Largest number of duplicated keys broadcast to pick out their rows; beyond it every
-# row is grouped whole instead.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def at_most(df: DataFrame, n: int) -> bool:
-    """Whether ``df`` has at most ``n`` rows, reading no more than ``n + 1`` of them."""
-    return df.limit(n + 1).count() <= n
-
-
 def duplicate_groups(df: DataFrame, keys: str | Iterable[str], distinct_rows: bool = True,
-                     count_col: str = "row_cnt",
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                     count_col: str = "row_cnt") -> DataFrame:
     """Key values occurring in more than one row, with their row count.
 
     With ``distinct_rows`` it also gives ``distinct_row_cnt``, the number of
     distinct whole rows (NULL equal to NULL) among them: 1 means reloaded copies,
     more means different rows share the key. Duplicated keys are found first from
-    the key columns alone; when there are at most ``broadcast_limit`` of them they
-    are broadcast to select their rows, so only those rows are shuffled whole.
-    Otherwise every row is grouped whole. Either way each level is pre-aggregated.
+    the key columns alone and select their rows, so only those rows are grouped whole.
     """
     keys = col_list(keys)
     per_key = (df.groupBy(*keys).agg(F.count("*").alias(count_col))
@@ -44,10 +31,9 @@ def duplicate_groups(df: DataFrame, keys: str | Iterable[str], distinct_rows: bo
     if not distinct_rows:
         return per_key
     rows = comparable(df)
-    if at_most(per_key, broadcast_limit):
-        dup = F.broadcast(per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
-        cond = [rows[k].eqNullSafe(dup[f"_k_{k}"]) for k in keys]
-        rows = rows.join(dup, reduce(lambda a, b: a & b, cond), "left_semi")
+    dup = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = [rows[k].eqNullSafe(dup[f"_k_{k}"]) for k in keys]
+    rows = rows.join(dup, reduce(lambda a, b: a & b, cond), "left_semi")
     per_row = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
     return (per_row.groupBy(*keys)
                    .agg(F.sum("_n").cast("bigint").alias(count_col),

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
@@ -128,10 +129,10 @@ def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of
     layout = layout if layout is not None else catalog_layout(catalog, only=tables)
     spark = catalog.columns.sparkSession
     parts = []
-    for t in sorted(x for x in layout if x in tables):
-        cols, key = layout[t]
-        if START not in cols or len(key) < min_key_columns:
-            continue
+    eligible = [t for t, (cols, key) in sorted(layout.items())
+                if t in tables and START in cols and len(key) >= min_key_columns]
+    for t in eligible:
+        key = layout[t][1]
         df = tables[t]
         entity = [k for k in key if k not in (START, END, LOAD)]
         load = F.col(LOAD) if LOAD in df.columns else F.lit(None).cast("timestamp_ntz")
@@ -141,7 +142,10 @@ def temporal_audit(tables: dict[str, DataFrame], catalog: CatalogSnapshot, as_of
     if not parts:
         return literal_frame(spark, [], TEMPORAL_AUDIT_SCHEMA)
     stacked = reduce(DataFrame.unionByName, parts)
-    return T.temporal_summary(stacked, ["table_name", "_entity"], as_of, by=["table_name"])
+    found = T.temporal_summary(stacked, ["table_name", "_entity"], as_of, by=["table_name"])
+    # A table without rows has no faults, and still its row.
+    return literal_frame(spark, [(t,) for t in eligible], "table_name string").join(
+        found, "table_name", "left").fillna(0).select(*TEMPORAL_AUDIT_SCHEMA.names)
 
 
 # ------------------------------------------------------------------ reconciliation
@@ -189,6 +193,21 @@ def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
                            *RECON_METRICS, "mismatched_cols", notes.alias("notes")))
 
 
+def available_cases(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> list[ReconCase]:
+    """The cases whose tables the warehouse holds; an error if there are none."""
+    found = []
+    for case in cases:
+        try:
+            case.build(wh)
+            found.append(case)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    if not found:
+        raise ValueError(f"no reconciliation case finds its tables in {wh.env}")
+    return found
+
+
 def reconciliation(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> DataFrame:
     """Every case's metrics, one row per case.
 

@@ -62,14 +62,17 @@ def person_source(wh: Warehouse, convert_death: bool = True) -> DataFrame:
     """Replica persons as the vault names their columns; the death time becomes a date."""
     p = wh.table("src_person")
     death = F.to_date("date_of_death") if convert_death else F.col("date_of_death")
-    return p.select(F.col("id").alias("record_source_person_id"), "first_name", "last_name",
-                    "birth_date", death.alias("death_date"))
+    columns = {"id": F.col("id").alias("record_source_person_id"), "first_name": F.col("first_name"),
+               "last_name": F.col("last_name"), "birth_date": F.col("birth_date"),
+               "date_of_death": death.alias("death_date")}
+    # A column that the stored table lacks is left out, for the type check to report.
+    return p.select(*[column for name, column in columns.items() if name in p.columns])
 
 
 def person_target(wh: Warehouse) -> DataFrame:
     """Current case-system persons of the owning unit, as the same five columns."""
     prof = provenance_scope(current_rows(wh.table("sat_person_profile")), CASE_SOURCE, CASE_OWNER)
-    return prof.select(*PERSON_COLS)
+    return prof.select(*[c for c in PERSON_COLS if c in prof.columns])
 
 
 def person_pair(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -78,8 +81,9 @@ def person_pair(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def person_type_pair(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The person pair as first written: death time unconverted, birth country on the target."""
-    target = wh.table("sat_person_profile").select(*PERSON_COLS, "birth_country")
-    return person_source(wh, convert_death=False), target
+    target = wh.table("sat_person_profile")
+    return person_source(wh, convert_death=False), target.select(
+        *[c for c in (*PERSON_COLS, "birth_country") if c in target.columns])
 
 
 def windowed_person_pair(wh: Warehouse, as_of: dt.date = WINDOW_AS_OF, days: int = 30,

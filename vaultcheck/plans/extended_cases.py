@@ -152,8 +152,10 @@ def lab_results(wh: Warehouse, filter_after: bool = True) -> tuple[DataFrame, Da
     if not filter_after:
         lab, test = current_rows(lab), current_rows(test)
     walked = (case.join(link, ["h_person_condition_sid", OWNER])
-                  .join(lab.withColumnRenamed(END, "_lab_end"), ["h_lab_sid", OWNER], "left")
-                  .join(lab_link, ["h_lab_sid", OWNER], "left")
+                  .join(lab.withColumnRenamed(END, "_lab_end").withColumn("_lab", F.col("h_lab_sid")),
+                        ["h_lab_sid", OWNER], "left")
+                  # Tests belong to the lab's own row: a lab without one has none.
+                  .join(lab_link.withColumnRenamed("h_lab_sid", "_lab"), ["_lab", OWNER], "left")
                   .join(test.withColumnRenamed(END, "_test_end"), ["h_labtest_sid", OWNER],
                         "left"))
     if filter_after:

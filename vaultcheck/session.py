@@ -9,6 +9,7 @@ is the only machine.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -25,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove a checkpoint's files once its data is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Per-key state of streams can outgrow executor memory; this store keeps it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -44,7 +48,8 @@ def build_session(master: str | None = None, app_name: str = "vaultcheck",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -68,9 +73,26 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def storage_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same in every session.
+
+    Spark's own checkpoint folder has a new name in each session, so what must outlive one
+    (histories, reports, stream progress) is kept beside it.
+    """
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    return configured or shared_dir(spark)
+
+
+def warehouse_path(spark: SparkSession, warehouse_dir: str, *parts: str) -> str:
+    """A lasting path for one warehouse's results."""
+    key = hashlib.sha1(warehouse_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, *parts, key)
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path below the shared folder; ``fresh`` adds a unique leaf for one run."""
-    root = shared_dir(spark).rstrip("/")
+    """A path below the storage root; ``fresh`` adds a unique leaf for one run."""
+    root = storage_root(spark).rstrip("/")
     path = "/".join([root, "vaultcheck", *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"

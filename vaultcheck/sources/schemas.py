@@ -66,7 +66,5 @@ SCHEMAS: dict[str, StructType] = {
                              ("table_name", S), ("view_definition", S)),
 }
 
-VAULT_TABLES = ("sat_person_profile", "sat_person_address", "sat_person_condition",
-                "sat_condition", "link_person_condition")
 SOURCE_TABLES = ("src_person", "src_person_address", "src_person_condition", "src_condition")
 CATALOG_TABLES = ("catalog_columns", "catalog_key_usage", "catalog_views")

@@ -55,6 +55,17 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.load(self.path(name))
 
+    def names(self) -> list[str]:
+        """Names of the tables that this environment holds."""
+        if self.database is not None:
+            return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        before, after = self.layout.split("{name}")
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        store = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [f.getPath().getName() for f in store.listStatus(folder)]
+        return sorted(f[len(before):len(f) - len(after)] for f in found
+                      if f.startswith(before) and f.endswith(after))
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
