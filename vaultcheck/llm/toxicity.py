@@ -145,7 +145,7 @@ def _vector(text: str | None, terms: Terms, idf: np.ndarray) -> dict[int, float]
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   label: str = "toxic", examples: int = EXAMPLES) -> DataFrame:
+                   label: str = "toxic", examples: int = EXAMPLES, with_rows: bool = False) -> DataFrame:
     """A toxicity score for every document.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted``
@@ -153,7 +153,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_i
     Examples are at most ``examples`` labelled rows, chosen by a hash of their ids, never those
     held out. Document frequencies cover all documents. Texts that share no telling term with an
     example, NULL and empty ones included, get the share of toxic examples among their like.
-    Rows that repeat an id, and labels that are NULL, are no examples.
+    Labels that are NULL or contradict each other are no examples. ``with_rows`` adds each input row
+    as the struct ``document``, so that filtering by score needs no join.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -203,8 +204,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_i
         return pd.DataFrame(out, columns=["score", "evidence"])
 
     udf = F.pandas_udf(scored, "score double, evidence array<struct<doc_id:bigint,cosine:double,toxic:int>>")
-    return texts.select("doc_id", is_held_out("doc_id").alias("held_out"), udf("text").alias("s")).select(
-        "doc_id", "held_out", "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence")
+    row = [F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")] if with_rows else []
+    return documents.select(F.col(doc_id).alias("doc_id"), is_held_out(doc_id).alias("held_out"), udf(text).alias("s"), *row).select(
+        "doc_id", "held_out", "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence",
+        *["document"] * with_rows)
 
 
 def _vectors(texts: DataFrame, terms: Terms, idf: np.ndarray) -> DataFrame:
