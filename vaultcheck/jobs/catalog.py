@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import declared as S
 from ..operators import drift as D
 from ..session import warehouse_path
 from ..sources.catalog import CatalogSnapshot
@@ -85,3 +89,24 @@ def view_definition_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     path = warehouse_path(spark, warehouse_dir, "reports", "view_definitions")
     report_export(out, path)
     return out
+
+
+def broken_views(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Business views that name vault tables or columns their own environment lacks."""
+    catalog = _snapshot(spark, warehouse_dir)
+    return S.broken_references(catalog.views, catalog.columns)
+
+
+def declared_schema_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Stored vault tables of both environments that depart from their catalogs.
+
+    Tables are read with the types they are stored in; those of uat have ``uat_`` before their names.
+    """
+    catalog = _snapshot(spark, warehouse_dir)
+    prod = dataclasses.replace(Warehouse.open(spark, warehouse_dir), schemas={})
+    parts = []
+    for env, wh in {LEFT: dataclasses.replace(prod, env=LEFT, layout="uat_{name}.parquet"), RIGHT: prod}.items():
+        columns = catalog.env(env).columns
+        listed = {r[0] for r in columns.where(F.col("table_name").isin(wh.names())).select("table_name").distinct().collect()}
+        parts.append(S.declared_faults(wh.tables(*sorted(listed)), columns).select(F.lit(env).alias("env"), "*"))
+    return reduce(DataFrame.unionByName, parts)

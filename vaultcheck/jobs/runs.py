@@ -22,13 +22,14 @@ from ..functions.columns import literal_frame
 from ..functions.time import ntz, run_stamp
 from ..operators import drift as D
 from ..plans import audits as A
+from ..plans.sql_cases import SqlCase, isolated, run_sql_case
 from ..session import warehouse_path, work_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import (history_append, history_read, history_schema, report_export,
                                run_rows, stamp)
 from ..sources.history import run_id as history_run_id
 from ..sources.warehouse import Warehouse
-from .integrity import AUDIT_AS_OF
+from .integrity import AUDIT_AS_OF, FRESHNESS_AS_OF
 
 ENV = "prod"
 ENVS = ("uat", "prod")
@@ -309,3 +310,36 @@ def warehouse_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
                            catalog=CatalogSnapshot.read(prod))
 
 
+ADDRESS_CASE = SqlCase(
+    "epitrax", "person addresses by id",
+    "SELECT id AS address_id, city, postal_code FROM src_person_address "
+    "WHERE CAST(created_at AS DATE) BETWEEN '{start_time}' AND '{end_time}'",
+    "SELECT record_source_person_address_id AS address_id, city, postal_code FROM sat_person_address "
+    "WHERE effective_end_dt IS NULL AND CAST(load_dt AS DATE) BETWEEN '{start_time}' AND '{end_time}'",
+    "city and postal code of every address")
+
+
+def sql_case_report(spark: SparkSession, envs: dict[str, Warehouse], case: SqlCase, history: str,
+                    as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """A case given as two SQL texts, in every environment, with and without its look-back window.
+
+    Each environment's rows are appended to the history on their own.
+    """
+    parts = []
+    for env, wh in envs.items():
+        own = isolated(dataclasses.replace(wh, env=env))
+        rows = reduce(DataFrame.unionByName, [run_sql_case(own, case, as_of, use) for use in (True, False)])
+        stamped = stamp(rows, env, run_ts)
+        history_append(stamped, history, run_ts)
+        parts.append(run_rows(spark, history, history_schema(stamped.schema), env, run_ts).select(*stamped.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sql_case_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The address case written as SQL, in both environments, appended to the history of such cases."""
+    prod = Warehouse.open(spark, warehouse_dir, env=ENV)
+    uat = dataclasses.replace(prod, env="uat", layout="uat_{name}.parquet")
+    history = f"{_history_root(spark, warehouse_dir)}/sql_cases"
+    return sql_case_report(spark, {"uat": uat, "prod": prod}, ADDRESS_CASE, history, FRESHNESS_AS_OF, run_stamp()).select(
+        "env", "use_time_interval", "source_cnt", "target_cnt", "diff_cnt", "completion_pct", "rows_diff_values_cnt",
+        "target_only_cnt")

@@ -88,3 +88,30 @@ def weighted(flag_first, flag_copies) -> F.Column:
     first = F.when(F.coalesce(flag_first, F.lit(False)), 1).otherwise(0)
     rest = F.when(F.coalesce(flag_copies, F.lit(False)), F.col(COPIES) - 1).otherwise(0)
     return first + rest
+
+
+def with_next(df: DataFrame, entity: Iterable[str], order: str, name: str,
+              partitions: int | None = None) -> DataFrame:
+    """``df`` with the entity's next value of ``order`` as column ``name``, NULL for its last row.
+
+    Rows are unique in (entity, ``order``) and ``order`` is never NULL. They are range-partitioned
+    like version tuples, so an entity of any size is spread over tasks; the last row of an entity in
+    a partition takes the first value of the following one.
+    """
+    spark, entity = df.sparkSession, list(entity)
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*entity, order]])
+                .withColumn("_pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    within = Window.partitionBy("_pid", *entity).orderBy(order)
+    # One row per range partition.
+    first = ranged.groupBy("_pid").agg(F.min(F.struct(*entity, order)).alias("_first"))
+    carry = first.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_carry"))
+    same_entity = F.col("_carry").isNotNull()
+    for c in entity:
+        same_entity = same_entity & F.col(c).eqNullSafe(F.col("_carry")[c])
+    following = F.coalesce("_lead", F.when(same_entity, F.col("_carry")[order]))
+    return (ranged.withColumn("_lead", F.lead(order).over(within))
+                  .join(F.broadcast(carry), "_pid", "left")
+                  .select(*df.columns, following.alias(name)))
