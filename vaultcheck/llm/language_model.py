@@ -109,6 +109,22 @@ def _dense(sums: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The end and the most frequent words of ``word`` and ``n``, of equal ones the first.
+
+    Every task would hand over ``limit`` rows of its own, so words too rare to be among them are left
+    out first, by a histogram of the counts' magnitudes.
+    """
+    size = F.floor(F.log2("n") * 16).cast("int")
+    seen, least = 0, 0
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        seen, least = seen + r["count"], r["size"]
+        if seen >= limit:
+            break
+    end = F.col("word") == F.lit(END)
+    return counts.where(end | (size >= least)).orderBy(~end, F.desc("n"), "word").limit(limit)
+
+
 def score_texts(documents: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The log10 probability of every text, learned from those for which ``held_out`` is not true.
 
@@ -138,7 +154,7 @@ def score_texts(documents: DataFrame, held_out: Column, doc_id: str = "doc_id",
         F.sum("n").alias("n")).checkpoint()
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The end comes first, so that it always has an id once there is a training text.
-    frequent = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = most_frequent(counts, FREQUENT).toPandas()
     frequency = frequent["n"].to_numpy(np.float64)
     places = spark.sparkContext.broadcast({bytes(word): at for at, word in enumerate(frequent["word"], 1)})
 
