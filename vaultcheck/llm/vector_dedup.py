@@ -97,7 +97,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id"
     distinct = rows.where("v is not null and vec_id is not null").groupBy("v").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
-    picked = distinct.orderBy(F.xxhash64("id")).limit(sample).select("v", F.size("v").alias("size")).toPandas()
+    # The smallest hashes lie below this bound, so that tasks do not hand over ``sample`` vectors each.
+    share = min(1.0, (sample + 8 * sample**0.5) / max(distinct.count(), 1))
+    place = F.xxhash64("id")
+    picked = distinct.where(place <= F.lit(int(-(2**63) + share * (2**64 - 2**12)))).orderBy(place).limit(sample).select(
+        "v", F.size("v").alias("size")).toPandas()
     forests = {size: grow_forest(_unit(part["v"]), least, trees) for size, part in picked.groupby("size")}
     shipped = spark.sparkContext.broadcast(forests)
 
