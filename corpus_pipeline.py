@@ -29,8 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id. Repeated rows count once."""
-    return _without(docs, near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near-duplicates, that with the smallest id. Repeated rows count once.
+
+    Texts that share four fifths of their word shingles are near-duplicates.
+    """
+    return _without(docs, near_duplicates(docs, percent=80, band=4).where("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

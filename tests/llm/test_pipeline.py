@@ -23,3 +23,11 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted((r["doc_id"] or 0) for r in found) == [0, 1, 4, 5]
     assert all(len(r["ids"]) == 4 * r["n_tokens"] for r in found)
+
+
+def test_near_copies_from_four_fifths_are_dropped(spark, tmp_path):
+    text = [f"w{i}" for i in range(120)]
+    # Each changed word changes five of 116 shingles: similarities of 106/126 and 101/131.
+    near, far = ([f"x{i}" if i in at else word for i, word in enumerate(text)] for at in ((40, 80), (30, 60, 90)))
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()) == [1, 3]

@@ -128,7 +128,8 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: shingle_hashes(word_hashes(text), SHINGLE_WORDS).tobytes())
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text",
+                    band: int = BAND) -> DataFrame:
     """Each document's set size and group of near-duplicates.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of at
@@ -138,7 +139,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     that repeat an id are the same document, also with different texts; rows without an id belong
     to the group of their text, or to none if no equal text has an id.
 
-    Candidates are missed with a probability of about 1 in 80,000 for a pair at the threshold.
+    Candidates share ``band`` registers in a row. At 85 percent and six registers, a pair at the
+    threshold is missed with a probability of about 1 in 80,000; lower thresholds need narrower bands
+    (at 80 percent, six registers miss 1 in 1,500 and four 1 in 100 million).
     """
     shared_dir(documents.sparkSession)
     sketch = F.pandas_udf(_sketched, "n_shingles long, set_id binary, registers binary")
@@ -149,9 +152,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     distinct = distinct.where("id is not null")
 
-    width = 2 * BAND
-    keys = F.array(*[F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
-                     for band in range(REGISTERS // BAND)])
+    width = 2 * band
+    keys = F.array(*[F.xxhash64(F.lit(at), F.substring("registers", at * width + 1, width))
+                     for at in range(REGISTERS // band)])
     bands = distinct.select("id", F.explode(keys).alias("key"))
     shared = bands.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     candidates = bands.join(shared, "key").where("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
