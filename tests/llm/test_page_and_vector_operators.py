@@ -55,6 +55,16 @@ def test_page_text_leaves_out_what_is_not_the_article():
     assert page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_layout_classes_do_not_drop_the_article():
+    article = "The article's own text, longer than what stands around it."
+    for start in ("<div class='content has-sidebar'>", "<article class='post comments-open'>", "<main class='no-sidebar'>",
+                  "<article class='widget'>", "<div class='sidebar'><article>", "<div id='notice'>", "<span class='promo'>"):
+        assert page_text(f"<body><div class='cookie-banner'>Biscuits?</div>{start}<p>{article}</p>") == article, start
+    comments = "<li><article class='comment'><p>I read this and disagree.</p></article></li>" * 9
+    assert page_text(f"<main><p>{article}</p><section id='comment-list'><ul>{comments}</ul></section></main>") == article
+    assert page_text(f"<p>{article} <span class='share'>Tell others</span></p><div class='site-footer'>Us</div>") == article
+
+
 def test_template_text_is_learned_per_host(spark):
     page = lambda n, extra: f"<body><div><p>{extra}</p><p>article {n} text, longer than notices are</p><p>more of {n}</p></div></body>"
     rows = [(i, "http://one.example/x", page(i, "We use biscuits")) for i in range(30)]
