@@ -78,6 +78,15 @@ def test_template_text_is_learned_per_host(spark):
     assert extract_text(pages(spark, [])).count() == 0
 
 
+def test_short_pages_do_not_hide_the_template(spark):
+    page = lambda n: f"<body><div><p>We use biscuits</p><p>article {n} text, longer than notices are</p></div></body>"
+    rows = [(i, "http://short.example/x", page(i)) for i in range(9)]
+    rows += [(10, "http://short.example/x", None), (11, "http://short.example/x", "<nav>Menu</nav>")]
+    found = {r["page_id"]: r["text"] for r in extract_text(pages(spark, rows)).collect()}
+    assert all(found[i] == f"article {i} text, longer than notices are" for i in range(9))
+    assert found[10] == found[11] == ""
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((60, 24))
