@@ -87,6 +87,14 @@ def test_short_pages_do_not_hide_the_template(spark):
     assert found[10] == found[11] == ""
 
 
+def test_parts_of_a_host_tell_its_template_together(spark, monkeypatch):
+    monkeypatch.setattr("vaultcheck.llm.html_text.PAGES_PER_TASK", 10)
+    page = lambda n: f"<body><div><p>We use biscuits</p><p>article {n} text, longer than notices are</p></div></body>"
+    rows = [(i, "http://copies.example/x", page(i % 40)) for i in range(400)]
+    found = {r["page_id"]: r["text"] for r in extract_text(pages(spark, rows)).collect()}
+    assert all(found[i] == f"article {i % 40} text, longer than notices are" for i in range(400))
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((60, 24))
