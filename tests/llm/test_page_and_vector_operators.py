@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultcheck.llm.html_text import extract_text, page_text
-from vaultcheck.llm.license_scan import file_licenses
+from vaultcheck.llm.license_scan import MENTION, TEMPLATES, file_licenses, license_texts
 from vaultcheck.llm.sharding import assign_shards, lookup_table
 from vaultcheck.llm.vector_dedup import near_vectors
 from vaultcheck.llm.warc import archive_records, read_archives, write_archives
@@ -148,3 +148,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert found == {0: ("MIT", "p/LICENSE"), 1: ("MIT", "p"), 2: ("Apache-2.0", "p/a/own.py"), 3: ("GPL-3.0", "p/q/COPYING"),
                      4: ("GPL-3.0", "p/q"), 5: (None, None), 6: (None, None), 7: (None, None), 8: ("MIT", "p")}
     assert file_licenses(files.limit(0)).count() == 0
+
+
+def test_licences_are_told_apart_by_name_and_version(spark):
+    gnu = """/* Copyright (C) 2020 Somebody
+ *
+ * This {0} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {1} Public License as published by
+ * the Free Software Foundation, either version {2} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}"""
+    cases = [(gnu.format("program", "General", 3), "GPL-3.0"), (gnu.format("program", "General", 2), "GPL-2.0"),
+             (gnu.format("library", "Lesser General", "2.1"), "LGPL-2.1"), ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+             ("# SPDX-License-Identifier: GPL-2.0", "GPL-2.0"), ("// SPDX-License-Identifier: Made-Up-7", None),
+             ("Licensed under the Made Up License", None), ("Released under the MIT License. Then other words follow " * 3, "MIT")]
+    rows = [(i, f"{i}/file.c", text) for i, (text, _) in enumerate(cases)]
+    texts = license_texts()
+    rows += [(100 + i, f"{100 + i}/LICENSE", "Copyright 2020 Somebody\n\n" * (i % 2) + text) for i, (_, text) in enumerate(texts)]
+    files = spark.createDataFrame(rows, "license_id long, path string, text string")
+    found = {r["license_id"]: r["license"] for r in file_licenses(files, keep=("license_id",)).collect()}
+    assert [found[i] for i in range(len(cases))] == [license_ for _, license_ in cases]
+    assert [found[100 + i] for i in range(len(texts))] == [name for name, _ in texts]
+    assert all(MENTION.search(text) for _, text in TEMPLATES)
