@@ -31,3 +31,14 @@ def test_near_copies_from_four_fifths_are_dropped(spark, tmp_path):
     near, far = ([f"x{i}" if i in at else word for i, word in enumerate(text)] for at in ((40, 80), (30, 60, 90)))
     docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
+def test_each_text_is_judged_on_its_own(spark, tmp_path):
+    text, other, passage = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wob")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, text), (5, text + " more"), (5, other), (None, text), (7, passage), (7, "clean"), (None, passage + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == {(1, text), (5, other), (7, passage), (7, "clean")}
+    found = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == set(rows[:4]) | {(7, "clean")}
