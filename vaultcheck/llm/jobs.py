@@ -11,6 +11,7 @@ from ..session import work_path
 from .bpe import encode_texts
 from .decontamination import benchmark_hits
 from .html_text import extract_text
+from .inner_product_search import top_products
 from .language_model import score_texts
 from .near_dedup import near_duplicates
 from .sharding import assign_shards
@@ -57,6 +58,12 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors(table(spark, folder, "embeddings"))
 
 
+def nearest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten with the largest inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Link all documents whose shingles are 85 % the same."""
     return near_duplicates(table(spark, folder, "documents"))
