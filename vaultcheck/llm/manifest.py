@@ -11,6 +11,7 @@ leaf to the root, appends the siblings, and hashes them together with what was r
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ WITH RECURSIVE climb(id, leaf, tree, run, node, folded, siblings) AS (
     SELECT c.id, c.leaf, c.tree, c.run, n.parent, {fold_next}, {append_next}
     FROM climb c JOIN {nodes} n ON c.run = n.run AND c.node = n.node
 )
-SELECT id, leaf, tree, folded, siblings FROM climb WHERE node.tree = {top} AND node.level = {height}
+SELECT id, leaf, tree, folded, sha2(lower(hex(siblings)), 256) AS proof FROM climb WHERE node.tree = {top} AND node.level = {height}
 """
 FOLD = ("aggregate({way}siblings, {start}, (h, s) -> "
         "unhex(sha2(concat(lower(hex(s.before)), lower(hex(h)), lower(hex(s.after))), 256)))")
@@ -40,6 +41,7 @@ APPEND = "aggregate({way}siblings, {start}, (all, s) -> concat(all, s.before, s.
 
 # Only a root stands above all rows of its tree.
 IS_ROOT = "last - first + 1 = rows_below"
+ROOT = ["tree", "level", "hash", "first", "last"]
 SIBLINGS = pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))
 LINK = pa.struct([("tree", pa.int64()), ("level", pa.int32()), ("place", pa.int64())])
 
@@ -116,16 +118,23 @@ def _grow(rows: pa.Table, levels: int) -> pa.Table:
     return pa.concat_tables([linked, pa.table([pa.array(added.get(f.name, [None] * count), f.type) for f in fields], fields)])
 
 
-def _write_tree(nodes: DataFrame, largest: int, path: str, levels: int) -> None:
-    """Write trees with at most ``largest`` leaves, ``levels`` at a time."""
+def _write_tree(nodes: DataFrame, largest: int, path: str, name: str, levels: int) -> DataFrame:
+    """Write trees with at most ``largest`` leaves, ``levels`` at a time, and return their roots.
+
+    Everything above the leaves' own rows lies in one small folder, which Spark can send to all tasks.
+    """
+    roots = []
     for step in range(max(1, -(-_height(largest) // levels))):
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema.fields)
         grown = nodes.withColumn("_run", F.floor(F.col("place") / FAN ** levels)).groupBy("tree", "_run").applyInArrow(
             lambda rows: _grow(rows.drop_columns(["_run"]), levels),
             f"{fields}, siblings array<struct<before:binary,after:binary>>, parent struct<tree:long,level:int,place:long>")
-        grown.write.parquet(f"{path}/step={step}")
-        nodes = nodes.sparkSession.read.parquet(f"{path}/step={step}").where(
-            f"parent is null and not ({IS_ROOT})").select(*nodes.columns)
+        written = f"{path}/leaves" if (name, step) == ("groups", 0) else f"{path}/nodes/part={name}{step}"
+        grown.write.parquet(written)
+        open_ends = nodes.sparkSession.read.parquet(written).where("parent is null")
+        roots.append(open_ends.where(IS_ROOT).select(*ROOT))
+        nodes = open_ends.where(f"not ({IS_ROOT})").select(*nodes.columns)
+    return reduce(DataFrame.union, roots)
 
 
 def write_manifest(rows: DataFrame, path: str, columns: list[str], key: str = "doc_id", group: str = "source",
@@ -147,15 +156,10 @@ def write_manifest(rows: DataFrame, path: str, columns: list[str], key: str = "d
         "id", "received", "hash", "tree", F.lit(0).alias("level"), (F.col("number") - F.col("start")).alias("place"), "size",
         F.col("size").alias("rows_below"), F.col("number").alias("first"), F.col("number").alias("last"))
     largest, count, total = groups.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    _write_tree(leaves, largest, f"{path}/groups", levels)
-    _write_tree(group_roots(spark, path).select(
+    roots = _write_tree(leaves, largest, path, "groups", levels)
+    _write_tree(roots.select(
         F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("level"), F.col("tree").alias("place"), F.lit(count).alias("size"),
-        F.lit(total).alias("rows_below"), "hash", "first", "last"), count, f"{path}/top", levels)
-
-
-def group_roots(spark: SparkSession, path: str) -> DataFrame:
-    """The root of each group's tree."""
-    return spark.read.parquet(f"{path}/groups").where(f"parent is null and {IS_ROOT}")
+        F.lit(total).alias("rows_below"), "hash", "first", "last"), count, path, "top", levels)
 
 
 def verify_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -166,15 +170,14 @@ def verify_manifest(spark: SparkSession, path: str) -> DataFrame:
     (whether that is the root). Hashes are lower-case hex. A dataset without rows gives none.
     """
     shared_dir(spark)
-    top = spark.read.parquet(f"{path}/top").where(f"parent is null and {IS_ROOT}").select("level", "hash").first()
-    height, root = top or (0, b"")
+    roots = reduce(DataFrame.union, [spark.read.parquet(f"{path}/{part}").where(f"parent is null and {IS_ROOT}").select(*ROOT)
+                                     for part in ("leaves", "nodes")])
+    height, root = roots.where(F.col("tree") == TOP).select("level", "hash").first() or (0, b"")
     run = lambda column: F.floor(F.col(column) / SPREAD)
-    stored = spark.read.parquet(f"{path}/groups").where("parent is not null")
-    leaves = stored.where("level = 0").withColumn("run", run("first"))
+    leaves = spark.read.parquet(f"{path}/leaves").where("parent is not null").withColumn("run", run("first"))
     # The root of a single group is linked to itself.
-    nodes = stored.where("level > 0").unionByName(spark.read.parquet(f"{path}/top"), allowMissingColumns=True).where(
-        "size(siblings) > 0").select(F.struct("tree", "level", "place").alias("node"), "siblings", "parent",
-                                     F.explode(F.sequence(run("first"), run("last"))).alias("run"))
+    nodes = spark.read.parquet(f"{path}/nodes").where("size(siblings) > 0").select(
+        F.struct("tree", "level", "place").alias("node"), "siblings", "parent", F.explode(F.sequence(run("first"), run("last"))).alias("run"))
     text = CLIMB.replace("{top}", str(TOP)).replace("{height}", str(height))
     for name, step, way, start in (("fold_received", FOLD, "", "received"), ("append_first", APPEND, "", "CAST('' AS BINARY)"),
                                    ("fold_next", FOLD, "n.", "c.folded"), ("append_next", APPEND, "n.", "c.siblings")):
@@ -187,8 +190,8 @@ def verify_manifest(spark: SparkSession, path: str) -> DataFrame:
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     as_hex = lambda column: F.lower(F.hex(column))
-    subroots = group_roots(spark, path).select("tree", as_hex("hash").alias("subroot"))
+    subroots = roots.select("tree", as_hex("hash").alias("subroot"))
     return climbed.join(subroots, "tree").select(
         "id", as_hex("leaf").alias("leaf"), "subroot", as_hex(F.lit(root)).alias("root"),
-        F.sha2(as_hex("siblings").cast("binary"), 256).alias("proof_sha256"), as_hex("folded").alias("folded_root"),
+        F.col("proof").alias("proof_sha256"), as_hex("folded").alias("folded_root"),
         (F.col("folded") == F.lit(root)).alias("verified"))
