@@ -1,8 +1,8 @@
 """Catalog snapshots built from DataFrame schemas and from a Spark catalog."""
 
 from vaultcheck.operators import drift as D
-from vaultcheck.sources.catalog import (snapshot_from_frames, snapshot_from_spark_catalog,
-                                        union_snapshots)
+from vaultcheck.sources.catalog import snapshot_from_frames, union_snapshots
+from vaultcheck.sources.live import snapshot_from_spark_catalog
 
 
 def test_snapshot_from_frames_feeds_the_drift_checks(spark):
@@ -27,7 +27,7 @@ def test_snapshot_from_spark_catalog(spark, tmp_path):
     spark.sql(f"CREATE TABLE {db}.link_y (h string) USING parquet")
     spark.sql(f"CREATE OR REPLACE VIEW {db}.v_x AS SELECT h FROM {db}.sat_x")
     spark.range(1).createOrReplaceTempView("temporary_view_is_ignored")
-    snap = snapshot_from_spark_catalog(spark, db, "prod")
+    snap = snapshot_from_spark_catalog(spark, {"prod": db})
     cols = {(r.table_name, r.column_name): r.ordinal_position for r in snap.columns.collect()}
     assert cols[("sat_x", "load_dt")] == 3 and ("link_y", "h") in cols
     pks = {r.table_name: r.pk_cols for r in D.primary_keys(snap).collect()}

@@ -94,44 +94,6 @@ def snapshot_from_frames(spark: SparkSession, env: str, frames: dict[str, DataFr
 PRIMARY_KEY_PROPERTY = "vaultcheck.primary_key"
 
 
-def snapshot_from_spark_catalog(spark: SparkSession, database: str, env: str,
-                                key_property: str = PRIMARY_KEY_PROPERTY) -> CatalogSnapshot:
-    """Snapshot one database of a Spark catalog.
-
-    Columns come from the catalog in column order; a table's primary key from the
-    table property ``key_property`` (comma-separated column names, in key order),
-    since Spark's file tables take no key constraint; views and their texts from
-    ``DESCRIBE TABLE EXTENDED``. Temporary views are left out. The driver reads only
-    catalog metadata: a few rows per table.
-    """
-    col_rows, key_rows, views = [], [], {}
-    for table in spark.catalog.listTables(database):
-        if table.isTemporary:
-            continue
-        qualified = f"`{database}`.`{table.name}`"
-        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
-            col_rows.append((env, table.name, col.name, pos, "YES" if col.nullable else "NO",
-                             col.dataType))
-        if table.tableType == "VIEW":
-            described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-            views[table.name] = next((r.data_type for r in described
-                                      if r.col_name == "View Text"), None)
-            continue
-        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
-        keys = [k.strip() for k in (props.get(key_property) or "").split(",") if k.strip()]
-        for pos, col in enumerate(keys, start=1):
-            key_rows.append((env, f"{table.name}_pk", PRIMARY_KEY, table.name, col, pos))
-    columns = literal_frame(
-        spark, col_rows, "env string, table_name string, column_name string, "
-                         "ordinal_position bigint, is_nullable string, data_type string")
-    key_usage = literal_frame(
-        spark, key_rows, "env string, constraint_name string, constraint_type string, "
-                         "table_name string, column_name string, ordinal_position bigint")
-    view_df = literal_frame(spark, [(env, n, t) for n, t in views.items()],
-                            "env string, table_name string, view_definition string")
-    return CatalogSnapshot(columns, key_usage, view_df)
-
-
 def union_snapshots(*snapshots: CatalogSnapshot) -> CatalogSnapshot:
     """Several environments' snapshots as one, to compare them."""
     first, rest = snapshots[0], snapshots[1:]
