@@ -83,6 +83,45 @@ def test_lab_without_satellite_row_has_no_tests(spark, tmp_path):
         "sat_lab_test": (f"h_labtest_sid string, record_source_labtest_id long, loinc_code string, test_result string, test_status string, {OWNED}",
                          [("t1", 20, "1-1", "neg", "F", "CDB", None)])})
     _, target = X.lab_results(wh)
-    assert counted(target) == {(1, 10, DAY, "Ann", 20, "1-1", "neg", "F"): 1, (2, *[None] * 7): 1}
+    assert counted(target, X.WEIGHT) == {(1, 10, DAY, "Ann", 20, "1-1", "neg", "F"): 1, (2, *[None] * 7): 1}
     source, _ = X.lab_results(wh)
     assert counted(source)[2, 11, DAY, None, None, None, None, None] == 1
+
+
+# The vault sides as plain joins, filtered after or within them.
+PLAIN_LAB_RESULTS = """
+SELECT c.record_source_person_condition_id, l.record_source_lab_id, l.collection_date, l.provider_first_name,
+       t.record_source_labtest_id, t.loinc_code, t.test_result, t.test_status
+FROM sat_person_condition c
+JOIN link_person_condition_lab cl ON c.h_person_condition_sid = cl.h_person_condition_sid AND c.record_owner = cl.record_owner
+LEFT JOIN sat_lab l ON cl.h_lab_sid = l.h_lab_sid AND cl.record_owner = l.record_owner {lab_within}
+LEFT JOIN link_lab_test lt ON l.h_lab_sid = lt.h_lab_sid AND l.record_owner = lt.record_owner
+LEFT JOIN sat_lab_test t ON lt.h_labtest_sid = t.h_labtest_sid AND lt.record_owner = t.record_owner {test_within}
+WHERE c.effective_end_dt IS NULL {after}"""
+PLAIN_PERSON_LABS = """
+SELECT p.record_source_person_id, p.birth_country, l.record_source_lab_id, l.collection_date, l.provider_first_name,
+       t.loinc_code, t.test_result, t.test_status
+FROM sat_person_profile p JOIN link_person_lab pl ON p.h_person_sid = pl.h_person_sid
+LEFT JOIN sat_lab_specimen l ON pl.h_lab_sid = l.h_lab_sid {lab_within}
+LEFT JOIN sat_lab_test t ON pl.h_labtest_sid = t.h_labtest_sid
+WHERE p.effective_end_dt IS NULL AND p.record_source = 'epitrax' {after}"""
+
+
+@pytest.mark.parametrize("filter_after", [True, False])
+@pytest.mark.parametrize("build, plain, ends", [(X.lab_results, PLAIN_LAB_RESULTS, "lt"), (X.person_labs, PLAIN_PERSON_LABS, "l")],
+                         ids=["lab_results", "person_labs"])
+def test_counted_joins_equal_plain_joins(spark, warehouse, build, plain, ends, filter_after):
+    wh = Warehouse(spark, warehouse, schemas={})
+    within = {f"{name}_within": "" if filter_after else f"AND {alias}.effective_end_dt IS NULL" for name, alias in (("lab", "l"), ("test", "t"))}
+    after = " ".join(f"AND {alias}.effective_end_dt IS NULL" for alias in ends) if filter_after else ""
+    tables = ("sat_person_condition", "link_person_condition_lab", "sat_lab", "link_lab_test", "sat_lab_test", "sat_person_profile",
+              "link_person_lab", "sat_lab_specimen")
+    expected = counted(wh.sql(plain.format(after=after, **within), tables=tables))
+    _, target = build(wh, filter_after)
+    assert counted(target, X.WEIGHT) == expected and len(expected) > 50 and max(expected.values()) > 1
+
+
+def test_person_labs_join_only_what_a_person_reaches(spark, warehouse):
+    _, target = X.person_labs(Warehouse(spark, warehouse, schemas={}))
+    plan = target._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") >= 3 and "Join Cross" not in plan

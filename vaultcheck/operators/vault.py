@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OWNER = "record_owner"
@@ -135,6 +136,24 @@ def weighted_versions(df: DataFrame, keys: list[str], cols: list[str], weight: s
     return current_rows(df).groupBy(*keys, *cols).agg(F.count("*").alias(weight))
 
 
+def optional_versions(df: DataFrame, keys: list[str], cols: list[str], weight: str,
+                      filter_after: bool = False) -> DataFrame:
+    """`weighted_versions` for a left join, where a parent without a match keeps its row.
+
+    With ``filter_after``, the current filter acts as if applied after the join: a key that has only
+    closed versions gets a row of weight 0, so that its parent, multiplied by it, drops out.
+    """
+    if not filter_after:
+        return weighted_versions(df, keys, cols, weight)
+    current = F.col(END).isNull()
+    return df.groupBy(*keys, *[F.when(current, F.col(c)).alias(c) for c in cols]).agg(F.count_if(current).alias(weight))
+
+
+def weight_product(*weights: str) -> Column:
+    """Rows that a chain of joins gives; a left join without a match counts as one."""
+    return reduce(lambda a, b: a * b, [F.coalesce(F.col(w), F.lit(1)) for w in weights])
+
+
 def orphan_links(link: DataFrame, sides: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per owner: link rows, and link rows whose hub key has no satellite row under that owner.
 

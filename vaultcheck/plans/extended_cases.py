@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.vault import END, OWNER, current_rows, provenance_scope
+from ..operators.vault import (OWNER, current_rows, optional_versions, provenance_scope, weight_product,
+                               weighted_versions)
 from ..sources.warehouse import Warehouse
 from .cases import (CASE_OWNER, CASE_SOURCE, LARGE_COHORT_IDS, WEIGHT, ReconCase,
                     _source_case_rows, _weighted_walk)
@@ -140,27 +141,20 @@ def lab_results(wh: Warehouse, filter_after: bool = True) -> tuple[DataFrame, Da
                         "provider_first_name",
                         F.col("lab_test_id").alias("record_source_labtest_id"), "loinc_code",
                         "test_result", "test_status"))
-    case = current_rows(wh.table("sat_person_condition")).select(
-        "h_person_condition_sid", OWNER, "record_source_person_condition_id")
-    link = wh.table("link_person_condition_lab").select("h_person_condition_sid", "h_lab_sid",
-                                                        OWNER)
-    lab = wh.table("sat_lab").select("h_lab_sid", OWNER, END, "record_source_lab_id",
-                                     "collection_date", "provider_first_name")
-    lab_link = wh.table("link_lab_test").select("h_lab_sid", "h_labtest_sid", OWNER)
-    test = wh.table("sat_lab_test").select("h_labtest_sid", OWNER, END, "record_source_labtest_id",
-                                           "loinc_code", "test_result", "test_status")
-    if not filter_after:
-        lab, test = current_rows(lab), current_rows(test)
+    case = weighted_versions(wh.table("sat_person_condition"), ["h_person_condition_sid", OWNER],
+                             ["record_source_person_condition_id"], "_wc")
+    link = _collapse(wh.table("link_person_condition_lab"), ["h_person_condition_sid", "h_lab_sid", OWNER], [], "_wcl")
+    # Tests belong to the lab's own row: a lab without one has none.
+    lab = optional_versions(wh.table("sat_lab"), ["h_lab_sid", OWNER], ["record_source_lab_id", "collection_date",
+                            "provider_first_name"], "_wl", filter_after).withColumn("_lab", F.col("h_lab_sid"))
+    lab_link = _collapse(wh.table("link_lab_test").withColumnRenamed("h_lab_sid", "_lab"), ["_lab", "h_labtest_sid", OWNER], [], "_wlt")
+    test = optional_versions(wh.table("sat_lab_test"), ["h_labtest_sid", OWNER], ["record_source_labtest_id", "loinc_code",
+                             "test_result", "test_status"], "_wt", filter_after)
     walked = (case.join(link, ["h_person_condition_sid", OWNER])
-                  .join(lab.withColumnRenamed(END, "_lab_end").withColumn("_lab", F.col("h_lab_sid")),
-                        ["h_lab_sid", OWNER], "left")
-                  # Tests belong to the lab's own row: a lab without one has none.
-                  .join(lab_link.withColumnRenamed("h_lab_sid", "_lab"), ["_lab", OWNER], "left")
-                  .join(test.withColumnRenamed(END, "_test_end"), ["h_labtest_sid", OWNER],
-                        "left"))
-    if filter_after:
-        walked = walked.filter(F.col("_lab_end").isNull() & F.col("_test_end").isNull())
-    return src, walked.select(*LAB_COLS)
+                  .join(lab, ["h_lab_sid", OWNER], "left")
+                  .join(lab_link, ["_lab", OWNER], "left")
+                  .join(test, ["h_labtest_sid", OWNER], "left"))
+    return src, walked.select(*LAB_COLS, weight_product("_wc", "_wcl", "_wl", "_wlt", "_wt").alias(WEIGHT)).where(F.col(WEIGHT) > 0)
 
 
 PERSON_LAB_COLS = ("record_source_person_id", "birth_country", "record_source_lab_id",
@@ -180,21 +174,17 @@ def person_labs(wh: Warehouse, filter_after: bool = True) -> tuple[DataFrame, Da
            .select(F.col("person_id").alias("record_source_person_id"), "birth_country",
                    F.col("lab_id").alias("record_source_lab_id"), "collection_date",
                    "provider_first_name", "loinc_code", "test_result", "test_status"))
-    person = provenance_scope(current_rows(wh.table("sat_person_profile")), CASE_SOURCE).select(
-        "h_person_sid", "record_source_person_id", "birth_country")
-    link = wh.table("link_person_lab").select("h_person_sid", "h_lab_sid", "h_labtest_sid")
-    specimen = wh.table("sat_lab_specimen").select("h_lab_sid", END, "record_source_lab_id",
-                                                   "collection_date", "provider_first_name")
-    if not filter_after:
-        specimen = current_rows(specimen)
-    test = wh.table("sat_lab_test").select("h_labtest_sid", "loinc_code", "test_result",
-                                           "test_status")
-    walked = (person.join(link, "h_person_sid")
-                    .join(specimen.withColumnRenamed(END, "_end"), "h_lab_sid", "left")
-                    .join(test, "h_labtest_sid", "left"))
-    if filter_after:
-        walked = walked.filter(F.col("_end").isNull())
-    return src, walked.select(*PERSON_LAB_COLS)
+    person = weighted_versions(provenance_scope(wh.table("sat_person_profile"), CASE_SOURCE), ["h_person_sid"],
+                               ["record_source_person_id", "birth_country"], "_wp")
+    # The link has no owner to narrow it down, so each table is cut to what the one before it reaches.
+    link = _collapse(wh.table("link_person_lab").join(person, "h_person_sid", "left_semi"),
+                     ["h_person_sid", "h_lab_sid", "h_labtest_sid"], [], "_wpl")
+    specimen = optional_versions(wh.table("sat_lab_specimen").join(link, "h_lab_sid", "left_semi"), ["h_lab_sid"],
+                                 ["record_source_lab_id", "collection_date", "provider_first_name"], "_ws", filter_after)
+    test = _collapse(wh.table("sat_lab_test").join(link, "h_labtest_sid", "left_semi"), ["h_labtest_sid"],
+                     ["loinc_code", "test_result", "test_status"], "_wt")
+    walked = link.join(person, "h_person_sid").join(specimen, "h_lab_sid", "left").join(test, "h_labtest_sid", "left")
+    return src, walked.select(*PERSON_LAB_COLS, weight_product("_wp", "_wpl", "_ws", "_wt").alias(WEIGHT)).where(F.col(WEIGHT) > 0)
 
 
 EXTENDED_CASES: tuple[ReconCase, ...] = (
@@ -202,7 +192,7 @@ EXTENDED_CASES: tuple[ReconCase, ...] = (
     ReconCase("case_vaccinations", vaccinations, target_weight=WEIGHT,
               notes="Vaccine code text compared as cvx_desc."),
     ReconCase("case_facility_visits", facility_visits, target_weight=WEIGHT),
-    ReconCase("case_lab_results", lab_results,
+    ReconCase("case_lab_results", lab_results, target_weight=WEIGHT,
               notes="Labs without tests are kept by the optional joins."),
-    ReconCase("case_person_labs", person_labs),
+    ReconCase("case_person_labs", person_labs, target_weight=WEIGHT),
 )
