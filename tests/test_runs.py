@@ -1,10 +1,12 @@
 """Audit runs: contents against SQL, history behaviour and the combined report."""
 
 import datetime as dt
+from pathlib import Path
 
 from vaultcheck.jobs import sql_statement
 from vaultcheck.jobs import runs as J
 from vaultcheck.plans import audits as A
+from vaultcheck.plans.cases import ReconCase
 from vaultcheck.sources.history import history_read, history_schema
 from vaultcheck.sources.warehouse import Warehouse
 
@@ -89,6 +91,28 @@ def test_warehouse_audit_isolates_a_broken_family(spark, sf001, tmp_path):
     assert drift == set(J.DRIFT)
 
 
+def test_warehouse_audit_reports_cases_without_tables(spark, sf0001, tmp_path):
+    held = [p for p in Path(sf0001).glob("*.parquet") if p.stem != "sat_person_address"]
+    for path in held:
+        (tmp_path / path.name).symlink_to(path)
+    found = {(r.env, r.subject): r.status for r in J.warehouse_audit_run(spark, str(tmp_path)).where(
+        "`check` = 'reconciliation' and metric is null").collect()}
+    assert found["prod", "case_addresses"] == found["prod", "case_addresses_windowed"] == "error"
+    assert found["uat", "case_conditions_large"] == "absent" and ("prod", "case_attribute_cohort") not in found
+
+
+def test_warehouse_audit_cancels_a_family_that_hangs(spark, sf0001, tmp_path):
+    def endless(wh):
+        rows = wh.spark.range(0, 10**15, 1, 1).where("pmod(xxhash64(id), 1000003) = -1")
+        return rows, rows
+
+    out = J.warehouse_audit(spark, {"prod": Warehouse(spark, sf0001)}, str(tmp_path / "run"), dt.datetime(2027, 1, 1),
+                            cases=[ReconCase("endless", endless)], limit=40)
+    rows = {r.check: r for r in out.where("status = 'error'").collect()}
+    assert list(rows) == ["reconciliation"] and "cancelled" in rows["reconciliation"].detail
+    assert out.select("check").distinct().count() == len(J.FAMILIES)
+
+
 def test_reconciliation_suite_covers_every_environment(spark, sf001, tmp_path):
     envs = {e: Warehouse(spark, sf001, env=e) for e in ("uat", "prod")}
     out = J.reconciliation_suite(spark, envs, str(tmp_path / "hist"), dt.datetime(2027, 1, 1),

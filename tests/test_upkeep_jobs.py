@@ -4,15 +4,18 @@ import datetime as dt
 
 import pytest
 
-from vaultcheck.jobs import catalog, runs, sql_statement, upkeep
+from vaultcheck.jobs import catalog, sql_cases, sql_statement, upkeep
 from vaultcheck.operators.declared import declared_faults
 from vaultcheck.operators.repair import repair_history
+from vaultcheck.plans.sql_cases import SqlCase
+from vaultcheck.sources.warehouse import Warehouse
 
 from .oracle import assert_same
 
 JOBS = {"lost_load_months": upkeep.lost_load_months, "satellite_repair_run": upkeep.satellite_repair_run,
-        "check_history_backfill": upkeep.check_history_backfill, "sql_case_run": runs.sql_case_run,
-        "broken_views": catalog.broken_views}
+        "check_history_backfill": upkeep.check_history_backfill, "sql_case_run": sql_cases.sql_case_run,
+        "sql_suite_run": sql_cases.sql_suite_run, "broken_views": catalog.broken_views,
+        "person_reload_run": upkeep.person_reload_run}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -44,3 +47,18 @@ def test_declared_schema_audit_checks_vault_tables_of_both_environments(spark, s
     found = catalog.declared_schema_audit(spark, sf001)
     assert found.columns == ["env", "table_name", "column_name", "fault", "null_cnt"]
     assert {r[0] for r in found.select("table_name").distinct().collect()} <= set(upkeep.HUB_KEYS)
+
+
+def test_cases_of_one_stamp_are_all_kept(spark, sf0001, tmp_path):
+    wh, run_ts = Warehouse(spark, sf0001), dt.datetime(2027, 1, 1)
+    ids = SqlCase("epitrax", "ids", "SELECT id FROM src_person", "SELECT id FROM src_person LIMIT 1")
+    names = SqlCase("epitrax", "names/of all", "SELECT 1/0 AS n FROM src_person", "SELECT 1 AS n")
+    run = lambda *cases: sql_cases.sql_case_report(spark, {"prod": wh}, list(cases), str(tmp_path / "history"), run_ts.date(), run_ts).collect()
+    first, = run(ids)
+    failed, = run(names)
+    assert first["status"] == "ok" and first["rows_diff_values_cnt"] == first["source_cnt"] - 1
+    # Fails only when it runs, not when it is planned.
+    assert failed["status"] == "error" and failed["source_cnt"] is None and "DIVIDE_BY_ZERO" in failed["detail"]
+    run(ids)
+    kept = spark.read.parquet(str(tmp_path / "history"))
+    assert sorted(r["test_name"] for r in kept.collect()) == ["ids", "names/of all"]

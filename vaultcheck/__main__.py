@@ -13,7 +13,7 @@ import argparse
 import inspect
 
 from . import jobs
-from .jobs import catalog, discovery, integrity, reconcile, runs, streams, upkeep
+from .jobs import catalog, discovery, integrity, reconcile, runs, sql_cases, streams, upkeep
 from .session import build_session
 from .sources.history import report_export
 
@@ -21,7 +21,7 @@ from .sources.history import report_export
 def available_jobs() -> dict:
     """Every public report function of the jobs modules, by name."""
     out = {}
-    for module in (reconcile, integrity, catalog, runs, streams, upkeep, discovery):
+    for module in (reconcile, integrity, catalog, runs, streams, upkeep, discovery, sql_cases):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") \

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import declared as S
 from ..operators import drift as D
+from ..operators import views as V
 from ..session import warehouse_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import report_export, report_read
@@ -91,6 +92,11 @@ def view_definition_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return out
 
 
+def view_change_kinds(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Business views that differ between uat and prod: in content, or in their layout only."""
+    return V.view_change_kinds(_snapshot(spark, warehouse_dir).views, LEFT, RIGHT)
+
+
 def broken_views(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business views that name vault tables or columns their own environment lacks."""
     catalog = _snapshot(spark, warehouse_dir)

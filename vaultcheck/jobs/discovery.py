@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import run_stamp
+from ..operators.column_match import best_matches, column_overlaps
 from ..operators.keys import shortest_keys
 from ..plans.audits import catalog_tables
 from ..plans.live import audit_by_columns, can_be_audited
@@ -24,6 +25,9 @@ from .runs import ENV, record_in_batches
 VAULT_TABLES = ("src_", "sat_", "link_")
 # Tables that no catalog declares keys for: replicas, those of uat too, and links.
 KEYLESS_TABLES = ("src_", "uat_src_", "link_")
+# Replica tables and the satellites that are loaded from them.
+LOADED_FROM = {"src_person": "sat_person_profile", "src_person_address": "sat_person_address",
+               "src_person_condition": "sat_person_condition", "src_condition": "sat_condition"}
 LIVE_COLUMNS = ("env", "table_name", "column_cnt", "row_cnt", "hash_id_duplications", "start_after_or_equals_end", "end_in_future")
 
 
@@ -78,7 +82,7 @@ def key_discovery_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     tables = wh.tables(*[name for name in wh.names() if name.startswith(KEYLESS_TABLES)])
     found = discover_keys(tables)
     chosen = {name: keys[0] for name, (keys, _) in found.items() if keys}
-    folder = f"{warehouse_path(spark, warehouse_dir, 'discovered_keys')}/{run_stamp():%Y%m%dT%H%M%S%f}"
+    folder = f"{warehouse_path(spark, warehouse_dir, 'discovered_keys')}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     store_snapshot(snapshot_from_frames(spark, ENV, tables, chosen), folder)
     rows = [(name, key, repeated) for name, (keys, repeated) in found.items() for key in keys]
     return spark.createDataFrame(rows, "table_name string, key_columns array<string>, repeated_row_cnt bigint")
@@ -89,3 +93,13 @@ def discovered_catalog(spark: SparkSession, warehouse_dir: str) -> CatalogSnapsh
     folder = warehouse_path(spark, warehouse_dir, "discovered_keys")
     runs = Warehouse(spark, folder, layout="{name}").names()
     return CatalogSnapshot.read(Warehouse(spark, f"{folder}/{runs[-1]}", schemas={}))
+
+
+def source_column_map(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Which replica column feeds which vault column, judged by their values alone."""
+    wh = dataclasses.replace(Warehouse.open(spark, warehouse_dir, env=ENV), schemas={})
+    return reduce(DataFrame.unionByName, [
+        best_matches(column_overlaps(wh.table(source), wh.table(target))).select(
+            F.lit(source).alias("source_table"), F.lit(target).alias("vault_table"), "source_column",
+            F.col("target_column").alias("vault_column"), "overlap")
+        for source, target in LOADED_FROM.items()])

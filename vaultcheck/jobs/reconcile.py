@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import window_bounds
 from ..operators import reconcile as R
+from ..operators.row_pairs import pair_rows
 from ..plans import cases as C
 from ..sources.warehouse import Warehouse
 
@@ -152,3 +153,15 @@ def case_named_condition(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Person and case attributes of every COVID-19 case, replica against CDB vault versions."""
     s, t = C.named_condition(Warehouse.open(spark, warehouse_dir))
     return R.recon_rows_multiset(s, t, list(C.NAMED_COLS), target_weight=C.WEIGHT)
+
+
+def unmatched_row_pairs(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Unmatched rows of COVID-19 cases paired by person, with the columns in which they differ.
+
+    Two rows may be a pair if they agree in two of first name, last name and birth date.
+    """
+    source, target = C.named_condition(Warehouse.open(spark, warehouse_dir))
+    unmatched = R.recon_rows_multiset(source, target, None, None, C.WEIGHT)
+    surplus = F.col(R.SOURCE_N) - F.col(R.TARGET_N)
+    return pair_rows(unmatched.withColumn("is_source", surplus > 0).withColumn("n", F.abs(surplus)), list(C.NAMED_COLS),
+                     ["first_name", "last_name", "birth_date"], least=2)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
+import time
 import traceback
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +25,13 @@ from ..functions.columns import literal_frame
 from ..functions.time import ntz, run_stamp
 from ..operators import drift as D
 from ..plans import audits as A
-from ..plans.sql_cases import SqlCase, isolated, run_sql_case
 from ..session import warehouse_path, work_path
 from ..sources.catalog import CatalogSnapshot
 from ..sources.history import (history_append, history_read, history_schema, report_export,
                                run_rows, stamp)
 from ..sources.history import run_id as history_run_id
 from ..sources.warehouse import Warehouse
-from .integrity import AUDIT_AS_OF, FRESHNESS_AS_OF
+from .integrity import AUDIT_AS_OF
 
 ENV = "prod"
 ENVS = ("uat", "prod")
@@ -222,7 +224,7 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot, cases=A.C
                    as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
     """A family's wide result for one environment."""
     if name == "reconciliation":
-        return A.reconciliation(wh, A.available_cases(wh, cases))
+        return A.reconciliation(wh, cases)
     if name not in DRIFT:
         env_catalog = catalog.env(wh.env)
         tables = _vault(wh, env_catalog)
@@ -249,97 +251,105 @@ def _family_result(name: str, wh: Warehouse, catalog: CatalogSnapshot, cases=A.C
     raise ValueError(name)
 
 
+STATUS_ROWS = "subject string, metric string, value double, status string, detail string"
+
+
 def _write_family(spark: SparkSession, env: str, wh: Warehouse, name: str, family: A.Family,
-                  target: str, cases, as_of: dt.datetime, catalog: CatalogSnapshot | None) -> None:
+                  target: str, cases, as_of: dt.datetime, catalog: CatalogSnapshot | None, partial: bool) -> None:
+    parts = []
     try:
         catalog = catalog or CatalogSnapshot.read(wh)
-        rows = A.to_status_rows(_family_result(name, wh, catalog, cases, as_of),
-                                family).drop("check")
-        rows.write.mode("overwrite").parquet(target)
+        if name == "reconciliation":
+            cases, absent = A.split_by_tables(wh, cases)
+            parts = [_status_rows(spark, [(case, "absent" if partial else "error", message) for case, message in absent.items()])]
+        if name != "reconciliation" or cases:
+            parts.append(A.to_status_rows(_family_result(name, wh, catalog, cases, as_of), family).drop("check"))
+        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(target)
     except Exception as err:
-        _error_rows(spark, err).write.mode("overwrite").parquet(target)
+        detail = "".join(traceback.format_exception_only(type(err), err)).strip()
+        _status_rows(spark, [(None, "error", detail)]).write.mode("overwrite").parquet(target)
+
+
+def _status_rows(spark: SparkSession, rows: list[tuple[str | None, str, str]]) -> DataFrame:
+    """Report rows without a metric: (subject, status, detail)."""
+    return literal_frame(spark, [(subject, None, None, status, detail) for subject, status, detail in rows],
+                         STATUS_ROWS)
+
+
+def run_tagged(spark: SparkSession, tasks: dict[str, Callable[[], None]], parallelism: int, limit: float) -> list[str]:
+    """Run tasks from a few threads and return the names of those that took more than ``limit`` seconds.
+
+    Spark jobs of a late task are cancelled; the call does not wait for its thread any longer. Time counts from
+    a task's own start.
+    """
+    sc, started, late = spark.sparkContext, {}, []
+    tags = {name: uuid.uuid4().hex for name in tasks}
+
+    def tagged(name: str) -> None:
+        started[name] = time.monotonic()
+        sc.addJobTag(tags[name])
+        try:
+            tasks[name]()
+        finally:
+            sc.removeJobTag(tags[name])
+
+    pool = ThreadPoolExecutor(max_workers=parallelism)
+    running = {pool.submit(tagged, name): name for name in tasks}
+    try:
+        while running:
+            for done in wait(running, timeout=0.5, return_when=FIRST_COMPLETED).done:
+                running.pop(done)
+                done.result()
+            for future, name in list(running.items()):
+                if name in started and time.monotonic() - started[name] > limit:
+                    sc.cancelJobsWithTag(tags[name])
+                    late.append(running.pop(future))
+    finally:
+        pool.shutdown(wait=False, cancel_futures=True)
+    return late
 
 
 def warehouse_audit(spark: SparkSession, envs: dict[str, Warehouse], run_dir: str,
                     run_ts: dt.datetime, parallelism: int = 7, cases=A.CASES,
-                    as_of: dt.datetime = AUDIT_AS_OF,
-                    catalog: CatalogSnapshot | None = None) -> DataFrame:
+                    as_of: dt.datetime = AUDIT_AS_OF, catalog: CatalogSnapshot | None = None,
+                    partial: tuple[str, ...] = (), limit: float = 6 * 3600) -> DataFrame:
     """Run every vault family in every environment, and the drift between them once.
 
-    A failing family yields an ``error`` row. ``catalog`` describes both environments;
-    without it each warehouse is expected to hold a snapshot.
+    A family that fails, or takes more than ``limit`` seconds, yields an ``error`` row. So does each
+    reconciliation case whose tables are missing; in environments named in ``partial``, which hold only some of
+    the tables, its status is ``absent`` instead. ``catalog`` describes both environments; without it each
+    warehouse is expected to hold a snapshot.
 
     Each (environment, family) is planned and written on its own, so one broken
     table or check cannot take the others down. Families are submitted from a few
     driver threads at once, so small jobs share the cluster instead of queueing.
     The report is the union of what was written, read back from ``run_dir``.
     """
-    tasks = [(env, wh, name, family) for env, wh in envs.items()
-             for name, family in FAMILIES.items() if name not in DRIFT]
-    tasks += [("-".join(ENVS), list(envs.values())[-1], name, FAMILIES[name]) for name in DRIFT]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = [pool.submit(_write_family, spark, env, wh, name, family,
-                               f"{run_dir}/env={env}/check={name}", cases, as_of, catalog)
-                   for env, wh, name, family in tasks]
-        for future in futures:
-            future.result()
-    report = spark.read.parquet(run_dir).select(
-        "env", ntz(run_ts).alias("run_ts"), "check", "subject", "metric", "value", "status",
-        "detail")
+    families = [(env, wh, name) for env, wh in envs.items() for name in FAMILIES if name not in DRIFT]
+    families += [("-".join(ENVS), list(envs.values())[-1], name) for name in DRIFT]
+    paths = {f"{env}/{name}": f"{run_dir}/{env}/{name}" for env, _, name in families}
+    tasks = {f"{env}/{name}": functools.partial(_write_family, spark, env, wh, name, FAMILIES[name], f"{run_dir}/{env}/{name}",
+                                           cases, as_of, catalog, env in partial) for env, wh, name in families}
+    for name in run_tagged(spark, tasks, parallelism, limit):
+        # A folder of its own, as the late family may still write to the other one.
+        paths[name] += "_late"
+        _status_rows(spark, [(None, "error", f"cancelled after {limit:g} seconds")]).write.parquet(paths[name])
+    report = reduce(DataFrame.unionByName, [
+        spark.read.schema(STATUS_ROWS).parquet(path).select(F.lit(name.split("/")[0]).alias("env"), ntz(run_ts).alias("run_ts"),
+                                                           F.lit(name.split("/")[1]).alias("check"), "*")
+        for name, path in paths.items()])
     report_export(report, f"{run_dir}_report")
     return report
 
 
-def _error_rows(spark: SparkSession, err: Exception) -> DataFrame:
-    detail = "".join(traceback.format_exception_only(type(err), err)).strip()
-    return literal_frame(
-        spark, [(None, None, None, "error", detail)],
-        "subject string, metric string, value double, status string, detail string")
-
-
 def warehouse_audit_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """All seven check families as one status report.
 
     The folder holds production tables under their names and those of uat with ``uat_``
-    before them; the checks of uat cover the tables it has.
+    before them; uat has only some of the tables, and its other cases are reported as absent.
     """
     prod = Warehouse.open(spark, warehouse_dir, env=ENV)
     uat = dataclasses.replace(prod, env="uat", layout="uat_{name}.parquet")
     run_dir = work_path(spark, "audit_runs", fresh=True)
     return warehouse_audit(spark, {"uat": uat, "prod": prod}, run_dir, run_stamp(),
-                           catalog=CatalogSnapshot.read(prod))
-
-
-ADDRESS_CASE = SqlCase(
-    "epitrax", "person addresses by id",
-    "SELECT id AS address_id, city, postal_code FROM src_person_address "
-    "WHERE CAST(created_at AS DATE) BETWEEN '{start_time}' AND '{end_time}'",
-    "SELECT record_source_person_address_id AS address_id, city, postal_code FROM sat_person_address "
-    "WHERE effective_end_dt IS NULL AND CAST(load_dt AS DATE) BETWEEN '{start_time}' AND '{end_time}'",
-    "city and postal code of every address")
-
-
-def sql_case_report(spark: SparkSession, envs: dict[str, Warehouse], case: SqlCase, history: str,
-                    as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """A case given as two SQL texts, in every environment, with and without its look-back window.
-
-    Each environment's rows are appended to the history on their own.
-    """
-    parts = []
-    for env, wh in envs.items():
-        own = isolated(dataclasses.replace(wh, env=env))
-        rows = reduce(DataFrame.unionByName, [run_sql_case(own, case, as_of, use) for use in (True, False)])
-        stamped = stamp(rows, env, run_ts)
-        history_append(stamped, history, run_ts)
-        parts.append(run_rows(spark, history, history_schema(stamped.schema), env, run_ts).select(*stamped.columns))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def sql_case_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The address case written as SQL, in both environments, appended to the history of such cases."""
-    prod = Warehouse.open(spark, warehouse_dir, env=ENV)
-    uat = dataclasses.replace(prod, env="uat", layout="uat_{name}.parquet")
-    history = f"{_history_root(spark, warehouse_dir)}/sql_cases"
-    return sql_case_report(spark, {"uat": uat, "prod": prod}, ADDRESS_CASE, history, FRESHNESS_AS_OF, run_stamp()).select(
-        "env", "use_time_interval", "source_cnt", "target_cnt", "diff_cnt", "completion_pct", "rows_diff_values_cnt",
-        "target_only_cnt")
+                           catalog=CatalogSnapshot.read(prod), partial=("uat",))

@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import gender_label
 from ..operators import monthly as M
 from ..operators.repair import repair_history, unplaced
-from ..session import warehouse_path
+from ..operators.vault import current_rows, provenance_scope
+from ..plans.cases import CASE_OWNER, CASE_SOURCE
+from ..session import warehouse_path, work_path
 from ..sources.history import history_append, history_read, history_schema
 from ..sources.warehouse import Warehouse
 from .integrity import AUDIT_AS_OF, HUB_KEYS, PERSON_ENTITY, PROFILE
@@ -63,3 +66,25 @@ def satellite_repair_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     unplaced(profile).write.mode("overwrite").parquet(f"{path}/quarantine")
     return spark.read.schema(profile.schema).parquet(f"{path}/versions").select(
         *PERSON_ENTITY, "effective_start_dt", "effective_end_dt", "load_dt", "hash_id")
+
+
+def person_reload_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The persons to load again, because the vault lacks them or holds other values, as new versions.
+
+    The batch is written as a table of its own; the satellite stays as it is. ``action`` is ``replace`` where open
+    versions of the person have to be closed first.
+    """
+    wh = Warehouse.open(spark, warehouse_dir, env=ENV)
+    persons = wh.table("src_person").select(
+        F.col("id").alias("record_source_person_id"), "first_name", "last_name", "birth_date",
+        F.to_date("date_of_death").alias("death_date"), F.col("country_of_birth").alias("birth_country"),
+        gender_label("current_gender").alias("current_gender"), gender_label("birth_gender").alias("birth_gender"))
+    # Distinct first: the placeholder person has many equal versions.
+    loaded = provenance_scope(current_rows(wh.table(PROFILE)), CASE_SOURCE, CASE_OWNER).select(*persons.columns).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in persons.columns])
+    known = loaded.select("record_source_person_id", F.lit("replace").alias("action")).distinct()
+    batch = persons.alias("p").join(loaded.alias("l"), same, "left_anti").join(known, "record_source_person_id", "left").fillna(
+        "insert", ["action"])
+    path = work_path(spark, "person_reloads", fresh=True)
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)

@@ -193,19 +193,18 @@ def _reconcile_shared(cases: list[ReconCase], wh: Warehouse) -> DataFrame:
                            *RECON_METRICS, "mismatched_cols", notes.alias("notes")))
 
 
-def available_cases(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> list[ReconCase]:
-    """The cases whose tables the warehouse holds; an error if there are none."""
-    found = []
+def split_by_tables(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> tuple[list[ReconCase], dict[str, str]]:
+    """The cases whose tables the warehouse holds, and what the others miss, by case name."""
+    found, absent = [], {}
     for case in cases:
         try:
             case.build(wh)
             found.append(case)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
+            if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
                 raise
-    if not found:
-        raise ValueError(f"no reconciliation case finds its tables in {wh.env}")
-    return found
+            absent[case.name] = str(err).splitlines()[0]
+    return found, absent
 
 
 def reconciliation(wh: Warehouse, cases: Iterable[ReconCase] = CASES) -> DataFrame:

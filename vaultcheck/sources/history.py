@@ -54,18 +54,19 @@ def stamp(df: DataFrame, env: str, run_ts: dt.datetime) -> DataFrame:
                      *[c for c in df.columns if c not in ("env", "run_ts")])
 
 
-def history_append(df: DataFrame, path: str, run_ts: dt.datetime | None = None) -> None:
+def history_append(df: DataFrame, path: str, run_ts: dt.datetime | None = None, by: tuple[str, ...] = ()) -> None:
     """Add stamped rows (with an ``env`` column) to the history at ``path``.
 
     Partitions are (env, run_id); only the partitions present in ``df`` are
     replaced, so rerunning a stamp does not duplicate rows. Without ``run_ts`` the rows
-    belong to the runs that their own ``run_ts`` column names.
+    belong to the runs that their own ``run_ts`` column names. ``by`` names columns that tell results of
+    the same stamp apart: they partition the history too, so that one does not replace the other.
     """
     run = F.lit(run_id(run_ts)) if run_ts else F.date_format("run_ts", "yyyyMMdd'T'HHmmss")
     (df.withColumn(RUN_ID, run)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("env", RUN_ID)
+       .partitionBy("env", RUN_ID, *by)
        .parquet(path))
 
 
