@@ -215,7 +215,7 @@ spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.checkpoint
 late = streams.stream_late_loads(spark, sys.argv[1]).count()
 runs.hash_id_audit_run(spark, sys.argv[1])
 history = warehouse_path(spark, sys.argv[1], "history") + "/hash_id_checks"
-state = warehouse_path(spark, sys.argv[1], "streams", "late_loads")
+state = streams.state_folder(spark, sys.argv[1], "late_loads", "sat_person_profile")
 print("FOUND", late, spark.read.parquet(history).select("run_ts").distinct().count(),
       spark.read.parquet(state + "/table").select("batch_id").distinct().count())
 """

@@ -1,5 +1,7 @@
 """Streaming jobs: final tables against batch SQL, independent of arrival order and restarts."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,13 @@ def test_late_older_version_never_replaces_a_newer_one(spark, tmp_path):
     log = J.run_current_state(spark, stream, str(tmp_path / "state"))
     rows = log.read(spark).collect()
     assert [(r.h_person_sid, r.first_name) for r in rows] == [("h1", "newer")]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_a_replaced_file_is_read_anew(spark, odd_dir, sf0001, tmp_path, name):
+    tables = ("sat_person_profile", "sat_person_condition")
+    for folder in (odd_dir, sf0001):
+        for table in tables:
+            shutil.copyfile(f"{folder}/{table}.parquet", tmp_path / f"{table}.parquet")
+        for _ in range(2):
+            assert_same(getattr(J, name)(spark, str(tmp_path)), folder, sql_statement(name))

@@ -2,7 +2,9 @@
 
 Each job runs its query until the files present are consumed (an available-now
 trigger) and returns the result table. Progress and results are kept in one folder
-per warehouse and job, so a job that is started again reads only new files.
+per warehouse and job, so a job that is started again reads only new files. A table that is one
+file is replaced as a whole by its next load; a stream would take the new file for the old one, so
+each version of such a file has progress and results of its own.
 """
 
 from __future__ import annotations
@@ -28,6 +30,11 @@ def _stream(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     return Warehouse.open(spark, warehouse_dir).stream(table, files_per_batch=FILES_PER_BATCH)
 
 
+def state_folder(spark: SparkSession, warehouse_dir: str, job: str, table: str) -> str:
+    """Where a job keeps its progress and results for the table as it is stored now."""
+    version = Warehouse.open(spark, warehouse_dir).file_version(table)
+    return warehouse_path(spark, warehouse_dir, "streams", job) + (f"/{version}" if version else "")
+
 
 def run_load_volume(spark: SparkSession, rows: DataFrame, folder: str) -> UpsertLog:
     agg = L.load_volume(rows)
@@ -38,7 +45,7 @@ def run_load_volume(spark: SparkSession, rows: DataFrame, folder: str) -> Upsert
 
 def stream_load_volume(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows loaded per load date, source and owner, counted as the profile satellite streams in."""
-    folder = warehouse_path(spark, warehouse_dir, "streams", "load_volume")
+    folder = state_folder(spark, warehouse_dir, "load_volume", "sat_person_profile")
     return run_load_volume(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                            folder).read(spark)
 
@@ -52,7 +59,7 @@ def run_hash_duplicates(spark: SparkSession, rows: DataFrame, folder: str) -> Up
 
 def stream_hash_duplicates(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Row-hash values seen more than once while the case satellite streams in."""
-    folder = warehouse_path(spark, warehouse_dir, "streams", "hash_duplicates")
+    folder = state_folder(spark, warehouse_dir, "hash_duplicates", "sat_person_condition")
     return run_hash_duplicates(spark, _stream(spark, warehouse_dir, "sat_person_condition"),
                                folder).read(spark)
 
@@ -66,7 +73,7 @@ def run_late_loads(spark: SparkSession, rows: DataFrame, folder: str) -> UpsertL
 
 def stream_late_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per owner: versions loaded more than a day after taking effect, as the profiles stream in."""
-    folder = warehouse_path(spark, warehouse_dir, "streams", "late_loads")
+    folder = state_folder(spark, warehouse_dir, "late_loads", "sat_person_profile")
     return run_late_loads(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                           folder).read(spark)
 
@@ -83,6 +90,6 @@ def run_current_state(spark: SparkSession, rows: DataFrame, folder: str) -> Upse
 
 def current_state_upsert(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Current-state table of vault persons, one row per entity, upserted batch by batch."""
-    folder = warehouse_path(spark, warehouse_dir, "streams", "current_state")
+    folder = state_folder(spark, warehouse_dir, "current_state", "sat_person_profile")
     return run_current_state(spark, _stream(spark, warehouse_dir, "sat_person_profile"),
                              folder).read(spark)

@@ -66,6 +66,14 @@ class Warehouse:
         return sorted(f[len(before):len(f) - len(after)] for f in found
                       if f.startswith(before) and f.endswith(after))
 
+    def file_version(self, name: str) -> str | None:
+        """Time and size of a table that is stored as one file; None for a folder of files or a catalog table."""
+        if self.database is not None:
+            return None
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        status = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
