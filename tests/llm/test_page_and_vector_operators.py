@@ -139,6 +139,21 @@ def test_rows_are_placed_by_their_keys(spark):
     assert placed.count() == 20_000
 
 
+def test_placing_keeps_columns_of_any_name(spark):
+    rows = spark.range(50).selectExpr("id", "id AS _slot", "id AS owner", "id AS _slot_")
+    placed = assign_shards(rows, ["_slot"], ["a", "b"])
+    assert placed.columns == ["id", "_slot", "owner", "_slot_", "shard"]
+    assert placed.where("_slot = id and owner = id and _slot_ = id").count() == 50
+    assert assign_shards(rows.limit(0), ["id"], ["a"]).count() == 0
+
+
+def test_equal_notices_resolve_by_name_and_kept_columns_stay(spark):
+    text = "Released under the MIT License.\n\ncode\n\nReleased under the ISC License."
+    files = spark.createDataFrame([("a.c", text, 7), ("b.c", "\n\n".join(text.split("\n\n")[::-1]), 8)], "path string, text string, row long")
+    found = file_licenses(files, keep=("row",)).collect()
+    assert sorted((r["row"], r["license"]) for r in found) == [(7, "ISC"), (8, "ISC")]
+
+
 def test_licences_are_stated_or_inherited(spark):
     rows = [("p/LICENSE", "Released under the MIT License."), ("p/a/b/code.py", "print()"), ("p/a/own.py", "x\n# Licensed under the Apache License, Version 2.0.\ny"),
             ("p/q/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("p/q/r/deep.py", None),

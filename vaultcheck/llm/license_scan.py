@@ -197,14 +197,14 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", keep
                 if cosine < least:
                     cosine, license_ = whole.nearest(value)
             if cosine < least:
-                cosine, license_ = max(map(short.nearest, notices(value)), key=lambda x: (x[0], x[1] or ""), default=(0.0, None))
+                cosine, license_ = min(map(short.nearest, notices(value)), key=lambda x: (-round(x[0], 12), x[1] or ""), default=(0.0, None))
             out.append((license_, cosine) if cosine >= least else (None, None))
         return pd.DataFrame(out, columns=["license", "cosine"])
 
     udf = F.pandas_udf(scanned, "license string, cosine double")
     directory = F.regexp_replace("path", "/?[^/]*$", "")
     found = rows.select(*keep, "path", directory.alias("directory"), udf("path", "text").alias("own"))
-    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = found.checkpoint()
     name = F.regexp_extract("path", "[^/]*$", 0)
     stated = found.where(name.rlike(LICENSE_FILE) & F.col("own.license").isNotNull()).groupBy("directory").agg(
         F.max(F.struct("own.cosine", "own.license")).alias("theirs"))

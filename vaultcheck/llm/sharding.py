@@ -58,10 +58,13 @@ def assign_shards(rows: DataFrame, keys: list[str], shards: list[str], size: int
     """
     if shard_column in rows.columns:
         raise ValueError(f"the rows already have a column {shard_column}")
+    slot = "_slot"
+    while slot in (*rows.columns, shard_column):
+        slot += "_"
     owners = ",".join(map(str, lookup_table(shards, size)))
     names = F.array(*map(F.lit, shards))
     table = (rows.sparkSession.range(1)
-             .select(F.posexplode(F.split(F.lit(owners), ",")).alias("_slot", "_owner"))
-             .select("_slot", names[F.col("_owner").cast("int")].alias(shard_column)))
-    placed = rows.withColumn("_slot", slot_of(*keys, size=size))
-    return placed.join(F.broadcast(table), "_slot").drop("_slot")
+             .select(F.posexplode(F.split(F.lit(owners), ",")).alias(slot, "owner"))
+             .select(slot, names[F.col("owner").cast("int")].alias(shard_column)))
+    placed = rows.withColumn(slot, slot_of(*keys, size=size))
+    return placed.join(F.broadcast(table), slot).drop(slot)
