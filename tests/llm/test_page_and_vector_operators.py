@@ -2,13 +2,14 @@
 
 import base64
 import hashlib
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vaultcheck.llm.html_text import extract_text, page_text
+from vaultcheck.llm.html_text import _Page, common_parts, constant_texts, extract_text, page_text
 from vaultcheck.llm.license_scan import MENTION, TEMPLATES, file_licenses, license_texts
 from vaultcheck.llm.sharding import assign_shards, lookup_table
 from vaultcheck.llm.vector_dedup import near_vectors
@@ -65,6 +66,50 @@ def test_layout_classes_do_not_drop_the_article():
     assert page_text(f"<p>{article} <span class='share'>Tell others</span></p><div class='site-footer'>Us</div>") == article
 
 
+def test_forms_and_teasers_do_not_stand_for_the_article():
+    article = "The article's own text, longer than what stands around it."
+    search = "<form><label>Search all of the pages of this site by word, author, place or date of the event</label><input></form>"
+    assert page_text(f"<body><form id='all'><nav>Menu</nav><div><h1>News</h1><p>{article}</p></div></form>") == f"News\n\n{article}"
+    assert page_text(f"<body><form><article>{article}</article></form>") == article
+    assert page_text(f"<div><p>{article}</p>{search}</div>") == page_text(f"<article><p>{article}</p></article>{search * 3}") == article
+    assert page_text("<form>Name<input><button>Send</button></form>") == ""
+    teaser = "<article><a href='/next'>Read on</a></article>"
+    assert page_text(f"<div><p>{article}</p></div>{teaser}") == f"{article}\n\nRead on"
+
+
+def test_template_text_goes_only_at_its_place(spark):
+    page = lambda n: (f"<body><div><p>We use biscuits</p></div><section><p>article {n} text, longer than notices are</p>"
+                      f"{'<p>We use biscuits</p>' if n == 4 else ''}</section></body>")
+    rows = [(i, "http://one.example/x", page(i)) for i in range(20)]
+    found = {r["page_id"]: r["text"] for r in extract_text(pages(spark, rows)).collect()}
+    assert found == {i: f"article {i} text, longer than notices are" + "\n\nWe use biscuits" * (i == 4) for i in range(20)}
+
+
+@pytest.mark.parametrize("other", [lambda i: "same", lambda i: i if i % 7 else -i, lambda i: 19_999 - i, lambda i: i * 7 % 50])
+def test_long_lists_are_aligned_in_little_time(other):
+    """Pages of 20,000 entries take seconds; trying all pairs of entries would take hours."""
+    entries = lambda text: "<ul>" + "".join(f"<li>{text(i)}</li>" for i in range(20_000)) + "</ul>"
+    trees = [_Page(f"<div>Notice</div>{entries(text)}").root for text in (other, lambda i: "same", other)]
+    started = time.monotonic()
+    same = constant_texts(trees)
+    assert time.monotonic() - started < 60
+    assert len(same[0]) == len(same[2]) == len({other(i) for i in range(20_000)}) + 1
+
+
+def test_alignment_of_short_lists_finds_the_longest_common_part():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        a, b = (rng.integers(0, 6, rng.integers(1, 9)).tolist() for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = max(longest[i][j] + 3 if x == y else longest[i][j] + 1, longest[i][j + 1], longest[i + 1][j])
+        trees = [["ul", str(side), [["#text", str(x), [], 3] for x in side], 3 * len(side) + 1] for side in (a, b)]
+        weight, found = common_parts(*trees)
+        assert weight == longest[-1][-1] + 1
+        assert a == b or all(int(x[1]) in b for x in found)
+
+
 def test_template_text_is_learned_per_host(spark):
     page = lambda n, extra: f"<body><div><p>{extra}</p><p>article {n} text, longer than notices are</p><p>more of {n}</p></div></body>"
     rows = [(i, "http://one.example/x", page(i, "We use biscuits")) for i in range(30)]
