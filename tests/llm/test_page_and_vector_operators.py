@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vaultcheck.llm.html_text import _Page, common_parts, constant_texts, extract_text, page_text
 from vaultcheck.llm.license_scan import MENTION, TEMPLATES, file_licenses, license_texts
 from vaultcheck.llm.sharding import assign_shards, lookup_table
-from vaultcheck.llm.vector_dedup import near_vectors
+from vaultcheck.llm.vector_dedup import grow_forest, leaves_of, near_vectors
 from vaultcheck.llm.warc import archive_records, read_archives, write_archives
 
 PAGES = "page_id long, url string, html string, payload string"
@@ -140,6 +140,24 @@ def test_parts_of_a_host_tell_its_template_together(spark, monkeypatch):
     assert all(found[i] == f"article {i % 40} text, longer than notices are" for i in range(400))
 
 
+@pytest.mark.parametrize("sample", [300, 6_000])
+def test_leaves_stay_small_and_close_vectors_meet(sample):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = {}
+    for total in (6_000, 48_000):
+        points = unit(rng.standard_normal((total, 32)))
+        away = rng.standard_normal(points.shape)
+        away = unit(away - (away * points).sum(axis=1, keepdims=True) * points)
+        forest = grow_forest(points[:sample], 0.95, sample / total)
+        leaves, others = leaves_of(points, forest), leaves_of(0.95 * points + np.sqrt(1 - 0.95**2) * away, forest)
+        assert np.mean([not set(a).isdisjoint(b) for a, b in zip(leaves, others)]) > 0.98
+        sizes = np.array(list(Counter(leaf for x in leaves for leaf in x).values()), float)
+        found[total] = (sizes**2).sum() / total
+    # Eight times the vectors cost each of them little more, as leaves don't grow with the table.
+    assert found[48_000] < 3 * found[6_000]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((60, 24))

@@ -1,8 +1,8 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Each tree splits the space again and again by a random direction, at a place taken from a bounded
-sample of vectors. Vectors near a split go to both sides, so close pairs seldom part, and many
-trees find the rest. Vectors that meet in a leaf are compared exactly. Every pair is counted in
+sample of vectors, until leaves are small whatever the table's size. Vectors near a split go to both
+sides, so close pairs seldom part, and many trees find the rest. Vectors that meet in a leaf are compared exactly. Every pair is counted in
 the first leaf it shares only, which a task can tell from the leaves that come with each vector;
 so no table of pairs is built and nothing needs to be removed later. Equal vectors are one
 row from the start.
@@ -10,6 +10,8 @@ row from the start.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,51 +22,88 @@ from .components import connected_components
 
 TREES = 6
 SAMPLE = 20_000
-LEAF_SAMPLE = 300
+# Leaves are split until they should hold this many vectors of the whole table.
+LEAF_VECTORS = 400
+# The fewest sampled vectors that can tell where to split. Leaves that are still too large then are
+# split further by directions through the centre of these.
+FEWEST = 16
 # Vectors this close to a split, as a share of the farthest that linked vectors can lie apart
 # along any direction, go to both sides.
-SPILL = 0.14
+SPILL = 0.06
 BLOCK = 2_000
 
 
-def _split(points: np.ndarray, margin: float, smallest: int, rng: np.random.Generator, leaves: list) -> tuple | int:
-    """A tree of (direction, threshold, left, right), with leaf numbers at its ends."""
-    if len(points) > smallest:
-        direction = rng.standard_normal(points.shape[1])
-        direction /= np.linalg.norm(direction)
-        along = points @ direction
-        threshold = float(np.median(along))
+class Leaf(NamedTuple):
+    """An end of a sampled tree; vectors that reach it are split ``levels`` more times around ``centre``."""
+
+    number: int
+    centre: np.ndarray
+    levels: int
+
+
+class Forest(NamedTuple):
+    trees: list
+    margin: float
+    directions: np.ndarray  # of the splits below the leaves
+
+
+def _directions(n: int, size: int, rng: np.random.Generator) -> np.ndarray:
+    out = rng.standard_normal((n, size))
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
+
+
+def _split(points: np.ndarray, margin: float, share: float, rng: np.random.Generator, leaves: list) -> tuple | Leaf:
+    """A tree of (direction, threshold, left, right) over sampled points, with leaves at its ends."""
+    levels = max(0, int(np.ceil(np.log2(max(len(points), 1) / share / LEAF_VECTORS))))
+    if levels and len(points) > FEWEST:
+        # Of a few random directions, that with the fewest vectors near the split.
+        tried = _directions(4, points.shape[1], rng)
+        along = points @ tried.T
+        thresholds = np.median(along, axis=0)
+        best = int((np.abs(along - thresholds) <= margin).sum(axis=0).argmin())
+        along, threshold = along[:, best], float(thresholds[best])
         left, right = along <= threshold + margin, along > threshold - margin
         if max(left.sum(), right.sum()) < 0.9 * len(points):
-            return (direction, threshold, _split(points[left], margin, smallest, rng, leaves),
-                    _split(points[right], margin, smallest, rng, leaves))
-    leaves.append(None)
-    return len(leaves) - 1
+            return (tried[best], threshold, _split(points[left], margin, share, rng, leaves),
+                    _split(points[right], margin, share, rng, leaves))
+        levels = 0  # These vectors are too close to each other to be parted.
+    leaves.append(Leaf(len(leaves), points.mean(axis=0), levels))
+    return leaves[-1]
 
 
-def grow_forest(sample: np.ndarray, least: float, trees: int = TREES, seed: int = 7) -> tuple[list, float]:
-    """Trees over unit vectors, for pairs of cosine ``least`` or more."""
+def grow_forest(sample: np.ndarray, least: float, share: float = 1.0, trees: int = TREES, seed: int = 7) -> Forest:
+    """Trees for pairs of cosine ``least`` or more, over unit vectors that are this ``share`` of all."""
     rng, leaves = np.random.default_rng(seed), []
     margin = SPILL * float(np.sqrt(2 - 2 * least))
-    return [_split(sample, margin, LEAF_SAMPLE, rng, leaves) for _ in range(trees)], margin
+    grown = [_split(sample, margin, share, rng, leaves) for _ in range(trees)]
+    return Forest(grown, margin, _directions(max(leaf.levels for leaf in leaves), sample.shape[1], rng))
 
 
-def leaves_of(points: np.ndarray, forest: list, margin: float) -> list[list[int]]:
+def leaves_of(points: np.ndarray, forest: Forest) -> list[list[int]]:
     """For each vector, the ascending numbers of all leaves it reaches."""
     out: list[list[int]] = [[] for _ in points]
+    margin = forest.margin
 
-    def descend(node, rows: np.ndarray) -> None:
-        if isinstance(node, int):
-            for row in rows:
-                out[row].append(node)
+    def descend(node: tuple | Leaf, rows: np.ndarray) -> None:
+        if not len(rows):
+            return
+        if isinstance(node, Leaf):
+            codes = np.full(len(rows), node.number, np.int64)
+            for direction in forest.directions[:node.levels]:
+                along = (points[rows] - node.centre) @ direction
+                left, right = along <= margin, along > -margin
+                rows = np.concatenate([rows[left], rows[right]])
+                codes = np.concatenate([codes[left] * 2, codes[right] * 2 + 1])
+            # Leaves of different depth keep apart by the length of their codes.
+            for row, code in zip(rows.tolist(), (codes * 64 + node.levels).tolist()):
+                out[row].append(code)
             return
         direction, threshold, left, right = node
         along = points[rows] @ direction
-        if len(rows):
-            descend(left, rows[along <= threshold + margin])
-            descend(right, rows[along > threshold - margin])
+        descend(left, rows[along <= threshold + margin])
+        descend(right, rows[along > threshold - margin])
 
-    for tree in forest:
+    for tree in forest.trees:
         descend(tree, np.arange(len(points)))
     return [sorted(x) for x in out]
 
@@ -98,23 +137,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id"
         F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
     # The smallest hashes lie below this bound, so that tasks do not hand over ``sample`` vectors each.
-    share = min(1.0, (sample + 8 * sample**0.5) / max(distinct.count(), 1))
+    total = max(distinct.count(), 1)
+    share = min(1.0, (sample + 8 * sample**0.5) / total)
     place = F.xxhash64("id")
     picked = distinct.where(place <= F.lit(int(-(2**63) + share * (2**64 - 2**12)))).orderBy(place).limit(sample).select(
         "v", F.size("v").alias("size")).toPandas()
-    forests = {size: grow_forest(_unit(part["v"]), least, trees) for size, part in picked.groupby("size")}
+    forests = {size: grow_forest(_unit(part["v"]), least, len(picked) / total, trees) for size, part in picked.groupby("size")}
     shipped = spark.sparkContext.broadcast(forests)
 
     def routed(batches):
         for batch in batches:
             for size, part in batch.groupby(batch["v"].str.len()):
                 # A length that the sample lacks is compared in one leaf, which is cut into blocks.
-                forest, margin = shipped.value.get(size, ([0], 0.0))
-                part = part.assign(size=size, leaves=leaves_of(_unit(part["v"]), forest, margin))
+                forest = shipped.value.get(size)
+                part = part.assign(size=size, leaves=leaves_of(_unit(part["v"]), forest) if forest else [[0]] * len(part))
                 yield part[["id", "copies", "v", "size", "leaves"]]
 
     leaf_rows = distinct.mapInPandas(
-        routed, "id long, copies long, v array<double>, size int, leaves array<int>").withColumn("leaf", F.explode("leaves"))
+        routed, "id long, copies long, v array<double>, size int, leaves array<long>").withColumn("leaf", F.explode("leaves"))
     blocks = leaf_rows.groupBy("size", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     leaf_rows = leaf_rows.join(blocks, ["size", "leaf"]).withColumn("own", own).withColumn(
