@@ -13,7 +13,7 @@ from vaultcheck.llm.html_text import _Page, common_parts, constant_texts, extrac
 from vaultcheck.llm.license_scan import MENTION, TEMPLATES, file_licenses, license_texts
 from vaultcheck.llm.sharding import assign_shards, lookup_table
 from vaultcheck.llm.vector_dedup import grow_forest, leaves_of, near_vectors
-from vaultcheck.llm.warc import archive_records, read_archives, write_archives
+from vaultcheck.llm.warc import DICTIONARY_MAGIC, archive_records, read_archives, write_archives
 
 PAGES = "page_id long, url string, html string, payload string"
 
@@ -45,6 +45,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, write_archives(archive_records(pages(spark, [])), str(tmp_path / "none"))).count() == 0
 
 
+def test_archives_stay_below_their_size(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    text = lambda i: f"<p>page {i}</p>" + rng.bytes(150_000 if i == 90 else 600).hex()
+    rows = [(i, "http://a.example", text(i)) for i in range(1500)]
+    records = archive_records(pages(spark, rows)).coalesce(1)
+    path = write_archives(records, str(tmp_path / "small"), dictionary_bytes=4_000, training_bytes=30_000, archive_bytes=100_000)
+    sizes = [file.stat().st_size for file in (tmp_path / "small").glob("*.warc.zst")]
+    assert len(sizes) > 8 and sorted(sizes)[-2] < 110_000 and max(sizes) < 280_000
+    found = read_archives(spark, path, with_payload=True).collect()
+    assert {r["page_id"]: r["payload"].decode() for r in found} == {i: html for i, _, html in rows} and len(found) == len(rows)
+    for file in (tmp_path / "small").glob("*.warc.zst"):
+        assert int.from_bytes(file.read_bytes()[:4], "little") == DICTIONARY_MAGIC
+
+
 def test_page_text_leaves_out_what_is_not_the_article():
     html = ("<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav>Menu</nav>"
             "<div class='ad-box'>Buy</div><main><h1>A &amp;  B</h1><p>One<br>two <b>three<p>Four\n five</p><form><input>Send</form>"

@@ -37,8 +37,8 @@ def test_each_text_is_judged_on_its_own(spark, tmp_path):
     text, other, passage = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wob")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(1, text), (5, text + " more"), (5, other), (None, text), (7, passage), (7, "clean"), (None, passage + " more")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*row, "own") for row in rows], "doc_id long, text string, row_key string")
     found = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
-    assert {tuple(r) for r in found} == {(1, text), (5, other), (7, passage), (7, "clean")}
+    assert {tuple(r) for r in found} == {(1, text, "own"), (5, other, "own"), (7, passage, "own"), (7, "clean", "own")}
     found = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
-    assert {tuple(r) for r in found} == set(rows[:4]) | {(7, "clean")}
+    assert {tuple(r) for r in found} == {(*row, "own") for row in rows[:4]} | {(7, "clean", "own")}

@@ -18,6 +18,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+# Frames are handed to Spark's writer in this many values per archive.
+ARCHIVE_CHUNKS = 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = ("page_id long, target_uri string, record_type string, payload_bytes long, "
@@ -82,45 +85,53 @@ def _dictionary(records: list[bytes], size: int) -> zstandard.ZstdCompressionDic
         return None
 
 
-def write_archives(records: DataFrame, path: str, dictionary_bytes: int = 65_536,
-                   training_bytes: int = 2_000_000, date: str = "1970-01-01T00:00:00Z") -> str:
-    """Write one ``.warc.zst`` archive per partition of ``archive_records`` below ``path``.
+def _first_records(records: Iterator[bytes], size: int) -> list[bytes]:
+    """The next records, of ``size`` bytes or more together, to train a dictionary on."""
+    out, total = [], 0
+    for record in records:
+        out.append(record)
+        total += len(record)
+        if total >= size and len(out) >= 64:
+            break
+    return out
 
-    An archive's dictionary is trained on its first ``training_bytes`` of records; the others
-    are compressed as they pass. An archive with too few records to train on has none.
+
+def write_archives(records: DataFrame, path: str, dictionary_bytes: int = 65_536, training_bytes: int = 2_000_000,
+                   archive_bytes: int = 128 * 2**20, date: str = "1970-01-01T00:00:00Z") -> str:
+    """Write the records of ``archive_records`` as ``.warc.zst`` archives below ``path``.
+
+    A partition starts a new archive after ``archive_bytes``, so an archive is larger by one record and
+    its dictionary at most. The dictionary is trained on the archive's first ``training_bytes`` of records;
+    the others are compressed as they pass. An archive with too few records to train on has none.
     """
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[bytes] = []
-        compressor = None
-
-        def start() -> Iterator[bytes]:
-            nonlocal compressor
-            trained = _dictionary(held, dictionary_bytes)
+        waiting = (_record(row, date) for batch in batches for row in batch.itertuples(index=False))
+        while first := _first_records(waiting, training_bytes):
+            waiting = chain(first, waiting)
+            trained = _dictionary(first, dictionary_bytes)
             compressor = zstandard.ZstdCompressor(level=3, dict_data=trained)
+            chunk, chunks, written = bytearray(), 0, 0
             if trained is not None:
                 data = trained.as_bytes()
-                yield struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data
-            yield from map(compressor.compress, held)
-            held.clear()
-
-        for batch in batches:
-            out: list[bytes] = []
-            for row in batch.itertuples(index=False):
-                record = _record(row, date)
-                if compressor is None:
-                    held.append(record)
-                    if sum(map(len, held[-1:])) and len(held) % 64 == 0 and sum(map(len, held)) >= training_bytes:
-                        out += start()
-                else:
-                    out.append(compressor.compress(record))
-            yield pd.DataFrame({"frame": out})
-        if held:
-            yield pd.DataFrame({"frame": list(start())})
+                chunk += struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data
+            for record in waiting:
+                frame = compressor.compress(record)
+                chunk += frame
+                written += len(frame)
+                if written >= archive_bytes or len(chunk) >= archive_bytes // ARCHIVE_CHUNKS:
+                    yield pd.DataFrame({"frame": [bytes(chunk)]})
+                    chunk.clear()
+                    chunks += 1
+                    if written >= archive_bytes or chunks == ARCHIVE_CHUNKS:
+                        break
+            # Spark's writer starts a file after a number of values, so each archive gets as many.
+            if chunks < ARCHIVE_CHUNKS:
+                yield pd.DataFrame({"frame": [bytes(chunk)] + [b""] * (ARCHIVE_CHUNKS - chunks - 1)})
 
     spark = records.sparkSession
     written = records.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
-    written.write.option("lineSep", EMPTY_FRAME).text(path)
+    written.write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", ARCHIVE_CHUNKS).text(path)
     _name_archives(spark, path)
     return path
 
