@@ -17,9 +17,15 @@ from vaultcheck.llm.toxicity import score_toxicity
 from vaultcheck.session import work_path
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
-    """Documents with a key of their id and text, as ids may be missing or stand for several texts."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a key of their id and text, as ids may be missing or stand for several texts.
+
+    The key's column is returned too; it has a name that the documents lack.
+    """
+    key = "row_key"
+    while key in (column.lower() for column in docs.columns):
+        key += "_"
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,19 +39,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that share four fifths of their word shingles are near-duplicates.
     """
-    rows = _with_keys(docs)
-    groups = near_duplicates(rows, percent=80, band=4, doc_id="row_key").select(
-        F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = groups.join(rows.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")).select("first.row_key")
-    return rows.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(*docs.columns)
+    rows, key = _with_keys(docs)
+    groups = near_duplicates(rows, percent=80, band=4, doc_id=key).select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = groups.join(rows.select(key, "doc_id").distinct(), key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("first")).select(f"first.{key}")
+    return rows.dropDuplicates([key]).join(first, key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    rows = _with_keys(docs)
-    hits = benchmark_hits(rows, table(spark, sf_dir, "benchmark"), doc_id="row_key").where("contaminated")
-    return rows.join(hits.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    rows, key = _with_keys(docs)
+    hits = benchmark_hits(rows, table(spark, sf_dir, "benchmark"), doc_id=key).where("contaminated")
+    return rows.join(hits.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
