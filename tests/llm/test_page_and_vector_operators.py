@@ -124,6 +124,20 @@ def test_alignment_of_short_lists_finds_the_longest_common_part():
         assert a == b or all(int(x[1]) in b for x in found)
 
 
+def test_long_lists_are_aligned_as_exactly_as_short_ones():
+    rng = np.random.default_rng(6)
+    for size in (4, 40, 400):
+        a, b = (rng.integers(0, 6, size).tolist() for _ in range(2))
+        best = [0] * (size + 1)
+        for x in a:
+            above, best = best, [0]
+            for j, y in enumerate(b):
+                best.append(max(above[j] + (4 if x == y else 2), above[j + 1], best[j]))
+        entry = lambda x: ["li", f"li {x}", [["#text", str(x), [], 3]], 4]
+        trees = [["ul", str(side), [entry(x) for x in side], 4 * size + 1] for side in (a, b)]
+        assert common_parts(*trees)[0] == best[-1] + 1, size
+
+
 def test_template_text_is_learned_per_host(spark):
     page = lambda n, extra: f"<body><div><p>{extra}</p><p>article {n} text, longer than notices are</p><p>more of {n}</p></div></body>"
     rows = [(i, "http://one.example/x", page(i, "We use biscuits")) for i in range(30)]

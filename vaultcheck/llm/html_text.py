@@ -12,11 +12,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +50,6 @@ DEEPEST = 60
 TEMPLATE_PAGES = 8
 TEMPLATE_SHARE = 0.9
 PAGES_PER_TASK = 500
-# Lists of trees are aligned by trying every pair if the product of their weights is at most this.
-TRIED_PAIRS = 100_000
 
 
 def _marks(names: str) -> set[str]:
@@ -190,48 +187,91 @@ class _Page(HTMLParser):
             self.text.append((data, self.stack[-1][4]))
 
 
-def _best_pairs(a: list[list], b: list[list], weigh: Callable[[list, list], int]) -> list[tuple[list, list]]:
-    """The pairs of the heaviest alignment of two lists in order."""
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        row, above = best[i + 1], best[i]
-        for j, y in enumerate(b):
-            row[j + 1] = max(above[j] + weigh(x, y), above[j + 1], row[j])
-    out, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            out.append((a[i], b[j]))
-    return out[::-1]
-
-
-def _anchors(a: list[list], b: list[list]) -> list[tuple[int, int]]:
-    """Places of trees that stand once in both lists, as many as are in the same order in both."""
-    once = [{x: n for x, n in Counter(tree[1] for tree in side).items() if n == 1} for side in (a, b)]
-    there = {tree[1]: j for j, tree in enumerate(b) if tree[1] in once[1]}
-    ends: list[int] = []  # for each length, the smallest place in b at which a rising series of it ends
-    chains: list[tuple] = []
-    for i, tree in enumerate(a):
-        if tree[1] in once[0] and (j := there.get(tree[1])) is not None:
-            at = bisect_left(ends, j)
-            chain = (i, j, chains[at - 1] if at else None)
-            ends[at:at + 1], chains[at:at + 1] = [j], [chain]
-    out, chain = [], chains[-1] if chains else None
-    while chain:
-        out.append(chain[:2])
-        chain = chain[2]
-    return out[::-1]
-
-
-def _aligned(a: list[list], b: list[list], anchored: bool = False) -> tuple[int, list[list]]:
+class _Levels:
+    """Sibling trees with all below them, level by level, so that one tree is weighed against all of a level at once."""
+
+    def __init__(self, trees: list[list]):
+        self.tags: list[dict[str, np.ndarray]] = []  # for each level and tag, 1 where a tree has it
+        self.texts: list[dict[str, list[int]]] = []  # for each level and text, where it stands
+        self.firsts: list[np.ndarray] = []  # for each level, the trees that are their parent's first
+        self.floors: list[np.ndarray] = []  # for each level, what sets the trees of one parent above those before
+        self.parents: list[np.ndarray] = []  # for each level, the places of the parents in the level above
+        counts = [len(trees)]
+        while trees:
+            tags, texts = defaultdict(list), defaultdict(list)
+            for at, tree in enumerate(trees):
+                tags[tree[0]].append(at)
+                if tree[0] == "#text":
+                    texts[tree[1]].append(at)
+            self.tags.append({})
+            for tag, places in tags.items():
+                self.tags[-1][tag] = np.zeros(len(trees), np.int64)
+                self.tags[-1][tag][places] = 1
+            self.texts.append(texts)
+            sizes = np.array(counts)
+            self.parents.append(np.flatnonzero(sizes))
+            sizes = sizes[self.parents[-1]]
+            self.firsts.append(np.cumsum(sizes) - sizes)
+            self.floors.append(np.repeat(np.arange(len(sizes)) << 32, sizes))
+            counts = [len(tree[2]) for tree in trees]
+            trees = [child for tree in trees for child in tree[2]]
+
+    def best(self, trees: list[list], level: int = 0) -> np.ndarray:
+        """The weight of the best alignment of a list with the trees of each parent in a level, up to each of them."""
+        floor, firsts = self.floors[level], self.firsts[level]
+        best, before = floor.copy(), np.empty_like(floor)
+        for tree in trees:
+            weights = self.weights(tree, level)
+            if weights is not None:
+                before[1:] = best[:-1]
+                before[firsts] = floor[firsts]
+                before += weights
+                best = np.maximum.accumulate(np.maximum(best, before, out=before))
+                before = np.empty_like(floor)
+        return best - floor
+
+    def weights(self, tree: list, level: int = 0) -> np.ndarray | None:
+        """The weight of a tree's match with each tree of a level; None if there is none."""
+        same = self.tags[level].get(tree[0])
+        if same is None:
+            return None
+        if tree[0] == "#text":
+            if at := self.texts[level].get(tree[1]):
+                same = same.copy()
+                same[at] = 3
+            return same
+        if level + 1 == len(self.tags):
+            return same
+        below, parents = self.best(tree[2], level + 1), self.parents[level + 1]
+        weights = same.copy()
+        weights[parents] += below[np.append(self.firsts[level + 1][1:], len(below)) - 1] * same[parents]
+        return weights
+
+
+def _best_pairs(a: list[list], b: list[list]) -> list[tuple[list, list]]:
+    """The pairs of the heaviest alignment of two lists in order.
+
+    The first list is halved where the best alignments of both halves meet, so memory grows with the lists' lengths only.
+    """
+    if not a or not b:
+        return []
+    if len(a) == len(b) == 1:
+        return [(a[0], b[0])]
+    if len(a) == 1:
+        weights = _Levels(b).weights(a[0])
+        return [] if weights is None else [(a[0], b[int(weights.argmax())])]
+    half = len(a) // 2
+    total = np.zeros(len(b) + 1, np.int64)
+    total[1:] += _Levels(b).best(a[:half])
+    total[:-1] += _Levels(b[::-1]).best(a[half:][::-1])[::-1]
+    cut = int(total.argmax())
+    return _best_pairs(a[:half], b[:cut]) + _best_pairs(a[half:], b[cut:])
+
+
+def _aligned(a: list[list], b: list[list]) -> tuple[int, list[list]]:
     """``common_parts`` of two lists of trees that are matched in order.
 
-    Equal trees at both ends are matched at once, which never costs weight. Long lists are then cut at trees
-    that both hold once. What is still too large to try every pair is aligned by shared texts, or as it stands.
+    Equal trees at both ends are matched at once, which never costs weight.
     """
     start, most = 0, min(len(a), len(b))
     while start < most and a[start][1] == b[start][1]:
@@ -240,32 +280,8 @@ def _aligned(a: list[list], b: list[list], anchored: bool = False) -> tuple[int,
     while end < most - start and a[-1 - end][1] == b[-1 - end][1]:
         end += 1
     found = a[:start] + a[len(a) - end:]
-    weight = sum(tree[3] for tree in found)
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
-    if not a or not b:
-        return weight, found
-    if sum(tree[3] for tree in a) * sum(tree[3] for tree in b) <= TRIED_PAIRS:
-        tried: dict[tuple[int, int], tuple[int, list[list]]] = {}
-
-        def weigh(x: list, y: list) -> int:
-            tried[id(x), id(y)] = common_parts(x, y)
-            return tried[id(x), id(y)][0]
-
-        parts = [tried[id(x), id(y)] for x, y in _best_pairs(a, b, weigh)]
-    elif not anchored and (cuts := _anchors(a, b)):
-        parts, i, j = [], 0, 0
-        for i_next, j_next in [*cuts, (len(a), len(b))]:
-            parts.append(_aligned(a[i:i_next], b[j:j_next], anchored=True))
-            if i_next < len(a):
-                parts.append((a[i_next][3], [a[i_next]]))
-            i, j = i_next + 1, j_next + 1
-    elif len(a) * len(b) <= TRIED_PAIRS:
-        held = {id(tree): {x[1] for x in _texts(tree)} for tree in a + b}
-        pairs = _best_pairs(a, b, lambda x, y: len(held[id(x)] & held[id(y)]) if x[0] == y[0] else 0)
-        parts = [common_parts(x, y) for x, y in pairs]
-    else:
-        parts = [common_parts(x, y) for x, y in zip(a, b)]
-    return weight + sum(part[0] for part in parts), found + [tree for part in parts for tree in part[1]]
+    parts = [common_parts(x, y) for x, y in _best_pairs(a[start:len(a) - end], b[start:len(b) - end])]
+    return sum(tree[3] for tree in found) + sum(part[0] for part in parts), found + [tree for part in parts for tree in part[1]]
 
 
 def common_parts(a: list, b: list) -> tuple[int, list[list]]:
@@ -313,7 +329,7 @@ def constant_texts(trees: list[list]) -> list[list[str]]:
     """For each tree of one host, the places at which it has the same text as a typical page.
 
     The typical pages are those in the middle and at the quarters by their number of texts. Texts that
-    stand on one page only are the same nowhere, so they take no part, nor do pages without others.
+    only one of two pages holds are the same nowhere, so they take no part in their alignment.
     """
     pages = Counter(digest for tree in trees for digest in {x[1] for x in _texts(tree)})
     repeated = {digest for digest, n in pages.items() if n > 1}
@@ -321,11 +337,15 @@ def constant_texts(trees: list[list]) -> list[list[str]]:
     by_size = sorted((at for at, tree in enumerate(trees) if tree), key=lambda at: len(_texts(trees[at])))
     models = [trees[at] for at in sorted({by_size[len(by_size) * q // 4] for q in (1, 2, 3)})] if by_size else []
     same: list[set[str]] = [set() for _ in trees]
+    texts = [{x[1] for x in _texts(tree)} if tree else set() for tree in trees]
     for model in models:
-        places = _places(model)
-        for found, tree in zip(same, trees):
-            if tree:
-                found.update(places[id(text)] for part in common_parts(model, tree)[1] for text in _texts(part))
+        places, held = _places(model), {x[1] for x in _texts(model)}
+        for found, tree, others in zip(same, trees, texts):
+            if tree and not held.isdisjoint(others):
+                shared = held & others
+                ours, at = (model, places) if shared == held else (part := _repeated(model, shared), _places(part))
+                theirs = tree if shared == others else _repeated(tree, shared)
+                found.update(at[id(text)] for part in common_parts(ours, theirs)[1] for text in _texts(part))
     return [sorted(found) for found in same]
 
 
