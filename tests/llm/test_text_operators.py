@@ -1,16 +1,19 @@
 """Text operators against brute force, on small rows that the tests make up."""
 
+import gc
 import json
 import math
 import os
+import pickle
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from vaultcheck.llm.bpe import ByteBpe, encode_texts
+from vaultcheck.llm.bpe import ByteBpe, TokenizerFile, encode_texts
 from vaultcheck.llm.components import connected_components
 from vaultcheck.llm.decontamination import benchmark_hits
 from vaultcheck.llm.language_model import score_texts
@@ -66,6 +69,28 @@ def test_unmergeable_entry_is_never_used():
     assert model.encode_word(b"bcab") == [4, 3]
 
 
+def test_tokenizer_is_built_once_and_goes_with_its_file(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        shipped = pickle.loads(pickle.dumps(TokenizerFile(file.read())))
+    assert shipped.model is shipped.model
+    kept = weakref.ref(shipped.model)
+    del shipped
+    gc.collect()
+    assert kept() is None
+
+
+def test_what_the_tokenizer_remembers_is_bounded(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = file.read()
+    free, bounded = ByteBpe(spec), ByteBpe(spec)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghij", k=30)) for _ in range(200)]
+    expected = [free.encode(text) for text in texts]
+    monkeypatch.setattr("vaultcheck.llm.bpe.CACHED_PAIRS", 50)
+    assert [bounded.encode(text) for text in texts] == expected
+    assert len(bounded._fits) <= 50 < len(free._fits)
+
+
 def test_encoded_rows_keep_their_columns(spark, tokenizer_file):
     rows = encode_texts(documents(spark, [(1, None), (1, ""), (None, "a b")]), tokenizer_file).collect()
     assert sorted((r["n_tokens"], r["s"]) for r in rows) == [(0, 1), (0, 1), (2, 1)]

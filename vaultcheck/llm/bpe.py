@@ -15,6 +15,7 @@ import hashlib
 import json
 import re
 import struct
+from functools import cached_property
 
 import ahocorasick
 import pandas as pd
@@ -33,6 +34,7 @@ LATIN_PATTERN = WORD_PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z\xc0-\xd6\x
 
 NEVER = 1 << 60
 CACHED_WORDS = 500_000
+CACHED_PAIRS = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -97,6 +99,8 @@ class ByteBpe:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens can follow each other in an encoding."""
+        if len(self._fits) >= CACHED_PAIRS:
+            self._fits.clear()
         known = self._fits[left, right] = not self._crossed(left, right, NEVER)
         return known
 
@@ -152,15 +156,18 @@ class ByteBpe:
         return b"".join([tokens[i] for i in memoryview(ids).cast("I")]).decode("utf-8", "replace")
 
 
-_LOADED: dict[str, ByteBpe] = {}
+class TokenizerFile:
+    """The text of a tokenizer file, sent to Python workers, which build the tokenizer once.
 
+    It goes with the broadcast that holds it, so workers that do other work next have its memory back.
+    """
+
+    def __init__(self, spec: str):
+        self.spec = spec
 
-def _load(spec: str) -> ByteBpe:
-    """The tokenizer of a file, built once per Python worker."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED[key] = ByteBpe(spec)
-    return _LOADED[key]
+    @cached_property
+    def model(self) -> ByteBpe:
+        return ByteBpe(self.spec)
 
 
 def encode_texts(rows: DataFrame, tokenizer_file: str, text: str = "text", ids: str | None = "ids") -> DataFrame:
@@ -172,12 +179,12 @@ def encode_texts(rows: DataFrame, tokenizer_file: str, text: str = "text", ids:
     where the job is started and sent to the executors.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = rows.sparkSession.sparkContext.broadcast(file.read())
+        shipped = rows.sparkSession.sparkContext.broadcast(TokenizerFile(file.read()))
     fields = ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"] + ([f"{ids} binary"] if ids else [])
 
     @F.pandas_udf(", ".join(fields))
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        model = _load(spec.value)
+        model = shipped.value.model
         out = []
         for value in texts:
             packed = model.encode(value or "")
