@@ -92,3 +92,28 @@ def test_split_and_single_window_sequences_agree(spark):
         a = T.sequence_counts(df, ["h_person_sid", "record_owner"]).first()
         b = T.sequence_counts(df, ["h_person_sid", "record_owner"], split=False).first()
         assert tuple(a) == tuple(b)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_crowded_entities_are_sequenced_by_ranges(spark):
+    even = [(f"e{i % 500}", "CDB", BASE + dt.timedelta(hours=i), BASE,
+             BASE + dt.timedelta(hours=i + 1)) for i in range(2000)]
+    hot = [("hot", None, BASE + dt.timedelta(hours=i), BASE, None) for i in range(1000)]
+    for rows, by_ranges in ((even, False), (even + hot, True)):
+        df = spark.createDataFrame(rows, SCHEMA)
+        summary = T.temporal_summary(df, ["h_person_sid", "record_owner"], BASE)
+        assert ("_pid" in _plan(summary)) == by_ranges
+        assert summary.first().gap_btw_start_and_prevend == 1500
+
+
+def test_sequences_of_crowded_and_other_entities_equal_one_window(spark):
+    rnd = random.Random(7)
+    rows = _history(7) + [(f"e{rnd.randint(0, 300)}", rnd.choice(["CDB", None]),
+                           *rnd.choice(_history(8))[2:]) for _ in range(1500)]
+    for some in (rows, rows + rows[:900], []):
+        df = spark.createDataFrame(some, SCHEMA)
+        got = T.sequence_counts(df, ["h_person_sid", "record_owner"]).first()
+        assert tuple(got) == tuple(_brute(spark, some))

Version sequences: range-partition only entities that crowd a task (temporal_audit_run)

Symptom: temporal_audit_run moved 201 MB through shuffles and read 267 MB back for 0.07 GB of input.
Evidence: Every version was grouped, then range-partitioned through a checkpoint, then shuffled again for the window, although only a hot entity needs the ranges.
Fix: One pass over the entity columns counts rows per shuffle partition; entities in partitions with more than twice their share still go by ranges, all others through one window per entity without a checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 349 -> 317 s, shuffle 1.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.95 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 1079 -> 745 s, shuffle 12.32 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 5.72 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 363 -> 299 s, shuffle 1.89 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.93 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 202 -> 235 MB.

@@ -1,29 +1,49 @@
 """The previous version of each version, without sending a whole entity to one task.
 
 A plain ``lag`` over ``Window.partitionBy(entity)`` sorts every entity in a single
-task; a placeholder entity holding a large share of a satellite would then sort
-that share alone. Here the rows are first collapsed to their distinct
-(entity, start, load, end) tuples with a count: copies of a tuple are adjacent in
-the order and each copy's predecessor is its twin, so only the first copy needs
-the previous distinct tuple. The tuples are range-partitioned over the whole
-order, which splits a hot entity across partitions, and checkpointed so the
-sampled bounds stay fixed while they are used twice. Within a partition the
-previous tuple comes from a window over (partition, entity); for the first tuple
-of an entity in a partition it is the last tuple of the preceding partitions,
-read from a table with one row per partition (a proven size bound) broadcast back.
+task. That is the cheapest way for nearly all entities, but a placeholder entity
+holding a large share of a satellite would sort that share alone. So the rows are
+first counted by the shuffle partition their entity falls into. Entities of crowded
+partitions are sequenced by ranges instead, all others by the window.
+
+By ranges, rows are first collapsed to their distinct (entity, start, load, end)
+tuples with a count: copies of a tuple are adjacent in the order and each copy's
+predecessor is its twin, so only the first copy needs the previous distinct tuple.
+The tuples are range-partitioned over the whole order, which splits a hot entity
+across partitions, and checkpointed so the sampled bounds stay fixed while they are
+used twice. Within a partition the previous tuple comes from a window over
+(partition, entity); for the first tuple of an entity in a partition it is the last
+tuple of the preceding partitions, read from a table with one row per partition (a
+proven size bound) broadcast back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
 COPIES = "copies"
 PREV_END = "prev_end"
+CROWDED = 2  # times the average rows of a shuffle partition
+
+
+def _entity_partition(entity: list[str], partitions: int) -> Column:
+    """The shuffle partition that a window per entity sends a row to."""
+    return F.pmod(F.hash(*(entity or [F.lit(0)])), F.lit(partitions))
+
+
+def crowded_partitions(df: DataFrame, entity: list[str], partitions: int) -> list[int]:
+    """Shuffle partitions in which a window per entity would put far more than their share of rows.
+
+    One pass over the entity columns; a task sends on one count per partition.
+    """
+    sizes = df.groupBy(_entity_partition(entity, partitions).alias("_p")).count().collect()
+    most = CROWDED * sum(n for _, n in sizes) / partitions
+    return sorted(p for p, n in sizes if n > most)
 
 
 def ranged_tuples(df: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame:
@@ -49,16 +69,31 @@ def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str
     ``prev_end`` is the end of the previous distinct tuple of the same entity in the
     order start, load, end (ascending, NULLs first), NULL for an entity's first tuple.
     NULL entity values form one entity. ``split=False`` uses one window per entity
-    instead: cheaper for tables known to be small, but an entity is sorted in one task.
+    whatever its size: for tables known to be small, as it saves counting the rows.
     """
     entity = list(entity)
     order_cols = [start] + ([load] if load else []) + [end]
-    key = entity + order_cols
-    if not split:
-        tuples = df.groupBy(*key).agg(F.count("*").alias(COPIES))
-        per_entity = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first()
-                                                           for c in order_cols])
-        return tuples.withColumn(PREV_END, F.lag(end).over(per_entity))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = crowded_partitions(df, entity, parts) if split else []
+    if not crowded:
+        return _sequence_by_entity(df, entity, order_cols)
+    in_crowd = _entity_partition(entity, parts).isin(crowded)
+    return _sequence_by_ranges(df.filter(in_crowd), entity, order_cols, parts).unionByName(
+        _sequence_by_entity(df.filter(~in_crowd), entity, order_cols))
+
+
+def _sequence_by_entity(df: DataFrame, entity: list[str], order_cols: list[str]) -> DataFrame:
+    """``version_sequence`` with each entity sorted in one task."""
+    tuples = df.groupBy(*entity, *order_cols).agg(F.count("*").alias(COPIES))
+    per_entity = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first()
+                                                       for c in order_cols])
+    return tuples.withColumn(PREV_END, F.lag(order_cols[-1]).over(per_entity))
+
+
+def _sequence_by_ranges(df: DataFrame, entity: list[str], order_cols: list[str],
+                        partitions: int) -> DataFrame:
+    """``version_sequence`` with the versions of an entity spread over range partitions."""
+    key, end = entity + order_cols, order_cols[-1]
     ranged = ranged_tuples(df, key, partitions)
 
     within = Window.partitionBy("_pid", *entity).orderBy(*[F.col(c).asc_nulls_first()
