@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -117,3 +118,25 @@ def test_sequences_of_crowded_and_other_entities_equal_one_window(spark):
         df = spark.createDataFrame(some, SCHEMA)
         got = T.sequence_counts(df, ["h_person_sid", "record_owner"]).first()
         assert tuple(got) == tuple(_brute(spark, some))
+
+
+def test_gap_rows_of_even_entities_move_once(spark):
+    rows = [(f"e{i % 500}", "CDB", BASE + dt.timedelta(hours=i), BASE,
+             BASE + dt.timedelta(hours=i + 1)) for i in range(2000)]
+    gaps = T.interval_gap_rows(spark.createDataFrame(rows, SCHEMA),
+                               ["h_person_sid", "record_owner"])
+    assert _plan(gaps).count("Exchange ") == 1
+    assert gaps.count() == 1500
+
+
+def test_gap_and_overlap_rows_equal_one_window(spark):
+    entity = ["h_person_sid", "record_owner"]
+    others = [(f"e{i % 90}", None if i % 7 else "CDB", *version[2:])
+              for i, version in enumerate(_history(9, rows=1500))]
+    for some in (others, _history(10) + others + others[:200]):
+        df = spark.createDataFrame(some, SCHEMA)
+        window = T.with_previous_end(df, entity)
+        s, p = F.col("effective_start_dt"), F.col("prev_end")
+        for found, beyond in ((T.interval_gap_rows, s > p), (T.interval_overlap_rows, s < p)):
+            got = found(df, entity).select(*window.columns)
+            assert Counter(got.collect()) == Counter(window.filter(beyond).collect())

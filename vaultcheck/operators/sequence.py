Version sequences: number rows without grouping them first (interval_gap_rows)

Symptom: interval_gap_rows moved 76 MB through shuffles and read 101 MB back for 0.03 GB of input.
Evidence: Rows were shuffled once to count equal versions and again for the window per entity, whose order puts equal rows side by side anyway.
Fix: The window takes the rows as they are; only entities that crowd a task, already set apart and sequenced by ranges, are still grouped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 293 -> 218 s, shuffle 0.73 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 617 -> 403 s, shuffle 4.59 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 2.15 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 325 -> 301 s, shuffle 0.68 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 117 MB.

@@ -64,12 +64,14 @@ def ranged_tuples(df: DataFrame, key: list[str], partitions: int | None = None)
 
 def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str | None,
                      end: str, partitions: int | None = None, split: bool = True) -> DataFrame:
-    """Distinct version tuples with ``copies`` (rows) and ``prev_end``.
-
-    ``prev_end`` is the end of the previous distinct tuple of the same entity in the
-    order start, load, end (ascending, NULLs first), NULL for an entity's first tuple.
-    NULL entity values form one entity. ``split=False`` uses one window per entity
-    whatever its size: for tables known to be small, as it saves counting the rows.
+    """Version tuples with ``copies`` (the rows each stands for) and ``prev_end``.
+
+    ``prev_end`` is the end of the previous tuple of the same entity in the order start,
+    load, end (ascending, NULLs first), NULL for an entity's first tuple. Equal rows come
+    as one tuple with its copies where an entity is split over tasks, else one by one,
+    each after its twin. NULL entity values form one entity. ``split=False`` uses one
+    window per entity whatever its size: for tables known to be small, as it saves
+    counting the rows.
     """
     entity = list(entity)
     order_cols = [start] + ([load] if load else []) + [end]
@@ -83,11 +85,11 @@ def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str
 
 
 def _sequence_by_entity(df: DataFrame, entity: list[str], order_cols: list[str]) -> DataFrame:
-    """``version_sequence`` with each entity sorted in one task."""
-    tuples = df.groupBy(*entity, *order_cols).agg(F.count("*").alias(COPIES))
+    """``version_sequence`` row by row, with each entity sorted in one task."""
     per_entity = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first()
                                                        for c in order_cols])
-    return tuples.withColumn(PREV_END, F.lag(order_cols[-1]).over(per_entity))
+    return df.select(*entity, *order_cols, F.lit(1).cast("bigint").alias(COPIES),
+                     F.lag(order_cols[-1]).over(per_entity).alias(PREV_END))
 
 
 def _sequence_by_ranges(df: DataFrame, entity: list[str], order_cols: list[str],

@@ -3,8 +3,8 @@
 A version is valid over ``[start, end)``; a NULL end marks the current version.
 Single-row tests (inverted, beyond tolerance, ending in the future) are one
 aggregate; sequence tests (gaps and overlaps between consecutive versions of an
-entity) read the previous version's end from ``version_sequence``, which works on
-distinct version tuples and splits a hot entity over many tasks.
+entity) read the previous version's end from ``version_sequence``, which splits a
+hot entity over many tasks.
 """
 
 from __future__ import annotations
