@@ -139,6 +139,22 @@ def test_value_runs_restart_per_group_across_partitions(spark):
     assert got == want
 
 
+def test_value_runs_number_two_results_side_by_side(spark):
+    from vaultcheck.operators.position import value_runs
+    df = spark.createDataFrame([(0, None), (0, 1), (0, 1), (1, 1), (1, 2), (0, 3)], "side int, v int")
+    counts = {f"{name}_": F.count_if(F.col("side") == i) for i, name in enumerate("ab")}
+    got = {r.v: (r.a_first_pos, r.a_last_pos, r.b_first_pos, r.b_last_pos)
+           for r in value_runs(df, ["v"], partitions=3, counts=counts).collect()}
+    # a result without the value has an empty run, which ends before it starts
+    assert got == {None: (1, 1, 1, 0), 1: (2, 3, 1, 1), 2: (4, 3, 2, 2), 3: (4, 4, 3, 2)}
+
+
+def test_positional_comparison_does_not_join_the_sides(spark):
+    src = _frame(spark, [(1, "a", D), (1, "a", D), (None, None, None)])
+    plan = R.recon_rows_positional(src, src)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Join") == 1  # the offsets of partitions
+
+
 def test_summary_by_tag_reports_empty_tags(spark):
     src = spark.createDataFrame([("a", 1), ("a", 2)], "g string, v int")
     tgt = spark.createDataFrame([("a", 1)], "g string, v int")

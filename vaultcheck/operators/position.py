Positional comparison: number both sides together instead of joining them (recon_rows_positional)

Symptom: recon_rows_positional moved 58 MB through shuffles and read 70 MB back for 0.04 GB of input.
Evidence: Each distinct row was range-partitioned, checkpointed and numbered once per side, then both sides were shuffled again for a join on all columns.
Fix: A distinct row is counted for both sides at once, so its source and target positions stand in one row and the join is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 294 -> 259 s, shuffle 0.59 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 38 MB; at 6 GB of input CPU 596 -> 414 s, shuffle 3.52 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 307 -> 268 s, shuffle 0.57 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 42 MB.

@@ -10,16 +10,17 @@ before it: a table with one row per partition, broadcast back.
 
 ``positional_differences`` compares two sorted results position by position: a
 source row at position p differs unless the target row at p is the same value,
-which happens exactly where the value's source run overlaps its target run. So
-one join of distinct values (null-safe) finds every match, and only differing
-positions are ever materialised, in bounded chunks spread over the cluster.
+which happens exactly where the value's source run overlaps its target run. Both
+results are counted and numbered together, so each distinct value has its two runs
+in one row, and only differing positions are ever materialised, in bounded chunks
+spread over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -29,37 +30,45 @@ CHUNK = 1 << 20  # positions materialised per task step for one run
 
 
 def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None,
-               group: Iterable[str] = ()) -> DataFrame:
+               group: Iterable[str] = (), counts: dict[str, Column] | None = None) -> DataFrame:
     """Distinct rows over ``cols`` with their run of 1-based positions in ascending order.
 
     The order is by ``cols`` in turn, ascending with NULLs first; strings compare by
     code point. With ``group``, positions restart at 1 for each group value, so
     several sorted results are numbered in one pass.
+
+    ``counts`` numbers several results side by side: it maps a prefix to the aggregate
+    that counts a value's rows in one result. Each value then has a run per prefix,
+    with its last position before its first where that result does not hold the value.
     """
     cols, group = list(cols), list(group)
+    counts = counts or {"": F.count("*")}
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints need the shared folder
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in cols]
-    counts = df.groupBy(*group, *cols).agg(F.count("*").alias(COUNT))
-    ranged = (counts.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group],
+    values = df.groupBy(*group, *cols).agg(*[n.alias(p + COUNT) for p, n in counts.items()])
+    ranged = (values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group],
                                         *order)
                     .withColumn("_pid", F.spark_partition_id())
                     .checkpoint(eager=True))
     running = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_cum", F.sum(COUNT).over(running))
+    local = ranged.select("*", *[F.sum(p + COUNT).over(running).alias(f"{p}_cum") for p in counts])
     # One row per range partition and group: windows over it are tiny.
-    totals = ranged.groupBy("_pid", *group).agg(F.sum(COUNT).alias("_tot"))
+    totals = ranged.groupBy("_pid", *group).agg(*[F.sum(p + COUNT).alias(f"{p}_tot")
+                                                  for p in counts])
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *group, F.coalesce(F.sum("_tot").over(before), F.lit(0))
-                            .alias("_off"))
+    offsets = totals.select("_pid", *group, *[
+        F.coalesce(F.sum(f"{p}_tot").over(before), F.lit(0)).alias(f"{p}_off") for p in counts])
     runs = local.join(F.broadcast(offsets), ["_pid", *group])
-    return runs.select(*group, *cols, COUNT,
-                       (F.col("_off") + F.col("_cum") - F.col(COUNT) + 1).cast("bigint")
-                       .alias(FIRST),
-                       (F.col("_off") + F.col("_cum")).cast("bigint").alias(LAST))
+    positions = []
+    for p in counts:
+        last = F.col(f"{p}_off") + F.col(f"{p}_cum")
+        positions += [F.col(p + COUNT), (last - F.col(p + COUNT) + 1).cast("bigint").alias(p + FIRST),
+                      last.cast("bigint").alias(p + LAST)]
+    return runs.select(*group, *cols, *positions)
 
 
 def expand_positions(intervals: DataFrame, lo: str, hi: str, name: str,
@@ -82,25 +91,16 @@ def positional_differences(stacked: DataFrame, side: str, cols: Iterable[str]) -
     Output: ``row_position`` and the source row.
     """
     cols = list(cols)
-    runs = value_runs(stacked.select(side, *cols), cols, group=[side])
-    s = runs.filter(F.col(side) == 0).drop(side).alias("s")
-    t = runs.filter(F.col(side) == 1).select(
-        *[F.col(c).alias(f"_t_{c}") for c in cols], F.col(FIRST).alias("_tf"),
-        F.col(LAST).alias("_tl"))
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"_t_{c}")) for c in cols]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    joined = s.join(t, cond, "left")
-    lo = F.greatest(F.col(FIRST), F.col("_tf"))
-    hi = F.least(F.col(LAST), F.col("_tl"))
-    overlap = F.col("_tf").isNotNull() & (lo <= hi)
-    whole = F.struct(F.col(FIRST).alias("a"), F.col(LAST).alias("b"))
-    pieces = F.when(overlap, F.array(
-        F.struct(F.col(FIRST).alias("a"), (lo - 1).alias("b")),
-        F.struct((hi + 1).alias("a"), F.col(LAST).alias("b")))).otherwise(F.array(whole))
-    intervals = (joined.select(*[F.col(f"s.{c}").alias(c) for c in cols],
-                               F.explode(pieces).alias("_iv"))
-                       .select(*cols, F.col("_iv.a").alias("_a"), F.col("_iv.b").alias("_b"))
-                       .filter(F.col("_a") <= F.col("_b")))
+    runs = value_runs(stacked, cols, counts={"_source_": F.count_if(F.col(side) == 0),
+                                             "_target_": F.count_if(F.col(side) == 1)})
+    first, last = F.col("_source_" + FIRST), F.col("_source_" + LAST)
+    lo = F.greatest(first, F.col("_target_" + FIRST))
+    hi = F.least(last, F.col("_target_" + LAST))
+    pieces = F.when(lo <= hi, F.array(
+        F.struct(first.alias("a"), (lo - 1).alias("b")),
+        F.struct((hi + 1).alias("a"), last.alias("b")))).otherwise(
+        F.array(F.struct(first.alias("a"), last.alias("b"))))
+    intervals = (runs.select(*cols, F.explode(pieces).alias("_iv"))
+                     .select(*cols, F.col("_iv.a").alias("_a"), F.col("_iv.b").alias("_b"))
+                     .filter(F.col("_a") <= F.col("_b")))
     return expand_positions(intervals, "_a", "_b", "row_position").select("row_position", *cols)
