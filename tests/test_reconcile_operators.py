@@ -155,6 +155,43 @@ def test_positional_comparison_does_not_join_the_sides(spark):
     assert "SortMergeJoin" not in plan and plan.count("Join") == 1  # the offsets of partitions
 
 
+def test_positional_comparison_spreads_rows_only_for_frequent_values(spark):
+    import random
+    rnd = random.Random(11)
+
+    def side(n):
+        return [(rnd.choice([None, *range(400)]), rnd.choice([None, "a", "b", "é"]), rnd.choice([None, D]))
+                for _ in range(n)]
+
+    src, tgt = side(1500), side(1400)
+    for frequent in ([], [(7, "a", D)] * 2000):
+        s, t = src + frequent, tgt + frequent[:900]
+        out = R.recon_rows_positional(_frame(spark, s), _frame(spark, t))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert ("REPARTITION_BY_COL" in plan) == bool(frequent)
+        got = sorted((r.row_position, r.id, r.name, r.born) for r in out.collect())
+        s, t = sorted(s, key=_sort_key), sorted(t, key=_sort_key)
+        assert got == [(p + 1, *row) for p, row in enumerate(s) if p >= len(t) or t[p] != row]
+
+
+def test_value_runs_are_the_same_with_rows_counted_in_place(spark):
+    from vaultcheck.operators.position import value_runs
+    values = [None, "", "a", "é", " a", "a"]
+    df = spark.createDataFrame([(i // 150, values[i % 6], i % 5) for i in range(300)],
+                               "g int, v string, w int")
+    first, second = ([tuple(map(str, r)) for r in value_runs(df, ["v", "w"], 7, ["g"], even=even)
+                      .orderBy("g", "first_pos").collect()] for even in (False, True))
+    assert first == second and len(first) == 2 * 5 * 5
+    assert [int(r[-2]) for r in first[1:]] == [int(r[-1]) % 150 + 1 for r in first[:-1]]
+
+
+def test_positional_comparison_takes_both_zeros_as_one(spark):
+    src = spark.createDataFrame([(-0.0,), (0.0,), *((float(i),) for i in range(1, 400))], "v double")
+    tgt = spark.createDataFrame([(0.0,)], "v double")
+    got = R.recon_rows_positional(src, tgt).orderBy("row_position").limit(2).collect()
+    assert [(r.row_position, str(r.v)) for r in got] == [(2, "0.0"), (3, "1.0")]
+
+
 def test_summary_by_tag_reports_empty_tags(spark):
     src = spark.createDataFrame([("a", 1), ("a", 2)], "g string, v int")
     tgt = spark.createDataFrame([("a", 1)], "g string, v int")

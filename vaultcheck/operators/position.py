Positional comparison: place rows by range at once where no value is frequent (recon_rows_positional)

Symptom: recon_rows_positional still moved 32 MB through shuffles and read 44 MB back for 0.04 GB of input.
Evidence: Distinct rows were collected in one shuffle before the range partitioning and differing positions spread in another, though both only matter when one row value is repeated very often.
Fix: One pass counts rows per shuffle partition; unless a value crowds one, rows go straight to their range, are counted there by a window and expanded in place. Frequent values and floating-point columns keep the former way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 294 -> 259 s, shuffle 0.59 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 38 MB; at 6 GB of input CPU 596 -> 414 s, shuffle 3.52 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 307 -> 268 s, shuffle 0.57 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 42 MB.

@@ -6,7 +6,9 @@ positions ``[first_pos, last_pos]``. Runs come from prefix sums: the distinct
 values are range-partitioned (balanced, since a value occurs once however often
 its row repeats), checkpointed so the sampled range bounds cannot change between
 uses, summed within each partition, and offset by the totals of the partitions
-before it: a table with one row per partition, broadcast back.
+before it: a table with one row per partition, broadcast back. Where no value is
+frequent enough to crowd a task, rows are range-partitioned first and counted in
+place, which saves a shuffle.
 
 ``positional_differences`` compares two sorted results position by position: a
 source row at position p differs unless the target row at p is the same value,
@@ -24,13 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .sequence import crowded_partitions
 
 FIRST, LAST, COUNT = "first_pos", "last_pos", "run_n"
 CHUNK = 1 << 20  # positions materialised per task step for one run
 
 
 def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None,
-               group: Iterable[str] = (), counts: dict[str, Column] | None = None) -> DataFrame:
+               group: Iterable[str] = (), counts: dict[str, Column] | None = None,
+               even: bool = False) -> DataFrame:
     """Distinct rows over ``cols`` with their run of 1-based positions in ascending order.
 
     The order is by ``cols`` in turn, ascending with NULLs first; strings compare by
@@ -40,6 +44,10 @@ def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None
     ``counts`` numbers several results side by side: it maps a prefix to the aggregate
     that counts a value's rows in one result. Each value then has a run per prefix,
     with its last position before its first where that result does not hold the value.
+
+    ``even`` tells that no value has many times the rows of an average partition, so that
+    copies need not be collapsed before rows are range-partitioned. It is not for
+    floating-point columns, where equal zeros can differ in sign.
     """
     cols, group = list(cols), list(group)
     counts = counts or {"": F.count("*")}
@@ -47,11 +55,24 @@ def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None
     shared_dir(spark)  # checkpoints need the shared folder
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in cols]
-    values = df.groupBy(*group, *cols).agg(*[n.alias(p + COUNT) for p, n in counts.items()])
-    ranged = (values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group],
-                                        *order)
-                    .withColumn("_pid", F.spark_partition_id())
-                    .checkpoint(eager=True))
+
+    def by_range(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in group],
+                                       *order).withColumn("_pid", F.spark_partition_id())
+
+    if even:
+        # Equal rows share a range partition, so they are counted where they are. The window
+        # takes one sort, a group there would hold two hash tables at once.
+        equal = Window.partitionBy("_pid", *group, *cols).orderBy("_pid")
+        whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranged = (by_range(df)
+                  .select("_pid", *group, *cols, F.row_number().over(equal).alias("_copy"),
+                          *[n.over(whole).alias(p + COUNT) for p, n in counts.items()])
+                  .filter(F.col("_copy") == 1).drop("_copy"))
+    else:
+        ranged = by_range(df.groupBy(*group, *cols).agg(*[n.alias(p + COUNT)
+                                                          for p, n in counts.items()]))
+    ranged = ranged.checkpoint(eager=True)
     running = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(p + COUNT).over(running).alias(f"{p}_cum") for p in counts])
@@ -72,12 +93,16 @@ def value_runs(df: DataFrame, cols: Iterable[str], partitions: int | None = None
 
 
 def expand_positions(intervals: DataFrame, lo: str, hi: str, name: str,
-                     chunk: int = CHUNK) -> DataFrame:
-    """One row per position of each ``[lo, hi]`` interval, long intervals split into chunks."""
+                     chunk: int = CHUNK, even: bool = False) -> DataFrame:
+    """One row per position of each ``[lo, hi]`` interval, long intervals split into chunks.
+
+    Chunks are spread over the cluster, unless ``even`` tells that each partition has its
+    share of positions already.
+    """
     chunked = (intervals.withColumn("_c", F.explode(F.sequence(F.col(lo), F.col(hi),
                                                                F.lit(chunk).cast("bigint"))))
                         .withColumn("_c_end", F.least(F.col("_c") + chunk - 1, F.col(hi))))
-    spread = chunked.repartition("_c")
+    spread = chunked if even else chunked.repartition("_c")
     return (spread.withColumn(name, F.explode(F.sequence(F.col("_c"), F.col("_c_end"))))
                   .drop("_c", "_c_end", lo, hi))
 
@@ -91,8 +116,12 @@ def positional_differences(stacked: DataFrame, side: str, cols: Iterable[str]) -
     Output: ``row_position`` and the source row.
     """
     cols = list(cols)
-    runs = value_runs(stacked, cols, counts={"_source_": F.count_if(F.col(side) == 0),
-                                             "_target_": F.count_if(F.col(side) == 1)})
+    parts = int(stacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floating = any(t in kind for _, kind in stacked.select(*cols).dtypes for t in ("float", "double"))
+    even = not floating and not crowded_partitions(stacked, cols, parts)
+    runs = value_runs(stacked, cols, parts, even=even,
+                      counts={"_source_": F.count_if(F.col(side) == 0),
+                              "_target_": F.count_if(F.col(side) == 1)})
     first, last = F.col("_source_" + FIRST), F.col("_source_" + LAST)
     lo = F.greatest(first, F.col("_target_" + FIRST))
     hi = F.least(last, F.col("_target_" + LAST))
@@ -103,4 +132,5 @@ def positional_differences(stacked: DataFrame, side: str, cols: Iterable[str]) -
     intervals = (runs.select(*cols, F.explode(pieces).alias("_iv"))
                      .select(*cols, F.col("_iv.a").alias("_a"), F.col("_iv.b").alias("_b"))
                      .filter(F.col("_a") <= F.col("_b")))
-    return expand_positions(intervals, "_a", "_b", "row_position").select("row_position", *cols)
+    return expand_positions(intervals, "_a", "_b", "row_position", even=even).select(
+        "row_position", *cols)

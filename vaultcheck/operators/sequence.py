@@ -31,17 +31,17 @@ PREV_END = "prev_end"
 CROWDED = 2  # times the average rows of a shuffle partition
 
 
-def _entity_partition(entity: list[str], partitions: int) -> Column:
-    """The shuffle partition that a window per entity sends a row to."""
-    return F.pmod(F.hash(*(entity or [F.lit(0)])), F.lit(partitions))
+def _key_partition(key: list[str], partitions: int) -> Column:
+    """The shuffle partition that a row goes to when rows are placed by ``key``."""
+    return F.pmod(F.hash(*(key or [F.lit(0)])), F.lit(partitions))
 
 
-def crowded_partitions(df: DataFrame, entity: list[str], partitions: int) -> list[int]:
-    """Shuffle partitions in which a window per entity would put far more than their share of rows.
+def crowded_partitions(df: DataFrame, key: list[str], partitions: int) -> list[int]:
+    """Shuffle partitions that would get far more than their share of rows placed by ``key``.
 
-    One pass over the entity columns; a task sends on one count per partition.
+    One pass over the key columns; a task sends on one count per partition.
     """
-    sizes = df.groupBy(_entity_partition(entity, partitions).alias("_p")).count().collect()
+    sizes = df.groupBy(_key_partition(key, partitions).alias("_p")).count().collect()
     most = CROWDED * sum(n for _, n in sizes) / partitions
     return sorted(p for p, n in sizes if n > most)
 
@@ -79,7 +79,7 @@ def version_sequence(df: DataFrame, entity: Iterable[str], start: str, load: str
     crowded = crowded_partitions(df, entity, parts) if split else []
     if not crowded:
         return _sequence_by_entity(df, entity, order_cols)
-    in_crowd = _entity_partition(entity, parts).isin(crowded)
+    in_crowd = _key_partition(entity, parts).isin(crowded)
     return _sequence_by_ranges(df.filter(in_crowd), entity, order_cols, parts).unionByName(
         _sequence_by_entity(df.filter(~in_crowd), entity, order_cols))
 
